@@ -27,18 +27,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def movement_type_strict(c: Column | str) -> Column:
-    """'entrada', 'saida', 'ajuste' or null (also for null input)."""
-    t = strip_accents(F.lower(trim_ws(_col(c))))
+def type_text(c: Column | str) -> Column:
+    """Raw type text as the strict rule reads it: trimmed, lower-cased, unaccented."""
+    return strip_accents(F.lower(trim_ws(_col(c))))
+
+
+def strict_code(normalized: Column | str) -> Column:
+    """Strict code of text already passed through ``type_text``."""
+    t = _col(normalized)
     expr = None
     for code, terms in STRICT_TERMS:
-        cond = F.lit(False)
-        for term in terms:
-            cond = cond | t.contains(term)
+        cond = t.rlike("|".join(terms))
         expr = F.when(cond, F.lit(code)) if expr is None else expr.when(cond, F.lit(code))
     return expr
 
 
+def movement_type_strict(c: Column | str) -> Column:
+    """'entrada', 'saida', 'ajuste' or null (also for null input).
+
+    For wide projections prefer ``strict_code`` over a ``type_text`` column,
+    so the normalisation is evaluated once per row.
+    """
+    return strict_code(type_text(c))
+
+
 def movement_type_lenient(c: Column | str) -> Column:
     """'entrada' if the lower-cased text contains it, 'saida' for saida/saída, else 'ajuste'."""
     t = F.lower(_col(c))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.functions.movement_types import ISSUE, RECEIPT, movement_type_lenient, movement_type_strict
+from stockroom.functions.movement_types import ISSUE, RECEIPT, movement_type_lenient, strict_code, type_text
 from stockroom.functions.parsing import utc_date, utc_month
 from stockroom.operators.ordering import global_rank
 
@@ -87,9 +87,9 @@ def encoding_audit(products: DataFrame) -> DataFrame:
 def movement_type_mapping(raw_types: DataFrame) -> DataFrame:
     """Each distinct raw type spelling (null included) with its strict and lenient code."""
     g = raw_types.groupBy(F.col("tipo").alias("tipo_bruto")).agg(F.count(F.lit(1)).alias("linhas"))
-    return g.select(
+    return g.withColumn("_tnorm", type_text("tipo_bruto")).select(
         "tipo_bruto",
-        movement_type_strict("tipo_bruto").alias("estrito"),
+        strict_code("_tnorm").alias("estrito"),
         movement_type_lenient("tipo_bruto").alias("leniente"),
         "linhas",
     )
