@@ -40,14 +40,14 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["importacao_id", "linha"])
 
 
-def validate_movements(rows: DataFrame, products: DataFrame) -> DataFrame:
+def validate_movements(rows: DataFrame, products: DataFrame, dedupe: bool = True) -> DataFrame:
     """Each distinct upload row with its first failing rule (or valid) and parsed fields.
 
     Columns: importacao_id, linha, produto, valido, motivo, tipo, quantidade,
     data, plus the raw fields needed downstream.
     """
     known = products.select(F.col("id").alias("produto_id"), F.lit(True).alias("_known")).filter(F.col("produto_id").isNotNull())
-    r = distinct_rows(rows).join(known, "produto_id", "left")
+    r = (distinct_rows(rows) if dedupe else rows).join(known, "produto_id", "left")
     q = parse_number("quantidade")
     day = parse_day("data")
     r = r.withColumn("_q", q).withColumn("_day", day).withColumn("_tnorm", type_text("tipo"))
@@ -77,8 +77,8 @@ def validate_movements(rows: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def post_uploads(validated: DataFrame, stock: DataFrame) -> DataFrame:
-    """Post valid rows in upload order; one outcome row per distinct input row."""
+def upload_events(validated: DataFrame) -> DataFrame:
+    """Validated rows with their fold kind and amount (thousandths)."""
     target = parse_number("estoquePosterior")
     set_to = F.when(target.isNotNull() & (target != 0), target).otherwise(F.col("quantidade"))
     kind = (
@@ -88,9 +88,11 @@ def post_uploads(validated: DataFrame, stock: DataFrame) -> DataFrame:
         .otherwise(F.lit(KIND_SET))
     )
     amt = F.when(F.col("tipo").isin(RECEIPT, ISSUE), to_milli("quantidade")).otherwise(to_milli(set_to))
-    ev = validated.withColumn("_kind", kind).withColumn("_amt", F.when(F.col("valido"), amt))
-    chunk = F.floor(F.unix_micros("recebido_em") / F.lit(HOUR_MICROS)).cast("long")
-    folded = fold_in_order(ev, stock_seeds(stock), UPLOAD_ORDER, chunk)
+    return validated.withColumn("_kind", kind).withColumn("_amt", F.when(F.col("valido"), amt))
+
+
+def upload_outcomes(folded: DataFrame) -> DataFrame:
+    """Folded upload rows as outcomes: status, reason and balances."""
     failed = ~F.col("_ok")
     return folded.select(
         "importacao_id",
@@ -112,6 +114,13 @@ def post_uploads(validated: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
+def post_uploads(validated: DataFrame, stock: DataFrame) -> DataFrame:
+    """Post valid rows in upload order; one outcome row per distinct input row."""
+    chunk = F.floor(F.unix_micros("recebido_em") / F.lit(HOUR_MICROS)).cast("long")
+    folded = fold_in_order(upload_events(validated), stock_seeds(stock), UPLOAD_ORDER, chunk)
+    return upload_outcomes(folded)
+
+
 OUTCOME_COLUMNS = [
     "importacao_id", "linha", "status", "motivo", "produto_id", "tipo", "quantidade",
     "estoque_anterior", "estoque_posterior", "data",

@@ -2,15 +2,17 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
 ``global_rank`` instead range-partitions on the sort keys with a fixed
-partition count (an exchange both branches share, which the optimizer cannot
-drop the way it drops a sort under an aggregate), sorts within partitions,
-counts rows per partition (one small row each), turns the counts into
-offsets, and adds each row's index within its partition.  The sort keys must
-identify rows uniquely so repeated evaluations agree.
+partition count, sorts within partitions, counts rows per partition (one
+small row each), turns the counts into offsets, and adds each row's index
+within its partition.  Range bounds are sampled from the input, so the
+partitioned rows are persisted once and both the counts and the ranked rows
+read that same copy (two separately planned branches could sample different
+bounds).  The sort keys must identify rows uniquely.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "ordem") -> Data
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     # One row per partition: this window is tiny by construction.
