@@ -175,3 +175,15 @@ def ledger_drift(movements: DataFrame, stock: DataFrame) -> DataFrame:
         | (F.col("estoque_armazenado") != F.col("estoque_recalculado"))
         | (F.col("movimentos_divergentes") > 0)
     )
+
+
+def running_signed_sums(movements: DataFrame, stock: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Per movement: its signed delta and the running signed sum up to it (resets count 0).
+
+    Same distributed day scan as the replay; columns id, produto_id, data,
+    tipo, _q, _delta, _set, _cg plus ``keep``.
+    """
+    keep = list(dict.fromkeys(["id", "produto_id"] + (keep or [])))
+    rows, days = _day_scan(movements, stock, keep)
+    j = rows.join(days.select("produto_id", "_day", "_C_prev"), ["produto_id", "_day"], "left")
+    return j.withColumn("_cg", F.col("_C_prev") + F.col("_c")).drop("_C_prev", "_c", "_off", "_off_prev", "_day")
