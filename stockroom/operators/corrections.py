@@ -210,3 +210,95 @@ def deletion_audit(result: DataFrame, movements: DataFrame, user: str | None = N
         F.to_json(F.struct(F.col("estoque_recalculado").cast(DoubleType()).alias("estoque_recalculado")), {"ignoreNullFields": "false"}).alias("dados_novos"),
         F.lit(None).cast("timestamp").alias("criado_em"),
     )
+
+
+EDIT_FIELDS = ["produto_id", "tipo", "quantidade", "data", "observacao"]
+
+
+def edit_states(requests: DataFrame, movements: DataFrame, lots: DataFrame) -> DataFrame:
+    """Every applied edit with the movement's state before and after it (fields and lot link).
+
+    Omitted fields keep the previous value, so the state after an edit is the
+    running last non-null value per field over the movement's edits (a
+    window per movement, whose size is its number of edits).
+    """
+    from pyspark.sql import Window
+
+    from stockroom.functions.movement_types import movement_type_lenient
+    from stockroom.functions.parsing import noon_utc, parse_day, parse_number
+    from stockroom.functions.text import blank_to_null, trim_ws
+
+    lot_key = lots.filter(F.col("produto_id").isNotNull()).select(F.col("id").alias("lote_id"), F.col("produto_id").alias("_lp"), F.col("numero_lote").alias("_ln"))
+    base = movements.join(lot_key, "lote_id", "left").select(
+        F.col("id").alias("movimentacao_id"), *[F.col(c).alias(f"_o_{c}") for c in EDIT_FIELDS], "_ln", "_lp"
+    )
+    e = requests.filter(F.col("acao") == "editar").select(
+        "seq", "movimentacao_id",
+        blank_to_null("produto_id").alias("_e_produto_id"),
+        F.when(F.col("tipo").isNotNull(), movement_type_lenient("tipo")).alias("_e_tipo"),
+        parse_number("quantidade").alias("_e_quantidade"),
+        noon_utc(parse_day("data")).alias("_e_data"),
+        F.col("observacao").alias("_e_observacao"),
+        blank_to_null(trim_ws("lote")).alias("_e_lote"),
+    ).join(base, "movimentacao_id", "inner")
+    w = Window.partitionBy("movimentacao_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    prev = Window.partitionBy("movimentacao_id").orderBy("seq")
+    for c in EDIT_FIELDS:
+        e = e.withColumn(c, F.coalesce(F.last(f"_e_{c}", True).over(w), F.col(f"_o_{c}")))
+    known = lots.filter(F.col("produto_id").isNotNull()).select(F.col("produto_id").alias("_kp"), F.col("numero_lote").alias("_kn"), F.lit(True).alias("_known"))
+    e = e.join(known, (e["produto_id"] == known["_kp"]) & (e["_e_lote"] == known["_kn"]), "left")
+    link = F.when(F.col("_e_lote").isNotNull() & (F.col("_known").eqNullSafe(True) | (F.col("tipo") == RECEIPT)), F.col("_e_lote"))
+    e = e.withColumn("numero_lote", link).withColumn("_link_p", F.when(link.isNotNull(), F.col("produto_id")))
+    for c in EDIT_FIELDS + ["numero_lote", "_link_p"]:
+        e = e.withColumn(f"_b_{c}", F.lag(c).over(prev))
+    for c in EDIT_FIELDS:
+        e = e.withColumn(f"_b_{c}", F.when(F.col(f"_b_{c}").isNull() & (F.row_number().over(prev) == 1), F.col(f"_o_{c}")).otherwise(F.col(f"_b_{c}")))
+    first = F.row_number().over(prev) == 1
+    e = e.withColumn("_b_numero_lote", F.when(first, F.col("_ln")).otherwise(F.col("_b_numero_lote")))
+    e = e.withColumn("_b__link_p", F.when(first, F.col("_lp")).otherwise(F.col("_b__link_p")))
+    return e
+
+
+def edited_lot_quantities(states: DataFrame, lots: DataFrame) -> DataFrame:
+    """Lots after the edits: old links lose old receipts (floored) or regain issues; new links the reverse."""
+    from pyspark.sql import Window
+
+    q_old = F.coalesce("_b_quantidade", F.lit(0).cast(QTY))
+    q_new = F.coalesce("quantidade", F.lit(0).cast(QTY))
+    undo = states.filter(F.col("_b_numero_lote").isNotNull() & F.col("_b_tipo").isin(RECEIPT, ISSUE)).select(
+        "seq", F.lit(0).alias("_step"), F.col("_b__link_p").alias("produto_id"), F.col("_b_numero_lote").alias("numero_lote"),
+        (F.col("_b_tipo") == ISSUE).alias("_adds"), F.when(F.col("_b_tipo") == ISSUE, q_old).otherwise(-q_old).alias("_delta"),
+    )
+    redo = states.filter(F.col("numero_lote").isNotNull() & F.col("tipo").isin(RECEIPT, ISSUE)).select(
+        "seq", F.lit(1).alias("_step"), F.col("_link_p").alias("produto_id"), "numero_lote",
+        (F.col("tipo") == RECEIPT).alias("_adds"), F.when(F.col("tipo") == RECEIPT, q_new).otherwise(-q_new).alias("_delta"),
+    )
+    ev = undo.unionByName(redo)
+    key = ["produto_id", "numero_lote"]
+    seed = lots.filter(F.col("produto_id").isNotNull()).select(*key, F.coalesce("quantidade", F.lit(0).cast(QTY)).alias("_seed"), F.col("id").alias("_lid"))
+    e = ev.join(seed, key, "left")
+    w = Window.partitionBy(*key).orderBy("seq", "_step").rowsBetween(Window.unboundedPreceding, 0)
+    e = e.withColumn("_c", F.coalesce("_seed", F.lit(0).cast(QTY)) + F.sum("_delta").over(w))
+    e = e.withColumn("_m", F.min(F.when(~F.col("_adds"), F.col("_c"))).over(w))
+    e = e.withColumn("_after", (F.col("_c") - F.least(F.lit(0), F.coalesce("_m", F.lit(0)))).cast(QTY))
+    return e.groupBy(*key).agg(F.max_by("_after", F.struct("seq", "_step")).alias("quantidade"), F.first("_lid", True).alias("lote_id"))
+
+
+def edit_movements(requests: DataFrame, movements: DataFrame, lots: DataFrame, stock: DataFrame) -> DataFrame:
+    """One row per edited movement: its final fields, lot number and balances from a replay of the edited ledger."""
+    states = edit_states(requests, movements, lots)
+    last = states.groupBy("movimentacao_id").agg(F.max("seq").alias("seq"))
+    final = states.join(last, ["movimentacao_id", "seq"], "inner").select(
+        F.col("movimentacao_id").alias("id"), *[F.col(c).alias(f"_n_{c}") for c in EDIT_FIELDS], "numero_lote", F.col("_o_produto_id").alias("_old_p")
+    )
+    edited = movements.join(final, "id", "left").select(
+        *[F.coalesce(f"_n_{c}", c).alias(c) if c in EDIT_FIELDS else F.col(c) for c in movements.columns],
+        F.col("_n_produto_id").isNotNull().alias("_edited"), "numero_lote", "_old_p",
+    )
+    affected = final.select(F.col("_n_produto_id").alias("produto_id")).unionByName(final.select(F.col("_old_p").alias("produto_id"))).distinct()
+    scope = edited.join(affected, "produto_id", "left_semi")
+    replayed = ledger.replay_ledger(scope, stock, keep=["_edited", "tipo", "quantidade", "data", "observacao", "numero_lote"])
+    return replayed.filter("_edited").select(
+        F.col("id").alias("movimentacao_id"), "produto_id", "tipo", "quantidade", "data", "observacao", "numero_lote",
+        "estoque_anterior", "estoque_posterior",
+    )

@@ -51,3 +51,8 @@ def write_deletions(spark: SparkSession, root: str, target: str) -> dict[str, st
         )
     finally:
         result.unpersist()
+
+
+def edit_movements(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return corrections.edit_movements(t.movement_requests, t.movimentacoes, t.lotes, t.estoques)
