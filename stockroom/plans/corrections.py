@@ -56,3 +56,59 @@ def write_deletions(spark: SparkSession, root: str, target: str) -> dict[str, st
 def edit_movements(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return corrections.edit_movements(t.movement_requests, t.movimentacoes, t.lotes, t.estoques)
+
+
+def request_log_outcomes(t: Tables, rec: DataFrame) -> DataFrame:
+    """One row per request of the log (posts, edits, deletes): what happened to it."""
+    posts = rec.select(
+        "seq", F.lit("lancar").alias("acao"), "status", "motivo", F.lit(None).cast("long").alias("movimentacao_id"), "produto_id"
+    )
+    edits_req = t.movement_requests.filter(F.col("acao") == "editar").select("seq", "movimentacao_id")
+    known = t.movimentacoes.select(F.col("id").alias("movimentacao_id"), F.col("produto_id").alias("_p"))
+    edits = edits_req.join(known, "movimentacao_id", "left").select(
+        "seq", F.lit("editar").alias("acao"),
+        F.when(F.col("_p").isNotNull(), F.lit("editada")).otherwise(F.lit("nao_encontrada")).alias("status"),
+        F.lit(None).cast("string").alias("motivo"), "movimentacao_id", F.col("_p").alias("produto_id"),
+    )
+    dels = corrections.delete_movements(t.movement_requests, t.movimentacoes, t.estoques).select(
+        "seq", F.lit("excluir").alias("acao"), "status", F.lit(None).cast("string").alias("motivo"), "movimentacao_id", "produto_id"
+    )
+    return posts.unionByName(edits).unionByName(dels)
+
+
+def processed_ledger(t: Tables, rec: DataFrame) -> DataFrame:
+    """The ledger after the whole log: stored rows edited, deleted rows gone, accepted posts added, replayed."""
+    edited = corrections.edit_movements(t.movement_requests, t.movimentacoes, t.lotes, t.estoques).select(
+        F.col("movimentacao_id").alias("id"), *[F.col(c).alias(f"_n_{c}") for c in corrections.EDIT_FIELDS]
+    )
+    base = t.movimentacoes.join(edited, "id", "left").select(
+        *[F.coalesce(f"_n_{c}", c).alias(c) if c in corrections.EDIT_FIELDS else F.col(c) for c in t.movimentacoes.columns]
+    )
+    gone = corrections.deletion_outcomes(t.movement_requests, t.movimentacoes).filter(F.col("status") == corrections.DELETED)
+    base = base.join(gone.select(F.col("movimentacao_id").alias("id")), "id", "left_anti")
+    posted = rec.filter(F.col("status") == "aceito").select(
+        F.xxhash64(F.lit("lancar"), "seq").alias("id"), "produto_id", "tipo", "quantidade", "estoque_anterior", "estoque_posterior", "data",
+        F.coalesce("observacao", F.lit("")).alias("observacao"), "responsavel_id", F.lit("manual").alias("origem"), F.lit(None).cast("long").alias("lote_id"),
+    )
+    full = base.unionByName(posted)
+    replayed = ledger.replay_ledger(full, t.estoques).select("id", F.col("estoque_anterior").alias("_a"), F.col("estoque_posterior").alias("_p"))
+    return full.join(replayed, "id", "left").select(
+        *[
+            F.coalesce("_a", "estoque_anterior").alias(c) if c == "estoque_anterior"
+            else F.coalesce("_p", "estoque_posterior").alias(c) if c == "estoque_posterior"
+            else F.col(c)
+            for c in t.movimentacoes.columns
+        ]
+    )
+
+
+def process_movement_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Each request of the log with its outcome and its product's closing balance after the whole log."""
+    from stockroom.operators import lots
+
+    t = Tables(spark, root)
+    rec = lots.record_movements(t.movement_requests, t.estoques, t.produtos, t.lotes).persist()
+    closing = ledger.current_stock(processed_ledger(t, rec), t.estoques).select("produto_id", F.col("estoque_atual").alias("estoque_final"))
+    return request_log_outcomes(t, rec).join(closing, "produto_id", "left").select(
+        "seq", "acao", "status", "motivo", "movimentacao_id", "produto_id", "estoque_final"
+    )
