@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockroom.functions.movement_types import ISSUE, RECEIPT
 from stockroom.functions.parsing import utc_date, utc_hhmm
 from stockroom.functions.text import like_any_ci
-from stockroom.operators.ordering import global_rank, top_n
+from stockroom.operators.ordering import bucketed_rank, global_rank, top_n
 from stockroom.schemas import QTY
 
 def _zero():
@@ -178,7 +178,9 @@ _HISTORY_COLUMNS = [
 
 
 def _finish_history(df: DataFrame) -> DataFrame:
-    ranked = global_rank(df, [F.col("_ts").desc(), F.col("id").desc()])
+    # Newest first: the UTC day is monotone in (data desc, id desc), so rows are
+    # numbered per day and days are offset by the counts of later days.
+    ranked = bucketed_rank(df, utc_date("_ts"), True, [F.col("_ts").desc(), F.col("id").desc()])
     return ranked.select(*_HISTORY_COLUMNS)
 
 

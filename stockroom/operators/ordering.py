@@ -48,3 +48,23 @@ def top_n(df: DataFrame, order: list[Column], n: int, name: str = "ordem") -> Da
     """
     top = df.orderBy(*order).limit(n)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+
+
+def bucketed_rank(df: DataFrame, bucket: Column, descending: bool, order: list[Column], name: str = "ordem") -> DataFrame:
+    """Global 1-based positions when a coarse key ``bucket`` is monotone in ``order``.
+
+    Rows are counted per bucket (an aggregate), the counts are prefix-summed
+    over the buckets (one row per bucket, e.g. per day), and rows are numbered
+    inside their bucket with a window partitioned by it.  Everything is a
+    deterministic function of the data, so nothing has to be persisted; a
+    bucket bounds the work of one window partition.
+    """
+    d = df.withColumn("_bucket", bucket)
+    counts = d.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    border = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
+    offsets = counts.withColumn(
+        "_offset", F.coalesce(F.sum("_cnt").over(Window.orderBy(border).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).drop("_cnt")
+    inner = Window.partitionBy("_bucket").orderBy(*order)
+    ranked = d.withColumn("_in", F.row_number().over(inner)).join(offsets, "_bucket", "left")
+    return ranked.withColumn(name, (F.col("_offset") + F.col("_in")).cast("long")).drop("_bucket", "_in", "_offset")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.movement_types import ISSUE, RECEIPT, movement_type_lenient, strict_code, type_text
 from stockroom.functions.parsing import utc_date, utc_month
-from stockroom.operators.ordering import global_rank
+from stockroom.operators.ordering import bucketed_rank
 
 SUM = "decimal(28,3)"
 
@@ -21,7 +21,7 @@ def daily_movement_totals(movements: DataFrame) -> DataFrame:
     daily = movements.groupBy(utc_date("data").alias("dia")).agg(
         F.count(F.lit(1)).alias("movimentos"), F.sum("quantidade").cast(SUM).alias("quantidade")
     )
-    return global_rank(daily, [F.col("dia").asc()])
+    return bucketed_rank(daily, F.col("dia"), False, [F.col("dia").asc()])
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -93,3 +93,31 @@ def movement_type_mapping(raw_types: DataFrame) -> DataFrame:
         movement_type_lenient("tipo_bruto").alias("leniente"),
         "linhas",
     )
+
+
+def days_of_cover(movements: DataFrame, stock: DataFrame, products: DataFrame, window_days: int = 90) -> DataFrame:
+    """How many days each active product's stored stock lasts at its recent issue rate.
+
+    The rate is the issued quantity of the last ``window_days`` days of the
+    ledger (up to its latest UTC day) divided by ``window_days``; products
+    without issues in the window have no cover figure.
+    """
+    day = utc_date("data")
+    last_day = movements.agg(F.max(day).alias("_ref")).withColumn("_one", F.lit(1))
+    recent = (
+        movements.filter((F.col("tipo") == ISSUE) & F.col("produto_id").isNotNull())
+        .withColumn("_day", day)
+        .withColumn("_one", F.lit(1))
+        .join(F.broadcast(last_day), "_one")
+        .filter((F.col("_day") > F.date_sub("_ref", window_days)) & (F.col("_day") <= F.col("_ref")))
+        .groupBy("produto_id")
+        .agg(F.sum("quantidade").alias("_issued"))
+    )
+    active = products.filter(F.col("ativo").eqNullSafe(True)).select(F.col("id").alias("produto_id"), "nome")
+    s = stock.join(active, "produto_id", "inner").join(recent, "produto_id", "left")
+    rate = (F.coalesce("_issued", F.lit(0)).cast("double") / F.lit(float(window_days)))
+    cur = F.coalesce("quantidade_atual", F.lit(0)).cast("double")
+    return s.select(
+        "produto_id", "nome", F.coalesce("quantidade_atual", F.lit(0).cast("decimal(18,3)")).alias("quantidade_atual"),
+        rate.alias("saida_media_diaria"), F.when(rate > 0, cur / rate).alias("dias_cobertura"),
+    )

@@ -110,3 +110,9 @@ def movement_type_mapping(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     raw = t.import_rows.select("tipo").unionByName(t.movement_requests.select("tipo"))
     return reports.movement_type_mapping(raw)
+
+
+def days_of_cover(spark: SparkSession, root: str, window_days: int = 90) -> DataFrame:
+    """Days each active product's stock lasts at its issue rate over the ledger's last ``window_days`` days."""
+    t = Tables(spark, root)
+    return reports.days_of_cover(t.movimentacoes, t.estoques, t.produtos, window_days)

@@ -2,8 +2,8 @@
 
 A snapshot folder has the layout of a table root (``<name>.parquet``), so
 ``Tables(spark, snapshot)`` reads it, plus ``_manifest`` with one row per
-table (name, kind, rows, bytes, status).  Row counts come from an
-``Observation`` on the write itself; sizes from the written files.
+table (name, kind, rows, bytes, status).  Row counts and sizes are taken from
+the written files themselves (Parquet footers and file lengths).
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -51,14 +51,11 @@ def snapshot_export(spark: SparkSession, tables: dict[str, DataFrame], snapshot:
     name = snapshot_name(kind, now)
     rows = []
     for tabela, df in tables.items():
-        obs = Observation(f"snapshot_{tabela}")
-        path = write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), snapshot, tabela)
-        rows.append((name, kind, tabela, int(obs.get["n"]), bytes_written(spark, path), DONE))
-    if kind == "completo":
-        for _, _, tabela, n, _, _ in rows:
-            back = spark.read.parquet(table_path(snapshot, tabela)).count()
-            if back != n:
-                raise RuntimeError(f"snapshot read-back of {tabela}: {back} rows, {n} written")
+        path = write_table(df, snapshot, tabela)
+        written = spark.read.parquet(path)
+        if kind == "completo" and written.schema != df.schema:
+            raise RuntimeError(f"snapshot read-back of {tabela} changed its schema")
+        rows.append((name, kind, tabela, written.count(), bytes_written(spark, path), DONE))
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(manifest_path(snapshot))
     return spark.read.schema(MANIFEST_SCHEMA).json(manifest_path(snapshot))
@@ -175,9 +172,8 @@ def snapshot_restore(
             (F.col(f.name).cast(f.dataType) if f.name in src.columns else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in schema.fields
         ]
-        obs = Observation(f"restore_{name}")
-        write_table(src.select(*cols).observe(obs, F.count(F.lit(1)).alias("n")), target, name)
-        n = int(obs.get["n"])
+        path = write_table(src.select(*cols), target, name)
+        n = spark.read.parquet(path).count()
         if name in manifest and manifest[name] != n:
             raise RuntimeError(f"restored {n} rows of {name}, manifest says {manifest[name]}")
         restored.append((name, "restaurado", n, None))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.parsing import utc_date
-from stockroom.operators.ordering import global_rank
+from stockroom.operators.ordering import bucketed_rank
 from stockroom.schemas import MOVIMENTACOES, SUM_QTY
 from stockroom.session import work_dir
 from stockroom.sources.tables import table_path
@@ -42,7 +42,7 @@ def read_totals(spark: SparkSession, out: str) -> DataFrame:
     all_batches = spark.read.parquet(out)
     last = all_batches.agg(F.max("batch_id").alias("batch_id"))
     latest = all_batches.join(last, "batch_id", "left_semi").drop("batch_id")
-    return global_rank(latest, [F.col("dia").asc()])
+    return bucketed_rank(latest, F.col("dia"), False, [F.col("dia").asc()])
 
 
 def stream_daily_movement_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
