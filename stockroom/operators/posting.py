@@ -10,7 +10,7 @@ are cut into segments at accepted resets: a reset sets the balance no matter
 what came before, so segments are independent and are spread over
 partitions by (product, segment).  The segment key is found with a chunked
 prefix scan (``scan.last_marker``), not a per-product window.  Requests that
-are rejected on their own fields never enter the fold.
+are rejected on their own fields pass through the fold unchanged.
 """
 
 from __future__ import annotations
@@ -93,13 +93,9 @@ def fold_in_order(events: DataFrame, seeds: DataFrame, order: list[str], chunk:
     (k+1)-th reset (inclusive, so the reset sees the balance it replaces);
     a seed copy of each reset opens the next segment.
     """
-    static = (
-        events.filter(F.col("_kind") == KIND_REJECTED)
-        .withColumn("_before", F.lit(None).cast("long"))
-        .withColumn("_after", F.lit(None).cast("long"))
-        .withColumn("_ok", F.lit(False))
-    )
-    live = events.filter(F.col("_kind") != KIND_REJECTED)
+    # Requests rejected on their own fields ride along as no-ops: one pass over
+    # the input instead of a second branch that would evaluate it again.
+    live = events
     is_set = F.col("_kind") == KIND_SET
     live = last_marker(live, ["produto_id"], order, chunk, is_set, "_prevpos", inclusive=False)
     live = live.withColumn("_seg", F.when(F.col("_prevpos").isNotNull(), F.xxhash64("_prevpos"))).drop("_prevpos")
@@ -121,8 +117,7 @@ def fold_in_order(events: DataFrame, seeds: DataFrame, order: list[str], chunk:
         rows.schema.fields
         + [StructField("_before", LongType()), StructField("_after", LongType()), StructField("_ok", BooleanType())]
     )
-    folded = rows.mapInArrow(_fold_batches, out_schema).filter(F.col("_kind") != KIND_SEED).drop("_seg")
-    return folded.unionByName(static)
+    return rows.mapInArrow(_fold_batches, out_schema).filter(F.col("_kind") != KIND_SEED).drop("_seg")
 
 
 def _known_products(products: DataFrame) -> DataFrame:
