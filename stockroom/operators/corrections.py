@@ -302,3 +302,18 @@ def edit_movements(requests: DataFrame, movements: DataFrame, lots: DataFrame, s
         F.col("id").alias("movimentacao_id"), "produto_id", "tipo", "quantidade", "data", "observacao", "numero_lote",
         "estoque_anterior", "estoque_posterior",
     )
+
+
+def edit_audit(states: DataFrame, user: str | None = None) -> DataFrame:
+    """One audit row per applied edit: 'editar_movimentacao' with the movement before and after it."""
+    before = F.struct(*[F.col(f"_b_{c}").alias(c) for c in EDIT_FIELDS], F.col("_b_numero_lote").alias("numero_lote"))
+    after = F.struct(*[F.col(c) for c in EDIT_FIELDS], F.col("numero_lote"))
+    return states.select(
+        F.lit(user).cast(StringType()).alias("usuario_id"),
+        F.lit("editar_movimentacao").alias("acao"),
+        F.lit("movimentacoes").alias("tabela"),
+        F.col("movimentacao_id").cast("string").alias("chave"),
+        F.to_json(before, {"ignoreNullFields": "false"}).alias("dados_anteriores"),
+        F.to_json(after, {"ignoreNullFields": "false"}).alias("dados_novos"),
+        F.lit(None).cast("timestamp").alias("criado_em"),
+    )

@@ -112,3 +112,48 @@ def process_movement_requests(spark: SparkSession, root: str) -> DataFrame:
     return request_log_outcomes(t, rec).join(closing, "produto_id", "left").select(
         "seq", "acao", "status", "motivo", "movimentacao_id", "produto_id", "estoque_final"
     )
+
+
+def write_edits(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+    """Rewrite edited movements (old and new products replayed), adjust lots and stock, audit each edit."""
+    t = Tables(spark, root)
+    states = corrections.edit_states(t.movement_requests, t.movimentacoes, t.lotes).persist()
+    last = states.groupBy("movimentacao_id").agg(F.max("seq").alias("seq"))
+    final = states.join(last, ["movimentacao_id", "seq"]).select(
+        F.col("movimentacao_id").alias("id"), *[F.col(c).alias(f"_n_{c}") for c in corrections.EDIT_FIELDS], F.col("_o_produto_id").alias("_old_p")
+    )
+    edited = t.movimentacoes.join(final, "id", "left").select(
+        *[F.coalesce(f"_n_{c}", c).alias(c) if c in corrections.EDIT_FIELDS else F.col(c) for c in t.movimentacoes.columns]
+    )
+    affected = final.select(F.col("_n_produto_id").alias("produto_id")).unionByName(final.select(F.col("_old_p").alias("produto_id"))).distinct()
+    replayed = ledger.replay_ledger(edited.join(affected, "produto_id", "left_semi"), t.estoques).select(
+        "id", F.col("estoque_anterior").alias("_a"), F.col("estoque_posterior").alias("_p")
+    )
+    moves = edited.join(replayed, "id", "left").select(
+        *[
+            F.coalesce("_a", "estoque_anterior").alias(c) if c == "estoque_anterior"
+            else F.coalesce("_p", "estoque_posterior").alias(c) if c == "estoque_posterior"
+            else F.col(c)
+            for c in t.movimentacoes.columns
+        ]
+    )
+    lot_q = corrections.edited_lot_quantities(states, t.lotes)
+    lots = t.lotes.join(lot_q.select("produto_id", "numero_lote", F.col("quantidade").alias("_q")), ["produto_id", "numero_lote"], "left").select(
+        *[F.coalesce("_q", "quantidade").alias(c) if c == "quantidade" else F.col(c) for c in t.lotes.columns]
+    )
+    created = lot_q.filter(F.col("lote_id").isNull()).select(
+        F.xxhash64("produto_id", "numero_lote").alias("id"), "produto_id", "numero_lote", F.lit(None).cast("date").alias("validade"),
+        "quantidade", F.lit(None).cast("timestamp").alias("data_entrada"),
+    )
+    closing = ledger.current_stock(edited.join(affected, "produto_id", "left_semi"), t.estoques.join(affected, "produto_id", "left_semi"))
+    stock = t.estoques.join(closing.select("produto_id", F.col("estoque_atual").alias("_new")), "produto_id", "full").select(
+        "produto_id", "estoque_inicial", F.coalesce("_new", "quantidade_atual").cast(QTY).alias("quantidade_atual"),
+        "estoque_minimo", "estoque_maximo", "updated_at",
+    )
+    try:
+        return write_tables(
+            {"movimentacoes": moves, "lotes": lots.unionByName(created), "estoques": stock, "logs_auditoria": corrections.edit_audit(states)},
+            target,
+        )
+    finally:
+        states.unpersist()
