@@ -145,11 +145,15 @@ def current_stock(movements: DataFrame, stock: DataFrame) -> DataFrame:
 
 
 def ledger_drift(movements: DataFrame, stock: DataFrame) -> DataFrame:
-    """Products whose stored stock or stored movement balances disagree with a replay."""
+    """Products whose stored stock or stored movement balances disagree with a replay.
+
+    One replay serves both checks: a single aggregate per product counts the
+    rows whose stored balances differ and takes the last replayed balance.
+    """
     replayed = replay_ledger(
         movements.withColumnsRenamed({"estoque_anterior": "_sa", "estoque_posterior": "_sp"}),
         stock,
-        keep=["_sa", "_sp"],
+        keep=["_sa", "_sp", "data"],
     )
     differs = (
         F.col("_sa").isNull()
@@ -157,17 +161,20 @@ def ledger_drift(movements: DataFrame, stock: DataFrame) -> DataFrame:
         | (F.col("_sa") != F.col("estoque_anterior"))
         | (F.col("_sp") != F.col("estoque_posterior"))
     )
-    divergent = replayed.groupBy("produto_id").agg(F.count_if(differs).alias("movimentos_divergentes"))
-    current = current_stock(movements, stock)
+    per = replayed.groupBy("produto_id").agg(
+        F.count_if(differs).alias("movimentos_divergentes"),
+        F.max_by("estoque_posterior", F.struct("data", "id")).alias("_closing"),
+    )
     stored = stock.filter(F.col("produto_id").isNotNull()).select(
-        "produto_id", F.col("quantidade_atual").alias("estoque_armazenado")
+        "produto_id", F.col("quantidade_atual").alias("estoque_armazenado"), F.coalesce("estoque_inicial", F.lit(0).cast(QTY)).alias("_opening")
     )
-    out = current.join(stored, "produto_id", "left").join(divergent, "produto_id", "left")
+    out = per.join(stored, "produto_id", "full")
+    recalculated = F.coalesce("_closing", "_opening", F.lit(0).cast(QTY)).cast(QTY)
     out = out.select(
         "produto_id",
         "estoque_armazenado",
-        F.col("estoque_atual").alias("estoque_recalculado"),
-        (F.col("estoque_armazenado") - F.col("estoque_atual")).cast(QTY).alias("diferenca"),
+        recalculated.alias("estoque_recalculado"),
+        (F.col("estoque_armazenado") - recalculated).cast(QTY).alias("diferenca"),
         F.coalesce("movimentos_divergentes", F.lit(0)).cast("long").alias("movimentos_divergentes"),
     )
     return out.filter(

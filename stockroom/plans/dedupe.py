@@ -65,7 +65,9 @@ def duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
 def consolidated_tables(tables, now: dt.datetime = DEFAULT_NOW) -> dict[str, DataFrame]:
     """New versions of the six tables after merging every duplicate group into its master."""
     produtos = tables["produtos"]
-    members = dedupe.group_members(produtos)
+    # Members of duplicate groups feed every step; they are a small subset of
+    # the catalog, so they are computed once and kept.
+    members = dedupe.group_members(produtos).persist()
     lotes = tables["lotes"]
     remap = dedupe.lot_id_remap(lotes, members)
     new_lots = dedupe.merge_lots(lotes, members).withColumnRenamed("lote_id", "id").select(*lotes.columns)
