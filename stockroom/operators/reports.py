@@ -103,16 +103,12 @@ def days_of_cover(movements: DataFrame, stock: DataFrame, products: DataFrame, w
     without issues in the window have no cover figure.
     """
     day = utc_date("data")
-    last_day = movements.agg(F.max(day).alias("_ref")).withColumn("_one", F.lit(1))
-    recent = (
-        movements.filter((F.col("tipo") == ISSUE) & F.col("produto_id").isNotNull())
-        .withColumn("_day", day)
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(last_day), "_one")
-        .filter((F.col("_day") > F.date_sub("_ref", window_days)) & (F.col("_day") <= F.col("_ref")))
-        .groupBy("produto_id")
-        .agg(F.sum("quantidade").alias("_issued"))
-    )
+    # The ledger's last day is one scalar (an aggregate), used as a literal bound.
+    ref = movements.agg(F.max(day)).first()[0]
+    issues = movements.filter((F.col("tipo") == ISSUE) & F.col("produto_id").isNotNull())
+    if ref is not None:
+        issues = issues.filter((day > F.date_sub(F.lit(ref), window_days)) & (day <= F.lit(ref)))
+    recent = issues.groupBy("produto_id").agg(F.sum("quantidade").alias("_issued"))
     active = products.filter(F.col("ativo").eqNullSafe(True)).select(F.col("id").alias("produto_id"), "nome")
     s = stock.join(active, "produto_id", "inner").join(recent, "produto_id", "left")
     rate = (F.coalesce("_issued", F.lit(0)).cast("double") / F.lit(float(window_days)))
