@@ -241,8 +241,11 @@ def available_lots(lots: DataFrame, products: DataFrame, produto_id: str | None
     j = l.join(p, "produto_id", "inner").select(
         F.col("id").alias("lote_id"), "produto_id", "numero_lote", "validade", "quantidade", "nome", "codigo", "tipo"
     )
-    return global_rank(
+    # The first character of the name is monotone in the (binary) name order.
+    return bucketed_rank(
         j,
+        F.substring("nome", 1, 1),
+        False,
         [F.col("nome").asc(), F.col("validade").asc_nulls_last(), F.col("numero_lote").asc(), F.col("lote_id").asc()],
     )
 
@@ -250,7 +253,12 @@ def available_lots(lots: DataFrame, products: DataFrame, produto_id: str | None
 def list_products(products: DataFrame, por_tipo: bool = False) -> DataFrame:
     """All products by lower-cased name (nulls last), optionally by type first."""
     order = ([F.col("tipo").asc()] if por_tipo else []) + [F.lower("nome").asc_nulls_last(), F.col("id").asc()]
-    return global_rank(products.select("id", "nome", "tipo"), order)
+    p = products.select("id", "nome", "tipo")
+    if por_tipo:
+        return global_rank(p, order)
+    # Rows are numbered per first letter of the lower-cased name, a bucket that
+    # is monotone in the order (null names form the last bucket).
+    return bucketed_rank(p, F.substring(F.lower("nome"), 1, 1), False, order, nulls_last=True)
 
 
 def lookup_by_key(keys: DataFrame, products: DataFrame) -> DataFrame:

@@ -50,7 +50,9 @@ def top_n(df: DataFrame, order: list[Column], n: int, name: str = "ordem") -> Da
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-def bucketed_rank(df: DataFrame, bucket: Column, descending: bool, order: list[Column], name: str = "ordem") -> DataFrame:
+def bucketed_rank(
+    df: DataFrame, bucket: Column, descending: bool, order: list[Column], name: str = "ordem", nulls_last: bool = False
+) -> DataFrame:
     """Global 1-based positions when a coarse key ``bucket`` is monotone in ``order``.
 
     Rows are counted per bucket (an aggregate), the counts are prefix-summed
@@ -61,7 +63,11 @@ def bucketed_rank(df: DataFrame, bucket: Column, descending: bool, order: list[C
     """
     d = df.withColumn("_bucket", bucket)
     counts = d.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    border = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
+    b = F.col("_bucket")
+    if descending:
+        border = b.desc_nulls_last() if nulls_last else b.desc_nulls_first()
+    else:
+        border = b.asc_nulls_last() if nulls_last else b.asc_nulls_first()
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_cnt").over(Window.orderBy(border).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).drop("_cnt")
