@@ -91,3 +91,13 @@ def test_posting_equals_sequential_model_whatever_the_partitioning(spark, seed):
     for parts in (1, 5):
         got = posting.post_movements(req_df.repartition(parts), st_df, prod_df).collect()
         assert {r.seq: (r.status, r.estoque_anterior, r.estoque_posterior) for r in got} == expected
+
+
+@pytest.mark.parametrize(
+    "job", [ledger.replay_ledger, ledger.current_stock, ledger.ledger_drift, catalog.product_catalog, catalog.movement_history,
+            catalog.daily_movement_totals, dedupe.consolidate_products, dedupe.find_duplicate_products]
+)
+def test_jvm_only_jobs_have_no_python_stage(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    for node in ("MapInArrow", "MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas"):
+        assert node not in plan
