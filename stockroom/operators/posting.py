@@ -200,14 +200,16 @@ def last_balances(posted: DataFrame, order: list[str], accepted: Column) -> Data
 
 
 def apply_balances(stock: DataFrame, balances: DataFrame, now: Column | None = None) -> DataFrame:
-    """New stock table: touched products take their new balance; missing rows are created."""
-    now = now if now is not None else F.lit(None).cast("timestamp")
+    """New stock table: touched products take their new balance; missing rows are created.
+
+    ``now`` stamps ``updated_at`` of touched rows (kept as stored when not given).
+    """
     s = stock.join(balances, "produto_id", "full")
     cols = []
     for f in stock.schema.fields:
         if f.name == "quantidade_atual":
             cols.append(F.coalesce("_new", "quantidade_atual").cast(QTY).alias(f.name))
-        elif f.name == "updated_at":
+        elif f.name == "updated_at" and now is not None:
             cols.append(F.when(F.col("_new").isNotNull(), now).otherwise(F.col("updated_at")).alias(f.name))
         else:
             cols.append(F.col(f.name))

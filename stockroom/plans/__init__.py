@@ -12,7 +12,7 @@ import os
 HERE = os.path.dirname(os.path.abspath(__file__))
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Job name -> SQL text, for every ``.sql`` file in this folder."""
     out = {}
     for fname in sorted(os.listdir(HERE)):
