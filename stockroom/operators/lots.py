@@ -84,7 +84,8 @@ RECORD_KEEP = ["lote", "validade", "data_fabricacao", "observacao", "responsavel
 
 def record_movements(requests: DataFrame, stock: DataFrame, products: DataFrame, lots: DataFrame) -> DataFrame:
     """Manual posting with lots: post_movements' rows plus the linked lot number (kept columns too)."""
-    posted = post_movements(requests, stock, products, keep=RECORD_KEEP)
+    # The posting outcome feeds both the lot links and the result: folded once.
+    posted = post_movements(requests, stock, products, keep=RECORD_KEEP).persist()
     accepted = posted.filter(F.col("status") == "aceito")
     links = linked_lot_numbers(accepted, lots)
     return posted.join(links, "seq", "left")

@@ -45,7 +45,7 @@ def merge_stock(spark: SparkSession, root: str) -> DataFrame:
 
 def adopt_details(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return dedupe.adopt_details(t.medicamentos, t.materiais, dedupe.group_members(t.produtos))
+    return dedupe.adopt_details(t.medicamentos, t.materiais, dedupe.group_members(t.produtos).persist())
 
 
 def remove_orphans(spark: SparkSession, root: str) -> DataFrame:
