@@ -82,3 +82,27 @@ def from_milli(c: Column | str) -> Column:
 def to_milli(c: Column | str) -> Column:
     """DECIMAL quantity as integer thousandths (exact for DECIMAL(18,3))."""
     return (_col(c) * F.lit(1000)).cast("long")
+
+
+def day_header_to_date(label: Column | str, year: Column | int, month: Column | int) -> Column:
+    """A 'd/m' day label as a date in the given year and month (the label's month is ignored).
+
+    Labels that name no real day of that month (such as 31 in April) give null.
+    """
+    lab = _col(label)
+    y = F.lit(year) if isinstance(year, int) else year
+    m = F.lit(month) if isinstance(month, int) else month
+    day = F.split(trim_ws(lab), "/").getItem(0).try_cast("int")
+    iso = F.format_string("%04d-%02d-%02d", y, m, day)
+    return F.when(trim_ws(lab).rlike(r"^[0-9]+/[0-9]+\z"), F.try_to_date(iso, "yyyy-MM-dd"))
+
+
+def movement_timestamp(day_text: Column | str, fallback: Column | str) -> Column:
+    """12:00 UTC of a yyyy-mm-dd day, else the fallback timestamp (the request time, or the old value)."""
+    return F.coalesce(noon_utc(parse_day(day_text)), _col(fallback))
+
+
+def is_valid_date(c: Column | str) -> Column:
+    """Non-empty text that parses as a date or timestamp (ISO forms)."""
+    v = _col(c).cast("string")
+    return v.isNotNull() & (v != "") & (F.try_to_timestamp(v).isNotNull() | F.try_to_date(v).isNotNull())

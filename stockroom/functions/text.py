@@ -65,3 +65,37 @@ def like_any_ci(c: Column | str, patterns: list[str]) -> Column:
     for p in patterns:
         cond = cond | col.ilike(p)
     return col.isNotNull() & cond
+
+
+def or_default(c: Column | str, default) -> Column:
+    """Null, empty text, zero and NaN take ``default`` (display defaults)."""
+    col = _col(c)
+    d = F.lit(default) if not isinstance(default, Column) else default
+    dtype_safe = col.cast("string")
+    empty = col.isNull() | (dtype_safe == "") | (dtype_safe.isin("0", "0.0", "0.000", "NaN"))
+    return F.when(empty, d).otherwise(col)
+
+
+def json_payload(*cols: Column) -> Column:
+    """Compact JSON of the given columns, keeping null fields and non-ASCII text."""
+    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+
+
+def movement_note(observacao: Column | str, motivo: Column | str) -> Column:
+    """A movement's note: its note, else its reason, else ''."""
+    o, m = _col(observacao), _col(motivo)
+    return F.coalesce(F.when(o != "", o), F.when(m != "", m), F.lit(""))
+
+
+def generated_name(kind: str, ts: Column, seq: Column | None = None) -> Column:
+    """Generated names: lots 'LOTE-<epoch ms>[-<seq>]'; snapshots 'BACKUP_<KIND>_dd-MM-yyyy_HHmm' (UTC)."""
+    if kind == "lote":
+        base = F.concat(F.lit("LOTE-"), F.unix_millis(ts).cast("string"))
+        return base if seq is None else F.concat(base, F.lit("-"), seq.cast("string"))
+    labels = {"completo": "COMPLETO", "seguranca": "SEGURANCA", "automatico": "AUTO"}
+    # UTC day and wall-clock time from the instant itself, whatever the session zone.
+    micros = F.unix_micros(ts)
+    day = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+    minutes = F.floor(F.pmod(micros, F.lit(86_400_000_000)) / F.lit(60_000_000)).cast("int")
+    hhmm = F.format_string("%02d%02d", F.floor(minutes / 60).cast("int"), minutes % 60)
+    return F.concat(F.lit(f"BACKUP_{labels[kind]}_"), F.date_format(day, "dd-MM-yyyy"), F.lit("_"), hhmm)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.movement_types import ISSUE, RECEIPT, strict_code, type_text
 from stockroom.functions.parsing import from_milli, noon_utc, parse_day, parse_number, to_milli
-from stockroom.functions.text import is_blank
+from stockroom.functions.text import is_blank, json_payload, movement_note
 from stockroom.operators.ordering import top_n
 from stockroom.operators.posting import (
     BAD_QUANTITY,
@@ -197,11 +197,7 @@ def imported_ledger_rows(outcomes: DataFrame) -> DataFrame:
         "estoque_anterior",
         "estoque_posterior",
         "data",
-        F.coalesce(
-            F.when(F.col("observacao") != "", F.col("observacao")),
-            F.when(F.col("motivo_informado") != "", F.col("motivo_informado")),
-            F.lit(""),
-        ).alias("observacao"),
+        movement_note("observacao", "motivo_informado").alias("observacao"),
         F.col("usuario_id").alias("responsavel_id"),
         F.lit("importacao").alias("origem"),
         F.lit(None).cast("long").alias("lote_id"),
@@ -215,7 +211,7 @@ def quarantine(outcomes: DataFrame) -> DataFrame:
 
 def import_audit(history: DataFrame) -> DataFrame:
     """One audit row per upload with the file name and its counts as JSON."""
-    payload = F.struct(
+    payload = json_payload(
         F.col("nome_arquivo").alias("arquivo"),
         F.col("total_registros").alias("total"),
         F.col("registros_importados").alias("importados"),
@@ -228,7 +224,7 @@ def import_audit(history: DataFrame) -> DataFrame:
         F.lit("movimentacoes").alias("tabela"),
         F.col("importacao_id").alias("chave"),
         F.lit(None).cast("string").alias("dados_anteriores"),
-        F.to_json(payload, {"ignoreNullFields": "false"}).alias("dados_novos"),
+        payload.alias("dados_novos"),
         F.col("data_importacao").alias("criado_em"),
     )
 

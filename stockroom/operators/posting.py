@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from stockroom.functions.movement_types import ISSUE, RECEIPT, RESET, movement_type_lenient
-from stockroom.functions.parsing import from_milli, noon_utc, parse_day, parse_number, to_milli
+from stockroom.functions.parsing import from_milli, movement_timestamp, parse_number, to_milli
 from stockroom.operators.scan import last_marker
 from stockroom.schemas import QTY
 from stockroom.session import ship_by_value
@@ -157,7 +157,7 @@ def classify_post_requests(requests: DataFrame, products: DataFrame) -> DataFram
         r.withColumn("_motivo", motivo)
         .withColumn("_kind", kind)
         .withColumn("_amt", F.when(F.col("_kind") != KIND_REJECTED, amt))
-        .withColumn("_data", F.coalesce(noon_utc(parse_day("data")), F.col("recebido_em")))
+        .withColumn("_data", movement_timestamp("data", "recebido_em"))
         .drop("_known", "_set_to")
     )
 

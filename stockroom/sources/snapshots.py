@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from stockroom.functions.parsing import is_valid_date
 from stockroom.functions.text import is_uuid
 from stockroom.schemas import STORED_TABLES, TABLES
 from stockroom.sources.tables import table_path, write_table
@@ -105,7 +106,7 @@ def snapshot_validate(spark: SparkSession, snapshot: str) -> DataFrame:
     lots = datasets.get("lotes")
     if lots is not None:
         v = F.col("validade").cast("string")
-        bad = v.isNotNull() & (v != "") & F.try_to_timestamp(v).isNull() & F.try_to_date(v).isNull()
+        bad = v.isNotNull() & (v != "") & ~is_valid_date(v)
         parts.append(
             lots.filter(bad).select(
                 F.lit("validade_invalida").alias("regra"), F.lit("lotes").alias("tabela"), F.col("id").cast("string").alias("chave"), v.alias("valor")

@@ -98,3 +98,32 @@ def test_excel_serials_numbers_and_keys(spark):
     assert [r.x for r in nums.select(parse_number("q").alias("x")).collect()] == [D(7), None, D(1000), None, None, None, None, D(-3)]
     keys = spark.createDataFrame([(" gaze\t",), (" Água ",), (None,)], "k string")
     assert [r.x for r in keys.select(normalize_key("k").alias("x")).collect()] == ["GAZE", "ÁGUA", ""]
+
+
+def test_small_column_helpers(spark):
+    from stockroom.functions.parsing import day_header_to_date, is_valid_date, movement_timestamp
+    from stockroom.functions.text import generated_name, json_payload, movement_note, or_default
+
+    df = spark.createDataFrame(
+        [("5/7", 2026, 8, "", None, "2024-02-30"), ("31/4", 2026, 4, "nota", "motivo", "2024-02-03"), ("05/12", 2025, 12, None, "m", "x")],
+        "label string, ano int, mes int, obs string, mot string, d string",
+    )
+    got = df.select(
+        day_header_to_date("label", F.col("ano"), F.col("mes")).alias("day"),
+        movement_note("obs", "mot").alias("note"),
+        is_valid_date("d").alias("ok"),
+        or_default("obs", "-").alias("od"),
+    ).collect()
+    assert [r.day for r in got] == [dt.date(2026, 8, 5), None, dt.date(2025, 12, 5)]
+    assert [r.note for r in got] == ["", "nota", "m"]
+    assert [r.ok for r in got] == [False, True, False]
+    assert [r.od for r in got] == ["-", "nota", "-"]
+    stamp = spark.createDataFrame([(dt.datetime(2026, 3, 4, 5, 6, 7, tzinfo=dt.timezone.utc), 9)], "ts timestamp, seq long")
+    row = stamp.select(
+        generated_name("completo", F.col("ts")).alias("snap"), generated_name("lote", F.col("ts"), F.col("seq")).alias("lot"),
+        movement_timestamp(F.lit("2026-01-02"), F.col("ts")).alias("mt"), json_payload(F.lit("é").alias("a"), F.lit(None).cast("int").alias("b")).alias("j"),
+    ).first()
+    assert row.snap == "BACKUP_COMPLETO_04-03-2026_0506"
+    assert row.lot == "LOTE-1772600767000-9"
+    assert row.mt == dt.datetime(2026, 1, 2, 12, 0)
+    assert row.j == '{"a":"é","b":null}'
