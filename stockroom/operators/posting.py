@@ -99,12 +99,16 @@ def fold_in_order(events: DataFrame, seeds: DataFrame, order: list[str], chunk:
     is_set = F.col("_kind") == KIND_SET
     live = last_marker(live, ["produto_id"], order, chunk, is_set, "_prevpos", inclusive=False)
     live = live.withColumn("_seg", F.when(F.col("_prevpos").isNotNull(), F.xxhash64("_prevpos"))).drop("_prevpos")
+    # Each reset also opens the next segment: a seed copy of it is emitted in
+    # the same pass (explode to one or two rows), so the scan runs once.
     pos = F.struct(*[F.col(c) for c in order])
-    reset_seeds = live.filter(is_set).select(
-        "produto_id", F.xxhash64(pos).alias("_seg"), *order, F.lit(KIND_SEED).alias("_kind"), "_amt"
-    )
+    live = live.withColumn("_copy", F.explode(F.when(is_set, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+    seed_copy = F.col("_copy") == 1
+    live = live.withColumn("_seg", F.when(seed_copy, F.xxhash64(pos)).otherwise(F.col("_seg"))).withColumn(
+        "_kind", F.when(seed_copy, F.lit(KIND_SEED)).otherwise(F.col("_kind"))
+    ).drop("_copy")
     stock_rows = seeds.select("produto_id", F.lit(KIND_SEED).alias("_kind"), F.col("_amt").cast("long"))
-    rows = live.unionByName(reset_seeds, allowMissingColumns=True).unionByName(stock_rows, allowMissingColumns=True)
+    rows = live.unionByName(stock_rows, allowMissingColumns=True)
     # Within a (product, segment): its seed first (stock seeds have null order
     # values), then rows in order.
     rows = rows.repartition("produto_id", "_seg").sortWithinPartitions(
