@@ -39,6 +39,8 @@ FORMS = len(STEMS) + 1
 EDGES = ".,;:!?\"'()[]{}<>«»“”„¿¡*#%&$-_|/\\"
 #: Windows that are scored at once, and distinct words that a task remembers.
 AT_ONCE, REMEMBERED = 4096, 300_000
+#: Texts of the sample in which a word or stem must occur to be learned.
+SEEN_IN = 3
 
 
 def forms(words: list[str]) -> np.ndarray:
@@ -101,7 +103,7 @@ class Network:
             return rng.normal(0, size, shape).astype(np.float32)
 
         self.table = start(ROWS, EMBEDDED, size=0.3)
-        self.table[0] = 0
+        self.unknown = np.zeros(1, np.int64)
         self.p = {
             "in": start(EMBEDDED, 6 * HIDDEN, size=0.3), "bias": np.zeros(6 * HIDDEN, np.float32),
             "forward": start(HIDDEN, 3 * HIDDEN, size=0.3), "back": start(HIDDEN, 3 * HIDDEN, size=0.3),
@@ -110,6 +112,11 @@ class Network:
         self.squares = {k: np.full_like(v, 1e-6) for k, v in self.p.items()}
         self.table_squares = np.full(ROWS, 1e-6, np.float32)
 
+    def know(self, rows: np.ndarray) -> None:
+        """Only these rows of the table can carry meaning; all others stay zero."""
+        self.unknown = np.setdiff1d(np.arange(ROWS), rows)
+        self.table[self.unknown] = 0
+
     def inputs(self, word_forms: np.ndarray) -> np.ndarray:
         """What every distinct word adds to the gates of both directions."""
         return self.table[word_forms].mean(axis=1) @ self.p["in"] + self.p["bias"]
@@ -196,7 +203,7 @@ class Network:
         change, touched = np.add.reduceat(rows.reshape(-1, EMBEDDED)[order], heads), sorted_rows[heads]
         self.table_squares[touched] += (change**2).mean(axis=1)
         self.table[touched] -= rate * change / np.sqrt(self.table_squares[touched])[:, None]
-        self.table[0] = 0
+        self.table[self.unknown] = 0
         for k, g in grad.items():
             self.squares[k] += g * g
             p[k] -= (0.3 * rate * g / np.sqrt(self.squares[k])).astype(np.float32)
@@ -238,6 +245,9 @@ def train(texts: list[str], toxic: np.ndarray, passes: int = 8, batch: int = 512
     text, first, left = windows(lengths)
     heads = np.flatnonzero(np.diff(text, prepend=-1))
     label = toxic[text].astype(np.float32)
+    # A form seen in one or two texts says more about those texts than about its meaning.
+    seen = np.unique(np.repeat(np.arange(len(texts)), lengths)[:, None] * ROWS + word_forms[ids]) % ROWS
+    network.know(np.flatnonzero(np.bincount(seen, minlength=ROWS)[1:] >= SEEN_IN) + 1)
     for number in range(passes):
         if number < 2:
             chosen = np.flatnonzero((label == 1) | (rng.random(len(text)) < 0.5))
