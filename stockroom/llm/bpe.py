@@ -18,7 +18,6 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,7 +33,7 @@ ship_by_value(__name__)
 #: The split pattern of byte-level vocabularies.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 #: Distinct words that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 
 
 @dataclass
@@ -62,7 +61,9 @@ def read_vocabulary(path: str) -> Vocabulary:
     special = {t["content"]: t["id"] for t in data["added_tokens"]}
     strings = [b""] * (1 + max([*ids.values(), *special.values()]))
     for word, i in ids.items():
-        strings[i] = word.encode() if word in special else bytes(to_byte[c] for c in word)
+        strings[i] = bytes(to_byte.get(c, 0) for c in word)
+    for word, i in special.items():
+        strings[i] = word.encode()
     pairs = [m if isinstance(m, list) else m.split(" ") for m in data["model"]["merges"]]
     ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
     of_byte = [0] * 256
@@ -99,7 +100,7 @@ def merge_word(word: str, vocabulary: Vocabulary) -> list[int]:
 
 
 class Encoder(dict):
-    """Encodes texts; remembers the ids of the words it has seen."""
+    """Encodes texts; remembers the ids (32 bits each) of the words it has seen."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
@@ -107,19 +108,22 @@ class Encoder(dict):
         self.pattern = regex.compile(WORDS)
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = self[word] = merge_word(word, self.vocabulary)
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = np.array(merge_word(word, self.vocabulary), "<i4").tobytes()
         return ids
 
+    def words(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, self.pattern.findall(text)))
+
     def encode(self, text: str) -> np.ndarray:
         if len(self) > REMEMBERED:
             self.clear()
         if self.special is None or not any(s in text for s in self.vocabulary.special):
-            return np.fromiter(chain.from_iterable(map(self.__getitem__, self.pattern.findall(text))), np.int32)
-        out: list[int] = []
-        for i, piece in enumerate(self.special.split(text)):
-            out += [self.vocabulary.special[piece]] if i % 2 else chain.from_iterable(map(self.__getitem__, self.pattern.findall(piece)))
-        return np.array(out, np.int32)
+            return np.frombuffer(self.words(text), "<i4")
+        pieces = self.special.split(text)
+        pieces[::2] = map(self.words, pieces[::2])
+        pieces[1::2] = (np.array(self.vocabulary.special[p], "<i4").tobytes() for p in pieces[1::2])
+        return np.frombuffer(b"".join(pieces), "<i4")
 
 
 def encoder(spark: SparkSession, path: str):

@@ -35,21 +35,40 @@ BUCKET_ROWS = 2_000
 MOST_BUCKETS = 256
 
 
-def signatures(text: Column, chain: int = 2) -> Column:
-    """Sorted set of hashed signatures: ``chain`` content words after each anchor."""
-    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
-    # Each anchor becomes a mark in front of the content word that follows it.
-    marked = F.array_join(F.transform(words, lambda w: F.when(w.isin(*ANCHORS), F.lit(ANCHOR)).otherwise(F.concat(w, F.lit(" ")))), "")
-    return chains(F.split(F.trim(marked), " +"), chain)
+def with_signatures(rows: DataFrame, columns: dict[str, str], chain: int = 2) -> DataFrame:
+    """Add, for each text column, the sorted set of its hashed signatures: ``chain`` content words after each anchor.
+
+    Every step is a column of its own, as an expression that is used twice would be evaluated twice.
+    """
 
+    def step(name: str, make) -> None:
+        nonlocal rows
+        rows = rows.withColumns({f"_{name}_{out}": make(out) for out in columns.values()})
 
-def chains(content: Column, chain: int) -> Column:
-    follow = content
+    def at(name: str, out: str) -> Column:
+        return F.col(f"_{name}_{out}")
+
+    texts = {out: text for text, out in columns.items()}
+    step("content", lambda out: content_words(F.col(texts[out])))
+    follow = "content"
     for i in range(1, chain):
-        follow = F.zip_with(follow, F.slice(content, i + 1, F.greatest(F.size(content), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
-    anchored = F.filter(follow, lambda s: F.startswith(s, F.lit(ANCHOR)))
-    spots = F.when(F.size(anchored) > 0, anchored).otherwise(F.filter(follow, lambda s: s != ""))
-    return F.array_sort(F.array_distinct(F.transform(spots, lambda s: F.xxhash64(F.replace(s, F.lit(ANCHOR), F.lit(""))).bitwiseAND(0xFFFFFFFF))))
+        step(f"follow{i}", lambda out: F.zip_with(at(follow, out), F.slice(at("content", out), i + 1, F.size(at("content", out))), lambda a, b: F.concat_ws(" ", a, b)))
+        follow = f"follow{i}"
+    step("anchored", lambda out: F.filter(at(follow, out), lambda s: F.startswith(s, F.lit(ANCHOR))))
+    step("spots", lambda out: F.when(F.size(at("anchored", out)) > 0, at("anchored", out)).otherwise(F.filter(at(follow, out), lambda s: s != "")))
+    rows = rows.withColumns({out: F.sort_array(F.array_distinct(F.transform(at("spots", out), hashed))) for out in texts})
+    return rows.select([c for c in rows.columns if not c.startswith("_")])
+
+
+def content_words(text: Column) -> Column:
+    """All words that are no anchors; one that follows an anchor has a mark in front."""
+    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    marked = F.transform(words, lambda w: F.when(w.isin(*ANCHORS), F.lit(ANCHOR)).otherwise(F.concat(w, F.lit(" "))))
+    return F.split(F.trim(F.array_join(marked, "")), " ")
+
+
+def hashed(spot: Column) -> Column:
+    return F.xxhash64(F.replace(spot, F.lit(ANCHOR), F.lit(""))).bitwiseAND(0xFFFFFFFF)
 
 
 def fingerprint(signature: Column) -> Column:
@@ -94,7 +113,8 @@ def half_replaced(text: Column, other: Column) -> Column:
 
 def near_duplicates(docs: DataFrame, least: float = 0.8, chain: int = 2) -> DataFrame:
     """(doc_id, other_id, likeness) between fingerprints that reach ``least``, and of each copy to the smallest id of its fingerprint."""
-    rows = kept(docs.where("doc_id is not null").select("doc_id", signatures(text_or_empty(), chain).alias("s")), "spots")
+    texts = docs.where("doc_id is not null").select("doc_id", text_or_empty().alias("text"))
+    rows = kept(with_signatures(texts, {"text": "s"}, chain).select("doc_id", "s"), "spots")
     sets = kept(rows.groupBy("s").agg(F.min("doc_id").alias("doc_id")), "spot-sets")
     copies = rows.join(sets.withColumnRenamed("doc_id", "other_id"), "s").where("doc_id != other_id").select("doc_id", "other_id", F.lit(1.0).alias("likeness"))
     sets = sets.where("size(s) > 0").withColumn("size", F.size("s"))
@@ -122,11 +142,11 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, chain: int = 2) -> Data
 def compare_edits(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, with their likeness and that to the next document."""
     rows = with_next(load(spark, root, "documents")).withColumn("edited", half_replaced(F.col("text"), F.col("next_text")))
-    rows = rows.select(
+    rows = with_signatures(rows, {"text": "own", "edited": "changed", "next_text": "following"}).select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        *(signatures(F.col(c)).alias(s) for c, s in (("text", "own"), ("edited", "changed"), ("next_text", "following"))),
+        "own", "changed", "following",
     )
     return rows.select(
         "doc_id", "n_chars", "edited_sha256",

@@ -119,7 +119,7 @@ def test_next_of_few_documents(spark, rows, monkeypatch):
 
 def test_spot_duplicates_equal_brute_force(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").where("length(text) < 2500")
-    sets = {r.doc_id: frozenset(r.s) for r in docs.select("doc_id", spot_signatures.signatures(docs.text).alias("s")).collect()}
+    sets = {r.doc_id: frozenset(r.s) for r in spot_signatures.with_signatures(docs, {"text": "s"}).collect()}
     first = {}
     for i in sorted(sets):
         first.setdefault(sets[i], i)
