@@ -111,6 +111,11 @@ def neighbours(rows: DataFrame) -> DataFrame:
     )
 
 
+def terms_of(docs: DataFrame) -> DataFrame:
+    """(doc_id, term) for every distinct term of every document."""
+    return docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+
+
 def revealing_terms(
     docs: DataFrame, near: DataFrame, min_contexts: int = 3, generalise_at: float = 0.5, remove_at: float = 0.9,
     min_bits: float = 3.0, broadcast_terms: int = 200_000,
@@ -126,11 +131,10 @@ def revealing_terms(
     n_terms = terms.count()
     if not n_terms:
         return pairs.select("term", F.lit(False).alias("remove"))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    words = terms_of(docs)
     if n_terms <= broadcast_terms:
-        counts = words.join(F.broadcast(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("documents"))
-    else:
-        counts = words.groupBy("term").agg(F.count("*").alias("documents"))
+        words = words.join(F.broadcast(terms), "term", "left_semi")
+    counts = words.groupBy("term").agg(F.count("*").alias("documents"))
     identifier_share = near.groupBy("identifier").agg(F.count_distinct("doc_id").alias("own"))
     posterior = F.col("together") / F.col("documents")
     bits = F.log2(posterior * F.lit(float(docs.count())) / F.col("own"))
@@ -154,7 +158,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     if terms.isEmpty():
         return rows
     found = (
-        near.select("doc_id", "term").distinct().join(terms, "term").groupBy("doc_id", "remove")
+        terms_of(docs).join(terms, "term").distinct().groupBy("doc_id", "remove")
         .agg(F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.sort_array(F.collect_set("term")), "|"), F.lit(r")(?!\p{L})")).alias("pattern"))
         .groupBy("doc_id").agg(F.max(F.when(~F.col("remove"), F.col("pattern"))).alias("general"), F.max(F.when(F.col("remove"), F.col("pattern"))).alias("removed"))
     )
