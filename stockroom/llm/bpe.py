@@ -77,6 +77,8 @@ def merge_word(word: str, vocabulary: Vocabulary) -> list[int]:
     rank_of, merged = vocabulary.ranks.get, vocabulary.merged
     symbols = [*map(vocabulary.of_byte.__getitem__, word.encode("utf-8", "replace"))]
     n = len(symbols)
+    if n == 1:
+        return symbols
     after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
     # A queue entry is one number: the rank above the position of the pair's left symbol.
     queue = [rank << 32 | at for at, rank in enumerate(map(rank_of, zip(symbols, symbols[1:]))) if rank is not None]
