@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,8 +43,9 @@ def blank_to_null(c: Column | str) -> Column:
 
 # Precomposed Latin letters with diacritics and their base letters, as two
 # aligned strings for ``translate`` (Spark has no Unicode normalisation).
-_ACCENTED = "ÀÁÂÃÄÅàáâãäåÈÉÊËèéêëÌÍÎÏìíîïÒÓÔÕÖòóôõöÙÚÛÜùúûüÇçÑñÝýÿ"
-_PLAIN = "AAAAAAaaaaaaEEEEeeeeIIIIiiiiOOOOOoooooUUUUuuuuCcNnYyy"
+_LATIN = [chr(c) for block in (range(0xC0, 0x250), range(0x1E00, 0x1F00)) for c in block]
+_ACCENTED = "".join(c for c in _LATIN if unicodedata.decomposition(c) and not unicodedata.decomposition(c).startswith("<"))
+_PLAIN = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED)
 
 
 def strip_accents(c: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.movement_types import ISSUE, RECEIPT
-from stockroom.functions.parsing import utc_date, utc_hhmm
+from stockroom.functions.parsing import MICROS_PER_DAY, NOON_MICROS, utc_date, utc_hhmm
 from stockroom.functions.text import like_any_ci
 from stockroom.operators.ordering import bucketed_rank, global_rank, top_n
 from stockroom.schemas import QTY
@@ -177,10 +177,18 @@ _HISTORY_COLUMNS = [
 ]
 
 
+#: Letters of a name, and ids of one noon, that share a bucket when rows are numbered.
+NAME_BUCKET = 6
+IDS_IN_BUCKET = 50_000
+
+
 def _finish_history(df: DataFrame) -> DataFrame:
-    # Newest first: the UTC day is monotone in (data desc, id desc), so rows are
-    # numbered per day and days are offset by the counts of later days.
-    ranked = bucketed_rank(df, utc_date("_ts"), True, [F.col("_ts").desc(), F.col("id").desc()])
+    # Newest first.  Buckets are monotone in (data desc, id desc): the UTC day, then whether
+    # the time is before, at or after noon, and at noon, which most movements bear, a range of ids.
+    day = utc_date("_ts")
+    of_noon = F.signum(F.unix_micros("_ts") - F.unix_date(day) * MICROS_PER_DAY - NOON_MICROS).cast("int")
+    ids = F.when(of_noon == 0, F.floor(F.col("id") / IDS_IN_BUCKET)).otherwise(F.lit(0))
+    ranked = bucketed_rank(df, F.struct(day, of_noon, ids), True, [F.col("_ts").desc(), F.col("id").desc()])
     return ranked.select(*_HISTORY_COLUMNS)
 
 
@@ -241,10 +249,10 @@ def available_lots(lots: DataFrame, products: DataFrame, produto_id: str | None
     j = l.join(p, "produto_id", "inner").select(
         F.col("id").alias("lote_id"), "produto_id", "numero_lote", "validade", "quantidade", "nome", "codigo", "tipo"
     )
-    # The first character of the name is monotone in the (binary) name order.
+    # The beginning of the name is monotone in the (binary) name order.
     return bucketed_rank(
         j,
-        F.substring("nome", 1, 1),
+        F.substring("nome", 1, NAME_BUCKET),
         False,
         [F.col("nome").asc(), F.col("validade").asc_nulls_last(), F.col("numero_lote").asc(), F.col("lote_id").asc()],
     )
@@ -256,9 +264,9 @@ def list_products(products: DataFrame, por_tipo: bool = False) -> DataFrame:
     p = products.select("id", "nome", "tipo")
     if por_tipo:
         return global_rank(p, order)
-    # Rows are numbered per first letter of the lower-cased name, a bucket that
+    # Rows are numbered per beginning of the lower-cased name, a bucket that
     # is monotone in the order (null names form the last bucket).
-    return bucketed_rank(p, F.substring(F.lower("nome"), 1, 1), False, order, nulls_last=True)
+    return bucketed_rank(p, F.substring(F.lower("nome"), 1, NAME_BUCKET), False, order, nulls_last=True)
 
 
 def lookup_by_key(keys: DataFrame, products: DataFrame) -> DataFrame:
@@ -343,3 +351,41 @@ def detail_type_conflicts(products: DataFrame, medicines: DataFrame, supplies: D
     return j.select(
         F.col("produto_id").alias("id"), "tipo", has_m.alias("tem_medicamento"), has_t.alias("tem_material"), situacao.alias("situacao")
     ).filter(F.col("situacao").isNotNull())
+
+
+def reorder_suggestions(stock: DataFrame, products: DataFrame) -> DataFrame:
+    """Active products below their minimum, with the quantity that brings them to a usable maximum."""
+    low = stock_below_minimum(stock, products).drop("falta", "estoque_minimo")
+    limits = stock.select("produto_id", "estoque_minimo", "estoque_maximo")
+    missing = (F.col("estoque_maximo") - F.col("quantidade_atual")).cast(QTY)
+    return low.join(limits, "produto_id").select(
+        "produto_id", "nome", "tipo", "quantidade_atual", "estoque_minimo", "estoque_maximo",
+        F.when(F.col("estoque_maximo") >= F.col("estoque_minimo"), missing).alias("quantidade_sugerida"),
+    )
+
+
+def lot_ledger_reconciliation(lots: DataFrame, movements: DataFrame) -> DataFrame:
+    """Per lot, the stored quantity against receipts minus issues linked to it in the ledger."""
+    total = "decimal(28,3)"
+
+    def moved(kind: str, name: str):
+        return F.coalesce(F.sum(F.when(F.col("tipo") == kind, F.col("quantidade"))), F.lit(0)).cast(total).alias(name)
+
+    # Summed per lot before the join, so a busy lot is one row there.
+    linked = movements.filter(F.col("lote_id").isNotNull()).groupBy("lote_id").agg(moved("entrada", "recebido"), moved("saida", "saido"))
+    stored = lots.select(F.col("id").alias("lote_id"), "produto_id", "numero_lote", "quantidade")
+    received, issued = (F.coalesce(c, F.lit(0)).cast(total) for c in ("recebido", "saido"))
+    return stored.join(linked, "lote_id", "full").select(
+        "lote_id", "produto_id", "numero_lote", "quantidade", received.alias("recebido"), issued.alias("saido"),
+        (F.coalesce("quantidade", F.lit(0)) - (received - issued)).cast(total).alias("diferenca"),
+    )
+
+
+def expiry_exposure(lots: DataFrame, products: DataFrame, reference: dt.date) -> DataFrame:
+    """Per product, stock in lots that expire within 30, 60 and 90 days of a date."""
+    days = F.date_diff("validade", F.lit(reference))
+    due = lots.filter((F.col("quantidade") > 0) & F.col("validade").between(F.lit(reference), F.date_add(F.lit(reference), 90)))
+    sums = due.groupBy("produto_id").agg(
+        *(F.coalesce(F.sum(F.when(days <= n, F.col("quantidade"))), F.lit(0)).cast("decimal(28,3)").alias(f"ate_{n}") for n in (30, 60, 90))
+    )
+    return sums.join(products.select(F.col("id").alias("produto_id"), "nome"), "produto_id").select("produto_id", "nome", "ate_30", "ate_60", "ate_90")

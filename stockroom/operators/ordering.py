@@ -72,5 +72,7 @@ def bucketed_rank(
         "_offset", F.coalesce(F.sum("_cnt").over(Window.orderBy(border).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).drop("_cnt")
     inner = Window.partitionBy("_bucket").orderBy(*order)
-    ranked = d.withColumn("_in", F.row_number().over(inner)).join(offsets, "_bucket", "left")
-    return ranked.withColumn(name, (F.col("_offset") + F.col("_in")).cast("long")).drop("_bucket", "_in", "_offset")
+    offsets = offsets.withColumnRenamed("_bucket", "_of")
+    # Null keys form a bucket too, so buckets are matched null-safely.
+    ranked = d.withColumn("_in", F.row_number().over(inner)).join(offsets, F.col("_bucket").eqNullSafe(F.col("_of")), "left")
+    return ranked.withColumn(name, (F.col("_offset") + F.col("_in")).cast("long")).drop("_bucket", "_of", "_in", "_offset")

@@ -116,3 +116,19 @@ def days_of_cover(spark: SparkSession, root: str, window_days: int = 90) -> Data
     """Days each active product's stock lasts at its issue rate over the ledger's last ``window_days`` days."""
     t = Tables(spark, root)
     return reports.days_of_cover(t.movimentacoes, t.estoques, t.produtos, window_days)
+
+
+def reorder_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog.reorder_suggestions(t.estoques, t.produtos)
+
+
+def lot_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog.lot_ledger_reconciliation(t.lotes, t.movimentacoes)
+
+
+def expiry_exposure(spark: SparkSession, root: str, reference: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Stock by product in lots that expire within 30, 60 and 90 days of ``reference``."""
+    t = Tables(spark, root)
+    return catalog.expiry_exposure(t.lotes, t.produtos, reference)

@@ -56,6 +56,8 @@ def snapshot_export(spark: SparkSession, tables: dict[str, DataFrame], snapshot:
         written = spark.read.parquet(path)
         if kind == "completo" and written.schema != df.schema:
             raise RuntimeError(f"snapshot read-back of {tabela} changed its schema")
+        if kind == "completo" and written.count() != df.count():
+            raise RuntimeError(f"snapshot of {tabela} lacks rows of the table")
         rows.append((name, kind, tabela, written.count(), bytes_written(spark, path), DONE))
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(manifest_path(snapshot))
@@ -136,11 +138,12 @@ def snapshot_restore(
     """Replace stored tables from a snapshot into ``target``, all or nothing.
 
     Without confirmation nothing happens.  Checks run first (no violation,
-    unique product ids, every child product exists in the restored
-    products); any failure writes nothing.  Otherwise a safety snapshot of
+    unique product ids, no child row loses a product that exists now); any
+    failure writes nothing.  Rows whose product exists nowhere are restored.  Otherwise a safety snapshot of
     ``current`` is written to ``target/_safety``, then each table present in
     the snapshot is written to ``target`` with the current schema (missing
-    columns null) and the manifest is written last.
+    columns null), current tables that the snapshot lacks are carried over, and
+    the manifest is written last.
     """
     if not confirm:
         return spark.createDataFrame([(None, "nao_confirmado", None, None)], RESTORE_SCHEMA)
@@ -152,21 +155,25 @@ def snapshot_restore(
         if prods.groupBy("id").count().filter("count > 1").limit(1).count() > 0:
             failures.append(("produtos", "falhou", None, "id_duplicado"))
         ids = prods.select(F.col("id").cast("string").alias("produto_id"))
+        now_known = read_stored_tables(spark, current, ["produtos"])["produtos"].select(F.col("id").alias("produto_id"))
+        lost = now_known.join(ids, "produto_id", "left_anti")
         for child in ("lotes", "estoques", "movimentacoes"):
             c = _try_read(spark, snapshot, child)
             if c is None:
                 continue
-            missing = c.select(F.col("produto_id").cast("string")).filter(F.col("produto_id").isNotNull()).join(ids, "produto_id", "left_anti")
+            missing = c.select(F.col("produto_id").cast("string")).join(lost, "produto_id", "left_semi")
             if missing.limit(1).count() > 0:
                 failures.append((child, "falhou", None, "produto_inexistente"))
     if failures:
         return spark.createDataFrame(failures, RESTORE_SCHEMA)
-    snapshot_export(spark, read_stored_tables(spark, current), os.path.join(target, "_safety"), "seguranca", now)
+    stored = read_stored_tables(spark, current)
+    snapshot_export(spark, stored, os.path.join(target, "_safety"), "seguranca", now)
     manifest = {r.tabela: r.linhas for r in spark.read.schema(MANIFEST_SCHEMA).json(manifest_path(snapshot)).collect()}
     restored = []
     for name in STORED_TABLES:
         src = _try_read(spark, snapshot, name)
         if src is None:
+            write_table(stored[name], target, name)
             continue
         schema = TABLES[name]
         cols = [

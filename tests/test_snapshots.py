@@ -73,8 +73,22 @@ def test_restore_needs_confirmation_and_replaces_all(spark, sf001, tmp_path):
         assert restored[name].count() == out[name].linhas == df.count()
 
 
-def test_restore_refuses_orphans_and_writes_nothing(spark, sf001, tmp_path):
+def test_restore_keeps_orphans_and_absent_tables(spark, sf001, tmp_path):
     tables = snapshots.read_stored_tables(spark, sf001)
+    medicines = tables.pop("medicamentos")
+    snap = str(tmp_path / "snap")
+    snapshots.snapshot_export(spark, tables, snap, "completo", NOW)
+    out = {r.tabela: r for r in snapshots.snapshot_restore(spark, snap, sf001, str(tmp_path / "t"), True, NOW).collect()}
+    assert all(r.status == "restaurado" for r in out.values()) and set(out) == set(tables)
+    restored = Tables(spark, str(tmp_path / "t"))
+    assert restored["medicamentos"].exceptAll(medicines).count() == 0 and restored["medicamentos"].count() == medicines.count()
+    assert restored["lotes"].count() == tables["lotes"].count()
+
+
+def test_restore_refuses_lost_products_and_writes_nothing(spark, sf001, tmp_path):
+    tables = snapshots.read_stored_tables(spark, sf001)
+    used = tables["movimentacoes"].join(tables["produtos"].select(F.col("id").alias("produto_id")), "produto_id").first().produto_id
+    tables["produtos"] = tables["produtos"].filter(F.col("id") != used)
     snap = str(tmp_path / "snap")
     snapshots.snapshot_export(spark, tables, snap, "completo", NOW)
     out = snapshots.snapshot_restore(spark, snap, sf001, str(tmp_path / "t"), True, NOW).collect()
