@@ -18,7 +18,7 @@ import heapq
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from stockroom.functions.movement_types import ISSUE, RECEIPT
 from stockroom.functions.parsing import from_milli, to_milli
@@ -197,18 +197,24 @@ def reversed_lots(outcomes: DataFrame, movements: DataFrame, lots: DataFrame) ->
     return j.select(*[F.coalesce("_new", lots["quantidade"]).alias(c) if c == "quantidade" else lots[c] for c in lots.columns])
 
 
-def deletion_audit(result: DataFrame, movements: DataFrame, user: str | None = None) -> DataFrame:
-    """Audit rows 'excluir_movimentacao' with the old movement and the recomputed balance."""
-    old = movements.select(F.col("id").alias("movimentacao_id"), F.struct(F.col("id"), F.col("produto_id").alias("produto"), "tipo", "quantidade", "data").alias("_old"))
-    j = result.filter(F.col("status") == DELETED).join(old, "movimentacao_id", "left")
+def deletion_audit(result: DataFrame, movements: DataFrame, requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Audit rows 'excluir_movimentacao': who asked and when, the old movement and the recomputed balance."""
+    names = products.select(F.col("id").alias("produto_id"), F.col("nome").alias("produto"))
+    old = movements.select(F.col("id").alias("movimentacao_id"), F.struct("id", "tipo", "quantidade", "data").alias("_m"))
+    asked = requests.select("seq", "responsavel_id", "recebido_em")
+    j = (
+        result.filter(F.col("status") == DELETED)
+        .join(old, "movimentacao_id", "left").join(names, "produto_id", "left").join(asked, "seq", "left")
+        .withColumn("_old", F.struct("_m.id", "produto", "_m.tipo", "_m.quantidade", "_m.data"))
+    )
     return j.select(
-        F.lit(user).cast(StringType()).alias("usuario_id"),
+        F.col("responsavel_id").alias("usuario_id"),
         F.lit("excluir_movimentacao").alias("acao"),
         F.lit("movimentacoes").alias("tabela"),
         F.col("movimentacao_id").cast("string").alias("chave"),
         F.to_json("_old", {"ignoreNullFields": "false"}).alias("dados_anteriores"),
         F.to_json(F.struct(F.col("estoque_recalculado").cast(DoubleType()).alias("estoque_recalculado")), {"ignoreNullFields": "false"}).alias("dados_novos"),
-        F.lit(None).cast("timestamp").alias("criado_em"),
+        F.col("recebido_em").alias("criado_em"),
     )
 
 
@@ -233,7 +239,7 @@ def edit_states(requests: DataFrame, movements: DataFrame, lots: DataFrame) -> D
         F.col("id").alias("movimentacao_id"), *[F.col(c).alias(f"_o_{c}") for c in EDIT_FIELDS], "_ln", "_lp"
     )
     e = requests.filter(F.col("acao") == "editar").select(
-        "seq", "movimentacao_id",
+        "seq", "movimentacao_id", "responsavel_id", "recebido_em",
         blank_to_null("produto_id").alias("_e_produto_id"),
         F.when(F.col("tipo").isNotNull(), movement_type_lenient("tipo")).alias("_e_tipo"),
         parse_number("quantidade").alias("_e_quantidade"),
@@ -304,16 +310,16 @@ def edit_movements(requests: DataFrame, movements: DataFrame, lots: DataFrame, s
     )
 
 
-def edit_audit(states: DataFrame, user: str | None = None) -> DataFrame:
-    """One audit row per applied edit: 'editar_movimentacao' with the movement before and after it."""
+def edit_audit(states: DataFrame) -> DataFrame:
+    """One audit row per applied edit: 'editar_movimentacao', who asked and when, the movement before and after it."""
     before = F.struct(*[F.col(f"_b_{c}").alias(c) for c in EDIT_FIELDS], F.col("_b_numero_lote").alias("numero_lote"))
     after = F.struct(*[F.col(c) for c in EDIT_FIELDS], F.col("numero_lote"))
     return states.select(
-        F.lit(user).cast(StringType()).alias("usuario_id"),
+        F.col("responsavel_id").alias("usuario_id"),
         F.lit("editar_movimentacao").alias("acao"),
         F.lit("movimentacoes").alias("tabela"),
         F.col("movimentacao_id").cast("string").alias("chave"),
         F.to_json(before, {"ignoreNullFields": "false"}).alias("dados_anteriores"),
         F.to_json(after, {"ignoreNullFields": "false"}).alias("dados_novos"),
-        F.lit(None).cast("timestamp").alias("criado_em"),
+        F.col("recebido_em").alias("criado_em"),
     )

@@ -45,7 +45,7 @@ def write_deletions(spark: SparkSession, root: str, target: str) -> dict[str, st
                 "movimentacoes": moves,
                 "lotes": corrections.reversed_lots(outcomes, t.movimentacoes, t.lotes),
                 "estoques": stock,
-                "logs_auditoria": corrections.deletion_audit(result, t.movimentacoes),
+                "logs_auditoria": corrections.deletion_audit(result, t.movimentacoes, t.movement_requests, t.produtos),
             },
             target,
         )
