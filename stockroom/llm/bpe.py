@@ -140,9 +140,9 @@ def encoder(spark: SparkSession, path: str):
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = shared.value.vocabulary.strings.__getitem__
+        strings = np.array(shared.value.vocabulary.strings, object)
         for rows in batches:
-            yield pd.Series([b"".join(map(piece, ids.tolist())).decode("utf-8", "replace") for ids in rows], dtype=object)
+            yield pd.Series([b"".join(strings[ids].tolist()).decode("utf-8", "replace") for ids in rows], dtype=object)
 
     return encode, decode
 
