@@ -147,15 +147,29 @@ def encoder(spark: SparkSession, path: str):
     return encode, decode
 
 
+def round_trip(spark: SparkSession, path: str):
+    """Column function: text to a struct of its ids and the text decoded from them, in one pass."""
+    shared = spark.sparkContext.broadcast(Encoder(read_vocabulary(path)))
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        strings = np.array(shared.value.vocabulary.strings, object)
+        for texts in batches:
+            ids = [shared.value.encode(t or "") for t in texts]
+            decoded = [b"".join(strings[i].tolist()).decode("utf-8", "replace") for i in ids]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
+
+    return run
+
+
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """(doc_id, ids, decoded) for every row."""
-    encode, decode = encoder(docs.sparkSession, path)
-    rows = docs.select("doc_id", encode(text_or_empty()).alias("ids"))
-    return rows.withColumn("decoded", decode("ids"))
+    run = round_trip(docs.sparkSession, path)
+    return docs.select("doc_id", run(text_or_empty()).alias("t")).select("doc_id", "t.ids", "t.decoded")
 
 
 def digest(text: Column) -> Column:
