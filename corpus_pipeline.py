@@ -40,9 +40,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document as often as the mix takes it."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies").distinct()
-    mixed = docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    """Repeat each document as often as the mix takes it; rows that repeat or lack an id are taken alike."""
+    taken = mixing.mix(docs).where("copies > 0")
+    taken = taken.groupBy(*(F.col(c).alias(f"_{c}") for c in ("doc_id", "source", "size"))).agg(F.max("copies").alias("_copies"))
+    same = [docs["doc_id"].eqNullSafe(taken["_doc_id"]), docs["source"].eqNullSafe(taken["_source"]), mixing.word_count() == taken["_size"]]
+    mixed = docs.join(taken, same).withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
     return mixed.select(docs.columns)
 
 

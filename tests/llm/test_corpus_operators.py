@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from stockroom.llm import components, mixing, quality, simhash, spot_signatures, topk, toxicity
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -198,3 +199,11 @@ def test_classifiers_on_odd_rows(spark):
         for scored in (quality.score(quality.fit(docs, table)), toxicity.score(toxicity.fit(docs, table))):
             values = [r.s for r in docs.select(scored.alias("s")).collect()]
             assert len(values) == len(ODD_TEXTS) and all(0 <= v <= 1 for v in values)
+
+
+def test_mixed_documents_keep_rows_that_repeat_or_lack_an_id(spark):
+    rows = [(1, "a b", "s", 9), (1, "a b", "s", 9), (None, "c d e", "s", 8), (2, "f", "s", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
+    # The only source has its own size as target, so each row is taken once.
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    assert sorted(map(tuple, mixed.collect()), key=str) == sorted(rows, key=str)
