@@ -34,6 +34,8 @@ ship_by_value(__name__)
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 #: Distinct words that a task remembers before it starts afresh.
 REMEMBERED = 700_000
+#: Texts whose ids and decoded strings a task holds at once.
+ROWS_AT_ONCE = 250
 
 
 @dataclass
@@ -128,6 +130,12 @@ class Encoder(dict):
         return np.frombuffer(b"".join(pieces), "<i4")
 
 
+def small(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The same rows in smaller batches, which bound a task's memory."""
+    for rows in batches:
+        yield from (rows.iloc[i : i + ROWS_AT_ONCE] for i in range(0, len(rows), ROWS_AT_ONCE))
+
+
 def encoder(spark: SparkSession, path: str):
     """Column functions (encode, decode): text to an array of ids and back."""
     # One tokenizer file: its size is fixed.  A worker keeps it, and the words it remembers, from task to task.
@@ -135,13 +143,13 @@ def encoder(spark: SparkSession, path: str):
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in small(batches):
             yield pd.Series([shared.value.encode(t or "") for t in texts], dtype=object)
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         strings = np.array(shared.value.vocabulary.strings, object)
-        for rows in batches:
+        for rows in small(batches):
             yield pd.Series([b"".join(strings[ids].tolist()).decode("utf-8", "replace") for ids in rows], dtype=object)
 
     return encode, decode
@@ -154,7 +162,7 @@ def round_trip(spark: SparkSession, path: str):
     @F.pandas_udf("ids array<int>, decoded string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         strings = np.array(shared.value.vocabulary.strings, object)
-        for texts in batches:
+        for texts in small(batches):
             ids = [shared.value.encode(t or "") for t in texts]
             decoded = [b"".join(strings[i].tolist()).decode("utf-8", "replace") for i in ids]
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
