@@ -98,10 +98,12 @@ def fold_in_order(events: DataFrame, seeds: DataFrame, order: list[str], chunk:
     live = events
     is_set = F.col("_kind") == KIND_SET
     live = last_marker(live, ["produto_id"], order, chunk, is_set, "_prevpos", inclusive=False)
-    live = live.withColumn("_seg", F.when(F.col("_prevpos").isNotNull(), F.xxhash64("_prevpos"))).drop("_prevpos")
+    # A rejected row touches no balance: its own segment keeps many of one (or no) product from gathering in one task.
+    pos = F.struct(*[F.col(c) for c in order])
+    own = F.when(F.col("_kind") == KIND_REJECTED, F.xxhash64(pos))
+    live = live.withColumn("_seg", F.coalesce(own, F.when(F.col("_prevpos").isNotNull(), F.xxhash64("_prevpos")))).drop("_prevpos")
     # Each reset also opens the next segment: a seed copy of it is emitted in
     # the same pass (explode to one or two rows), so the scan runs once.
-    pos = F.struct(*[F.col(c) for c in order])
     live = live.withColumn("_copy", F.explode(F.when(is_set, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
     seed_copy = F.col("_copy") == 1
     live = live.withColumn("_seg", F.when(seed_copy, F.xxhash64(pos)).otherwise(F.col("_seg"))).withColumn(
@@ -194,6 +196,15 @@ def post_movements(requests: DataFrame, stock: DataFrame, products: DataFrame, k
     )
 
 
+def ledger_rows(accepted: DataFrame, lot_id: Column | None = None) -> DataFrame:
+    """Accepted manual requests as ledger rows; the id is a hash of the request number."""
+    return accepted.select(
+        F.xxhash64(F.lit("lancar"), "seq").alias("id"), "produto_id", "tipo", "quantidade", "estoque_anterior", "estoque_posterior", "data",
+        F.coalesce("observacao", F.lit("")).alias("observacao"), "responsavel_id", F.lit("manual").alias("origem"),
+        (F.lit(None) if lot_id is None else lot_id).cast("long").alias("lote_id"),
+    )
+
+
 def last_balances(posted: DataFrame, order: list[str], accepted: Column) -> DataFrame:
     """produto_id -> balance after its last accepted row (``estoque_posterior``)."""
     return (

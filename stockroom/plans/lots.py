@@ -35,11 +35,7 @@ def write_recorded_movements(spark: SparkSession, root: str, target: str) -> dic
     touched = lots.apply_lot_movements(accepted, t.lotes)
     new_lots = lots.new_lot_rows(touched, t.lotes, rec)
     link_ids = new_lots.select("produto_id", "numero_lote", F.col("id").alias("_nid"))
-    ledger_rows = accepted.join(link_ids, ["produto_id", "numero_lote"], "left").select(
-        F.xxhash64(F.lit("lancar"), "seq").alias("id"), "produto_id", "tipo", "quantidade", "estoque_anterior", "estoque_posterior", "data",
-        F.coalesce("observacao", F.lit("")).alias("observacao"), "responsavel_id", F.lit("manual").alias("origem"),
-        F.col("_nid").alias("lote_id"),
-    )
+    ledger_rows = posting.ledger_rows(accepted.join(link_ids, ["produto_id", "numero_lote"], "left"), F.col("_nid"))
     balances = posting.last_balances(rec, ["seq"], F.col("status") == "aceito")
     fab = lots.manufacture_dates(rec)
     prod_type = t.produtos.select(F.col("id").alias("produto_id"), "tipo")

@@ -3,8 +3,9 @@
 All rows of an upload arrive in the same micro-batch; rows are keyed by
 product and folded in (recebido_em, importacao_id, linha) order with the
 same per-product state as ``streaming.posting``, so balances carry from
-upload to upload.  Copies of a row are dropped inside the group (a copy
-always has the same product).  Each micro-batch's outcomes, history and
+upload to upload.  A row counts once however often and whenever it is
+delivered: the keys of all rows seen are kept in the stream's state, one small
+key for each row.  Each micro-batch's outcomes, history and
 audit rows are written by ``foreachBatch`` into folders named by batch id,
 overwritten on a retry, so a restart never applies an upload twice.
 """
@@ -20,17 +21,17 @@ from stockroom.operators.posting import stock_seeds
 from stockroom.schemas import IMPORT_ROWS
 from stockroom.session import ship_by_value, work_dir
 from stockroom.sources.tables import Tables, table_path
-from stockroom.streaming.posting import STATE_SCHEMA, _result_schema, stateful_fold
+from stockroom.streaming.posting import STATE_SCHEMA, _result_schema, by_balance, stateful_fold
 
 ship_by_value(__name__)
 
 
 def import_stream(rows: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:
-    v = ingest.validate_movements(rows, products, dedupe=False)
+    v = ingest.validate_movements(rows, products)
     ev = ingest.upload_events(v).join(stock_seeds(stock).withColumnRenamed("_amt", "_seed"), "produto_id", "left")
     columns = ev.columns
-    fn = stateful_fold(ingest.UPLOAD_ORDER, columns, dedupe=["importacao_id", "linha"])
-    return ev.groupBy("produto_id").applyInPandasWithState(fn, _result_schema(ev, columns), STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    fn = stateful_fold(ingest.UPLOAD_ORDER, columns)
+    return by_balance(ev, ingest.UPLOAD_ORDER).applyInPandasWithState(fn, _result_schema(ev, columns), STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def _writer(out: str):

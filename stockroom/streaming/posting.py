@@ -4,15 +4,17 @@ Requests are keyed by product and folded with ``applyInPandasWithState``:
 the state is one balance per product (seeded from the stock table the first
 time a product is seen) and never expires, so back-dated requests are posted
 in arrival order like any other.  A group holds one product's rows of one
-micro-batch, so its size is bounded by the trigger's batch size.  Offsets,
-state and sink metadata live in the checkpoint; a restart resumes without
-posting a request twice or skipping one.
+micro-batch, so its size is bounded by the trigger's batch size; requests that
+are invalid by themselves are spread over lanes instead.  Each micro-batch
+writes its outcomes, the accepted requests as ledger rows and the new stock
+into folders named by batch id, overwritten on a retry, so a restart neither
+posts a request twice nor skips one.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -21,9 +23,13 @@ from stockroom.functions.parsing import from_milli
 from stockroom.operators.posting import (
     INSUFFICIENT,
     KIND_ADD,
+    KIND_REJECTED,
     KIND_SET,
     KIND_SUB,
+    apply_balances,
     classify_post_requests,
+    last_balances,
+    ledger_rows,
     stock_seeds,
 )
 from stockroom.schemas import MOVEMENT_REQUESTS
@@ -34,6 +40,9 @@ ship_by_value(__name__)
 
 STATE_SCHEMA = StructType([StructField("balance", LongType())])
 RESULT = ["_before", "_after", "_ok"]
+#: Groups over which rows that touch no balance are spread.
+LANES = 64
+LEDGER_KEEP = ["observacao", "responsavel_id", "recebido_em"]
 
 
 def fold_group(rows: pd.DataFrame, balance: int) -> tuple[pd.DataFrame, int]:
@@ -63,14 +72,18 @@ def fold_group(rows: pd.DataFrame, balance: int) -> tuple[pd.DataFrame, int]:
     return out, balance
 
 
-def stateful_fold(order: list[str], columns: list[str], dedupe: list[str] | None = None):
+def by_balance(events: DataFrame, order: list[str]) -> GroupedData:
+    """Group the rows of each balance; rejected rows have none and are spread by their position."""
+    rejected = F.col("_kind") == KIND_REJECTED
+    lane = F.when(rejected, F.pmod(F.xxhash64(*order), F.lit(LANES))).otherwise(-1)
+    return events.withColumn("_key", F.when(~rejected, F.col("produto_id"))).withColumn("_lane", lane).groupBy("_key", "_lane")
+
+
+def stateful_fold(order: list[str], columns: list[str]):
     """Build the ``applyInPandasWithState`` function for a given arrival order."""
 
     def fn(key, pdfs, state):
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        if dedupe:
-            rows = rows.drop_duplicates(subset=dedupe)
-        rows = rows.sort_values(order, kind="mergesort")
+        rows = pd.concat(list(pdfs), ignore_index=True).sort_values(order, kind="mergesort")
         if state.exists:
             balance = int(state.get[0])
         else:
@@ -93,15 +106,15 @@ def posting_stream(requests: DataFrame, stock: DataFrame, products: DataFrame) -
     ev = classify_post_requests(requests, products)
     seeds = stock_seeds(stock).withColumnRenamed("_amt", "_seed")
     ev = ev.join(seeds, "produto_id", "left")
-    columns = ["seq", "produto_id", "_tipo", "_q", "_motivo", "_kind", "_amt", "_data", "_seed"]
+    columns = ["seq", "produto_id", "_tipo", "_q", "_motivo", "_kind", "_amt", "_data", "_seed", *LEDGER_KEEP]
     ev = ev.select(*columns)
-    folded = ev.groupBy("produto_id").applyInPandasWithState(
+    folded = by_balance(ev, ["seq"]).applyInPandasWithState(
         stateful_fold(["seq"], columns), _result_schema(ev, columns), STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     return folded
 
 
-def posting_outcomes(folded: DataFrame) -> DataFrame:
+def posting_outcomes(folded: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Outcome rows in the batch ``post_movements`` layout."""
     return folded.select(
         "seq",
@@ -113,9 +126,37 @@ def posting_outcomes(folded: DataFrame) -> DataFrame:
         from_milli("_before").alias("estoque_anterior"),
         from_milli("_after").alias("estoque_posterior"),
         F.col("_data").alias("data"),
+        *(keep or []),
     )
 
 
+def _writer(out: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        posted = posting_outcomes(batch, LEDGER_KEEP).persist()
+        accepted = F.col("status") == "aceito"
+        parts = {
+            "outcomes": posted.drop(*LEDGER_KEEP),
+            "movimentacoes": ledger_rows(posted.filter(accepted)),
+            "estoques": last_balances(posted, ["seq"], accepted).withColumnRenamed("_new", "quantidade_atual"),
+        }
+        for name, rows in parts.items():
+            rows.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+        posted.unpersist()
+
+    return write
+
+
+def read_posted(spark: SparkSession, out: str, name: str = "outcomes") -> DataFrame:
+    """``outcomes`` of all requests so far, or the ``movimentacoes`` that they add to the ledger."""
+    return spark.read.parquet(f"{out}/{name}").drop("batch_id")
+
+
+def stock_after(spark: SparkSession, out: str, stock: DataFrame) -> DataFrame:
+    """The stock table with the newest balance of every product posted so far."""
+    newest = spark.read.parquet(f"{out}/estoques").groupBy("produto_id").agg(F.max_by("quantidade_atual", "batch_id").alias("_new"))
+    return apply_balances(stock, newest)
+
+
 def read_request_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
     """Movement requests as a stream of Parquet files, oldest file first."""
     return (
@@ -127,9 +168,9 @@ def read_request_stream(spark: SparkSession, source: str, files_per_trigger: int
 
 
 def start_posting(spark: SparkSession, source: str, stock: DataFrame, products: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Start the posting stream into a Parquet sink; returns the StreamingQuery."""
+    """Start the posting stream, which writes under ``out``; returns the StreamingQuery."""
     folded = posting_stream(read_request_stream(spark, source), stock, products)
-    w = folded.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).outputMode("append")
+    w = folded.writeStream.foreachBatch(_writer(out)).option("checkpointLocation", checkpoint).outputMode("append")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
@@ -143,4 +184,4 @@ def stream_post_movements(spark: SparkSession, root: str, work: str | None = Non
     out, ck = f"{work}/outcomes", f"{work}/checkpoint"
     q = start_posting(spark, table_path(root, "movement_requests") + "*", t.estoques, t.produtos, out, ck)
     q.awaitTermination()
-    return posting_outcomes(spark.read.parquet(out))
+    return read_posted(spark, out)

@@ -6,9 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from stockroom.operators import posting, reports
+from stockroom.operators import ingest, posting, reports
 from stockroom.sources.tables import Tables
-from stockroom.streaming import daily_totals
+from stockroom.streaming import daily_totals, imports
 from stockroom.streaming import posting as stream_posting
 
 
@@ -34,14 +34,32 @@ def test_stream_posting_survives_restart(spark, sf001, tmp_path):
     feed, out, ck = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ck")
     _write_split(first, "seq", 2, feed)
     stream_posting.start_posting(spark, feed, t.estoques, t.produtos, out, ck).awaitTermination()
-    n_first = spark.read.parquet(out).count()
+    n_first = stream_posting.read_posted(spark, out).count()
     _write_split(second, "seq", 2, feed, start_index=2)
     stream_posting.start_posting(spark, feed, t.estoques, t.produtos, out, ck).awaitTermination()
-    streamed = stream_posting.posting_outcomes(spark.read.parquet(out))
+    streamed = stream_posting.read_posted(spark, out)
     batch = posting.post_movements(req, t.estoques, t.produtos)
     assert 0 < n_first < streamed.count()
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    accepted = batch.filter("status = 'aceito'")
+    ledger = stream_posting.read_posted(spark, out, "movimentacoes").select("produto_id", "tipo", "quantidade", "estoque_posterior", "data")
+    assert ledger.exceptAll(accepted.select(ledger.columns)).count() == 0 and ledger.count() == accepted.count()
+    after = stream_posting.stock_after(spark, out, t.estoques)
+    want = posting.apply_balances(t.estoques, posting.last_balances(batch, ["seq"], F.col("status") == "aceito"))
+    assert after.exceptAll(want).count() == 0 and after.count() == want.count()
+
+
+def test_upload_delivered_again_later_counts_once(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    one = t.import_rows.agg(F.min("importacao_id")).first()[0]
+    rows = t.import_rows.filter(F.col("importacao_id") == one)
+    feed, out, ck = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for delivery in range(2):
+        _write_split(rows, "linha", 1, feed, start_index=delivery)
+        imports.start_import(spark, feed, t.produtos, t.estoques, out, ck).awaitTermination()
+    got, want = imports.read_outcomes(spark, out), ingest.import_movements(rows, t.produtos, t.estoques)
+    assert got.count() == want.count() and got.exceptAll(want.select(got.columns)).count() == 0
 
 
 def test_stream_daily_totals_count_late_rows_once(spark, sf001, tmp_path):
