@@ -53,6 +53,12 @@ def remove_orphans(spark: SparkSession, root: str) -> DataFrame:
     return dedupe.remove_orphans({"lotes": t.lotes, "estoques": t.estoques, "movimentacoes": t.movimentacoes}, t.produtos)
 
 
+def write_without_orphans(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+    """Write lots, stock rows and movements without those of unknown products."""
+    t = Tables(spark, root)
+    return write_tables({n: dedupe.drop_orphans(t[n], t.produtos) for n in ("lotes", "estoques", "movimentacoes")}, target)
+
+
 def consolidation_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return dedupe.consolidation_report(t.produtos, t.lotes, t.estoques, t.movimentacoes)

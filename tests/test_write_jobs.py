@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockroom.operators import corrections as corr_ops
-from stockroom.plans import corrections, dedupe, ingest, ledger
+from stockroom.plans import changes, corrections, dedupe, ingest, ledger
 from stockroom.sources.tables import Tables
 
 
@@ -50,3 +50,38 @@ def test_consolidation_writes_all_six_tables(spark, sf001, tmp_path):
     paths = dedupe.write_consolidated(spark, sf001, target)
     assert set(paths) == {"produtos", "lotes", "estoques", "movimentacoes", "medicamentos", "materiais"}
     assert dedupe.consolidation_report(spark, target).filter(F.col("item") == "Duplicados restantes").first().qtd == 0
+
+
+def test_created_products_come_with_details_stock_and_lots(spark, sf001, tmp_path):
+    target = str(tmp_path / "out")
+    changes.write_created_products(spark, sf001, target)
+    src, out = Tables(spark, sf001), Tables(spark, target)
+    created = changes.create_products(spark, sf001).filter("status = 'criado'").count()
+    new = out.produtos.join(src.produtos.select("id"), "id", "left_anti").withColumnRenamed("id", "produto_id")
+    assert new.count() == created > 0 and out.produtos.count() == src.produtos.count() + created
+    assert out.estoques.count() == src.estoques.count() + created
+    for name, tipo in (("medicamentos", "medicamento"), ("materiais", "material")):
+        assert out[name].join(new, "produto_id").count() == new.filter(new.tipo == tipo).count() == out[name].count() - src[name].count()
+    asked = src.product_changes.filter("acao = 'criar' and trim(lote) != ''").select(F.trim("lote").alias("numero_lote"))
+    named = out.lotes.join(new, "produto_id", "left_semi").filter("numero_lote not like 'LOTE-%'")
+    assert named.count() > 0 and named.join(asked, "numero_lote", "left_anti").count() == 0
+
+
+def test_updates_set_details_and_stock(spark, sf001, tmp_path):
+    target = str(tmp_path / "out")
+    changes.write_product_updates(spark, sf001, target)
+    out = Tables(spark, target)
+    applied = changes.update_products(spark, sf001).filter("status = 'atualizado'").select("seq", F.col("id").alias("produto_id"), "tipo")
+    asked = Tables(spark, sf001).product_changes.select("seq", "recebido_em").distinct()
+    assert out.estoques.join(applied.join(asked, "seq"), "produto_id").filter("updated_at = recebido_em").count() == applied.count() > 0
+    for name, tipo in (("medicamentos", "medicamento"), ("materiais", "material")):
+        rows = out[name].join(applied.withColumnRenamed("tipo", "novo"), "produto_id")
+        assert rows.filter(F.col("novo") != tipo).count() == 0
+        assert rows.select("produto_id").distinct().count() == applied.filter(F.col("tipo") == tipo).count()
+
+
+def test_orphans_are_not_written(spark, sf001, tmp_path):
+    target = str(tmp_path / "out")
+    dedupe.write_without_orphans(spark, sf001, target)
+    kept = {r.tabela: r.mantidos for r in dedupe.remove_orphans(spark, sf001).collect()}
+    assert {n: Tables(spark, target)[n].count() for n in kept} == kept
