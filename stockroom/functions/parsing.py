@@ -6,6 +6,8 @@ mode (they use ``try_*`` conversions behind a strict pattern check).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +52,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def day_start(day: dt.date) -> Column:
+    """00:00 UTC of a day, as a literal: bounds on a stored timestamp then reach the scan."""
+    return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
+
+
 def utc_month(ts: Column | str) -> Column:
     """First day of the UTC month of a timestamp."""
     return F.trunc(utc_date(ts), "month")

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.functions.movement_types import ISSUE, RECEIPT
-from stockroom.functions.parsing import MICROS_PER_DAY, NOON_MICROS, utc_date, utc_hhmm
+from stockroom.functions.movement_types import ISSUE, RECEIPT, RESET
+from stockroom.functions.parsing import MICROS_PER_DAY, NOON_MICROS, day_start, utc_date, utc_hhmm
 from stockroom.functions.text import like_any_ci
 from stockroom.operators.ordering import bucketed_rank, global_rank, top_n
 from stockroom.schemas import QTY
@@ -166,7 +166,6 @@ def movement_history(
         F.col("data").alias("_ts"),
         F.col("_pnome"),
         F.col("_unome"),
-        F.col("origem").alias("_origem"),
     )
     return out
 
@@ -196,7 +195,7 @@ def movement_history_report(movements, products, users, lots, medicines, supplie
     return _finish_history(movement_history(movements, products, users, lots, medicines, supplies))
 
 
-TYPE_FILTERS = {"entrada": "Entrada", "Entrada": "Entrada", "saida": "Saída", "Saída": "Saída", "ajuste": "Ajuste", "Ajuste": "Ajuste"}
+TYPE_FILTERS = {"entrada": RECEIPT, "Entrada": RECEIPT, "saida": ISSUE, "Saída": ISSUE, "ajuste": RESET, "Ajuste": RESET}
 
 
 def filter_movements(
@@ -218,18 +217,20 @@ def filter_movements(
     def active(v):
         return v is not None and v != "todos"
 
-    h = movement_history(movements, products, users, None, None, None, with_lot_and_invoice=False)
-    day = utc_date("_ts")
+    # Conditions on stored columns, so that the scan skips what they exclude.
     if active(inicio):
-        h = h.filter(day >= F.lit(inicio).cast("date"))
+        movements = movements.filter(F.col("data") >= day_start(inicio))
     if active(fim):
-        h = h.filter(day <= F.lit(fim).cast("date"))
+        movements = movements.filter(F.col("data") < day_start(fim + dt.timedelta(days=1)))
     if active(tipo):
         if tipo not in TYPE_FILTERS:
             raise ValueError(f"unknown movement type filter: {tipo!r}")
-        h = h.filter(F.col("tipo") == TYPE_FILTERS[tipo])
+        code = TYPE_FILTERS[tipo]
+        other = F.col("tipo").isNull() | ~F.col("tipo").isin(RECEIPT, ISSUE)
+        movements = movements.filter(other if code == RESET else F.col("tipo") == code)
     if active(origem):
-        h = h.filter(F.col("_origem") == origem)
+        movements = movements.filter(F.col("origem") == origem)
+    h = movement_history(movements, products, users, None, None, None, with_lot_and_invoice=False)
     if active(produto):
         h = h.filter(F.col("_pnome") == produto)
     if active(usuario):

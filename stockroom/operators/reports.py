@@ -6,11 +6,13 @@ product or user adds rows to one group but never ships them whole.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.movement_types import ISSUE, RECEIPT, movement_type_lenient, strict_code, type_text
-from stockroom.functions.parsing import utc_date, utc_month
+from stockroom.functions.parsing import day_start, utc_date, utc_month
 from stockroom.operators.ordering import bucketed_rank
 
 SUM = "decimal(28,3)"
@@ -102,12 +104,11 @@ def days_of_cover(movements: DataFrame, stock: DataFrame, products: DataFrame, w
     ledger (up to its latest UTC day) divided by ``window_days``; products
     without issues in the window have no cover figure.
     """
-    day = utc_date("data")
     # The ledger's last day is one scalar (an aggregate), used as a literal bound.
-    ref = movements.agg(F.max(day)).first()[0]
+    ref = movements.agg(utc_date(F.max("data"))).first()[0]
     issues = movements.filter((F.col("tipo") == ISSUE) & F.col("produto_id").isNotNull())
     if ref is not None:
-        issues = issues.filter((day > F.date_sub(F.lit(ref), window_days)) & (day <= F.lit(ref)))
+        issues = issues.filter(F.col("data") >= day_start(ref - dt.timedelta(days=window_days - 1)))
     recent = issues.groupBy("produto_id").agg(F.sum("quantidade").alias("_issued"))
     active = products.filter(F.col("ativo").eqNullSafe(True)).select(F.col("id").alias("produto_id"), "nome")
     s = stock.join(active, "produto_id", "inner").join(recent, "produto_id", "left")

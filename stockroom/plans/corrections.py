@@ -65,9 +65,12 @@ def request_log_outcomes(t: Tables, rec: DataFrame) -> DataFrame:
     )
     edits_req = t.movement_requests.filter(F.col("acao") == "editar").select("seq", "movimentacao_id")
     known = t.movimentacoes.select(F.col("id").alias("movimentacao_id"), F.col("produto_id").alias("_p"))
-    edits = edits_req.join(known, "movimentacao_id", "left").select(
+    gone = corrections.deletion_outcomes(t.movement_requests, t.movimentacoes).filter(F.col("status") == corrections.DELETED)
+    gone = gone.select("movimentacao_id", F.col("seq").alias("_gone"))
+    there = F.col("_p").isNotNull() & (F.col("_gone").isNull() | (F.col("_gone") > F.col("seq")))
+    edits = edits_req.join(known, "movimentacao_id", "left").join(gone, "movimentacao_id", "left").select(
         "seq", F.lit("editar").alias("acao"),
-        F.when(F.col("_p").isNotNull(), F.lit("editada")).otherwise(F.lit("nao_encontrada")).alias("status"),
+        F.when(there, F.lit("editada")).otherwise(F.lit("nao_encontrada")).alias("status"),
         F.lit(None).cast("string").alias("motivo"), "movimentacao_id", F.col("_p").alias("produto_id"),
     )
     dels = corrections.delete_movements(t.movement_requests, t.movimentacoes, t.estoques).select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ import pytest
 
 from stockroom import schemas
 from stockroom.operators import posting
-from stockroom.plans import catalog, dedupe, ingest, ledger
+from stockroom.plans import catalog, corrections, dedupe, ingest, ledger
 
 from helpers import D, parse_number, products, rows_to_df, stock, ts
 
@@ -30,6 +31,29 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<id:string,nome:string>" in plan
 
 
+def test_movement_filters_reach_the_scan_and_pick_the_same_rows(spark, sf001):
+    first, last = dt.date(2025, 3, 1), dt.date(2025, 9, 30)
+    history = catalog.movement_history(spark, sf001).select("id", "data", "tipo").collect()
+    for tipo, label in (("saida", "Saída"), ("ajuste", "Ajuste")):
+        found = catalog.filter_movements(spark, sf001, inicio=first, fim=last, tipo=tipo)
+        expected = {r.id for r in history if str(first) <= r.data <= str(last) and r.tipo == label}
+        assert {r.id for r in found.select("id").collect()} == expected and expected
+    assert "GreaterThanOrEqual(data,2025-03-01 00:00:00" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_edit_after_the_deletion_finds_no_movement(spark, sf001):
+    log = catalog.Tables(spark, sf001).movement_requests.select("seq", "acao", "movimentacao_id").collect()
+    known = {r.id for r in catalog.Tables(spark, sf001).movimentacoes.select("id").collect()}
+    gone, expected = set(), {}
+    for r in sorted(log, key=lambda r: r.seq):
+        if r.acao == "editar":
+            expected[r.seq] = "editada" if r.movimentacao_id in known - gone else "nao_encontrada"
+        elif r.acao == "excluir":
+            gone.add(r.movimentacao_id)
+    got = corrections.process_movement_requests(spark, sf001).where("acao = 'editar'").collect()
+    assert {r.seq: r.status for r in got} == expected
+
+
 def _lenient(t):
     if t is None:
         return "ajuste"

@@ -1,0 +1,76 @@
+"""Grouped user changes against a plain model that takes all requests in one sequence."""
+
+from __future__ import annotations
+
+import random
+
+from stockroom import schemas
+from stockroom.operators import users
+from stockroom.operators.components import components
+
+from helpers import rows_to_df, ts
+
+
+def in_sequence(requests, stored):
+    table = {u["id"]: u for u in stored}
+    out = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        uid = f"novo-{r['seq']}" if r["acao"] == "criar" else r.get("id")
+        mail, login = ((r.get(f) or "").strip() and r[f] or None for f in ("email", "usuario"))
+        others = [u for i, u in table.items() if i != uid]
+        clash = any((mail and u["email"] == mail) or (login and u["usuario"] == login) for u in others)
+        why = None
+        if r["acao"] not in ("criar", "atualizar", "desativar"):
+            why = "acao_desconhecida"
+        elif r["acao"] != "criar" and (uid is None or uid not in table):
+            why = "nao_encontrado"
+        elif r["acao"] == "desativar":
+            why = "auto_desativacao" if r["responsavel_id"] == uid else None
+        elif not (r.get("nome") or "").strip():
+            why = "nome_obrigatorio"
+        elif clash:
+            why = "duplicado"
+        out[r["seq"]] = why
+        if why is None and r["acao"] != "desativar":
+            table[uid] = {"id": uid, "email": mail, "usuario": login, "ativo": r.get("ativo") is not False}
+        elif why is None:
+            table[uid] = table[uid] | {"ativo": False}
+    return out, {(u["id"], u["email"], u["usuario"], u["ativo"]) for u in table.values()}
+
+
+def test_groups_give_the_outcomes_of_one_sequence(spark):
+    # Made-up users and requests for the test; few names, so that many clash.
+    rng = random.Random(4)
+    stored = [{"id": f"u{i}", "nome": "N", "email": f"m{i}@x", "usuario": f"l{i}" if i % 3 else None, "perfil": "gestor", "ativo": True, "created_at": ts(1)} for i in range(30)]
+    requests = [
+        {
+            "seq": s, "acao": rng.choice(["criar", "atualizar", "atualizar", "desativar", "outra", None]),
+            "id": rng.choice([None, "novo-5", "novo-9", *(f"u{i}" for i in range(33))]), "nome": rng.choice(["N", "N", "N", " ", None]),
+            "email": rng.choice([None, "", *(f"m{i}@x" for i in range(60))]), "usuario": rng.choice([None, " ", *(f"l{i}" for i in range(60))]),
+            "ativo": rng.choice([True, False, None]), "responsavel_id": f"u{rng.randrange(30)}", "recebido_em": ts(2),
+        }
+        for s in range(1, 200)
+    ]
+    outcomes, table = users.upsert_users(rows_to_df(spark, schemas.USER_CHANGES, requests), rows_to_df(spark, schemas.USUARIOS, stored))
+    expected, left = in_sequence(requests, stored)
+    got = outcomes.collect()
+    assert len(got) == len(requests)
+    assert {r.seq: r.motivo for r in got} == expected
+    assert {(r.id, r.email, r.usuario, r.ativo) for r in table.collect()} == left
+
+
+def test_no_users_and_no_requests(spark):
+    outcomes, table = users.upsert_users(rows_to_df(spark, schemas.USER_CHANGES, []), rows_to_df(spark, schemas.USUARIOS, []))
+    assert outcomes.count() == 0 and table.count() == 0
+
+
+def test_unrelated_users_form_separate_groups(spark):
+    stored = [{"id": f"u{i}", "nome": "N", "email": f"m{i}@x", "usuario": f"l{i // 2}", "ativo": True} for i in range(20)]
+    rows = rows_to_df(spark, schemas.USUARIOS, stored).selectExpr("*", "cast(null as string) acao", "true _named")
+    assert users.with_group(rows).select("_group").distinct().count() == 10
+
+
+def test_components_of_a_long_chain_and_a_star(spark):
+    links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
+    got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert {got.get(i, i) for i in range(10, 41)} == {10} and {got.get(i, i) for i in range(100, 120)} == {100}
