@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import bpe, mixing, quality, secrets, simhash
-from stockroom.llm.tables import kept, load
-from stockroom.session import work_dir
+from stockroom.llm.tables import load
+from stockroom.session import kept, work_dir
 
 #: Texts below this probability of being good are rejected; unsure ones stay.
 REJECT_BELOW = 0.3

@@ -25,8 +25,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.tables import fold, kept, load, text_or_empty
-from stockroom.session import ship_by_value
+from stockroom.llm.tables import fold, load, text_or_empty
+from stockroom.session import kept, ship_by_value
 
 ship_by_value(__name__)
 

@@ -31,9 +31,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.components import components
-from stockroom.llm.tables import kept, load, text_or_empty
-from stockroom.session import ship_by_value
+from stockroom.llm.tables import load, text_or_empty
+from stockroom.operators.components import components
+from stockroom.session import kept, ship_by_value
 
 ship_by_value(__name__)
 

@@ -1,28 +1,15 @@
-"""Reading the stored text tables and keeping intermediate results."""
+"""Reading the stored text tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.session import work_dir
-
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def kept(df: DataFrame, name: str) -> DataFrame:
-    """Write a result into the shared work folder and read it back.
-
-    Later stages then restart from these files when an executor is lost, and
-    every reader sees the same rows.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

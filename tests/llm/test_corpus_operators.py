@@ -7,7 +7,8 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from stockroom.llm import components, mixing, quality, simhash, spot_signatures, topk, toxicity
+from stockroom.llm import mixing, quality, simhash, spot_signatures, topk, toxicity
+from stockroom.operators.components import components
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -55,7 +56,7 @@ def test_links_in_large_groups(spark, run_limit):
     prints = {i: int(np.bitwise_xor.reduce(np.append(f[: i % 5], centres[i % 20]))) for i, f in enumerate(flips)}
     prints = {i: p for p, i in {p: i for i, p in sorted(prints.items(), reverse=True)}.items()}
     nodes = spark.createDataFrame([(simhash.signed(p), i) for i, p in prints.items()], "fp long, node long")
-    roots = {r.node: r.component for r in components.components(simhash.links(nodes, run_limit=run_limit)).collect()}
+    roots = {r.node: r.component for r in components(simhash.links(nodes, run_limit=run_limit)).collect()}
     assert {i: roots.get(i, i) for i in prints} == slow_components(prints, 3)
 
 
