@@ -119,7 +119,7 @@ def terms_of(docs: DataFrame) -> DataFrame:
 
 def revealing_terms(
     docs: DataFrame, near: DataFrame, min_contexts: int = 3, generalise_at: float = 0.5, remove_at: float = 0.9,
-    min_bits: float = 3.0, broadcast_terms: int = 200_000,
+    min_bits: float = 3.0,
 ) -> DataFrame:
     """(term, remove) for the terms that disclose an identifier, measured over all documents."""
     pairs = (
@@ -128,14 +128,10 @@ def revealing_terms(
         .where(F.col("contexts") >= min_contexts)
     )
     pairs = kept(pairs, "disclosure-pairs")
-    terms = pairs.select("term").distinct()
-    n_terms = terms.count()
-    if not n_terms:
+    if pairs.isEmpty():
         return pairs.select("term", F.lit(False).alias("remove"))
-    words = terms_of(docs)
-    if n_terms <= broadcast_terms:
-        words = words.join(F.broadcast(terms), "term", "left_semi")
-    counts = words.groupBy("term").agg(F.count("*").alias("documents"))
+    # Counted before any join: a common word is one row of each task, however many documents hold it.
+    counts = terms_of(docs).groupBy("term").agg(F.count("*").alias("documents"))
     identifier_share = near.groupBy("identifier").agg(F.count_distinct("doc_id").alias("own"))
     posterior = F.col("together") / F.col("documents")
     bits = F.log2(posterior * F.lit(float(docs.count())) / F.col("own"))
