@@ -1,23 +1,26 @@
 """Removal of personal data, and of terms that give it away.
 
 Direct identifiers (e-mail and IP addresses, card and phone numbers) are found
-by pattern.  A word can disclose one too: a term that occurs almost only beside
-one identifier tells a reader whom a text is about even after the identifier
-is gone.  The operator counts, over the whole corpus, how often each term
-occurs near each identifier and how many documents contain the term at all.
+by pattern.  A word can disclose one too: a term that occurs almost only in
+documents with one identifier tells a reader whom a text is about even after
+the identifier is gone.  The operator counts, over the whole corpus, how many
+documents contain each term together with each identifier, however far apart,
+and how many contain the term at all.  Words of any length are terms.
 The share of a term's documents that go with the identifier is the probability
 that the term reveals it; its logarithm against the identifier's own share of
 all documents is the information gained in bits.  Terms over the thresholds
 are generalised to a placeholder, and those that all but name the identifier
 are removed.
 
-Exact copies of a passage are one piece of evidence, not many.  Null texts
+Exact copies of a text are one piece of evidence, not many.  Null texts
 count as empty.  Documents with a null id have their identifiers found but add
 no evidence.  Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +37,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 MARK = "\x01"
-#: Characters on either side of an identifier in which terms count as its neighbours.
-REACH = 80
-TERM = r"\p{L}{4,}"
+TERM = r"\p{L}+"
 
 
 def digits(text: Column) -> Column:
@@ -97,47 +98,50 @@ def identifiers(text: Column) -> Column:
     return F.array_sort(F.concat(*(of_kind(i, kind) for i, kind in enumerate(KINDS))))
 
 
-def neighbours(rows: DataFrame) -> DataFrame:
-    """(doc_id, identifier, context, term) for every distinct term near an identifier."""
-    spot = F.col("spot")
-    before = F.substring(F.col("text"), F.greatest(F.lit(1), spot["start"] + 1 - REACH), F.least(spot["start"], F.lit(REACH)))
-    after = F.substring(F.col("text"), spot["end"] + 1, F.lit(REACH))
-    # A word cut off at the far edge is no word.
-    context = F.concat_ws(" ", F.regexp_replace(before, r"^\p{L}+", ""), F.regexp_replace(after, r"\p{L}+$", ""))
-    return (
-        rows.where("doc_id is not null and size(spots) > 0")
-        .select("doc_id", "text", F.explode("spots").alias("spot"))
-        .select("doc_id", F.xxhash64(F.lower(spot["value"])).alias("identifier"), F.lower(context).alias("context"))
-        .select("doc_id", "identifier", F.xxhash64("context").alias("context"), F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))).alias("term"))
+def with_terms(rows: DataFrame) -> DataFrame:
+    """(doc_id, copy, identifiers, terms) of every row: the distinct words outside its identifiers; ``copy`` is equal for equal texts."""
+    spots = F.col("spots")
+    outside = F.when(F.size(spots) > 0, replaced(F.col("text"), spots, lambda s: F.lit(" "))).otherwise(F.col("text"))
+    return rows.select(
+        "doc_id",
+        F.xxhash64(F.lower("text")).alias("copy"),
+        F.array_distinct(F.transform(spots, lambda s: F.xxhash64(F.lower(s["value"])))).alias("identifiers"),
+        F.array_distinct(F.regexp_extract_all(F.lower(outside), F.lit(TERM), F.lit(0))).alias("terms"),
     )
 
 
-def terms_of(docs: DataFrame) -> DataFrame:
-    """(doc_id, term) for every distinct term of every document."""
-    return docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-
-
 def revealing_terms(
-    docs: DataFrame, near: DataFrame, min_contexts: int = 3, generalise_at: float = 0.5, remove_at: float = 0.9,
-    min_bits: float = 3.0,
+    words: DataFrame, min_texts: int = 3, generalise_at: float = 0.5, remove_at: float = 0.9, min_bits: float = 3.0,
 ) -> DataFrame:
-    """(term, remove) for the terms that disclose an identifier, measured over all documents."""
+    """(term, remove) for the terms that disclose an identifier, measured over all rows of ``with_terms``."""
+    texts = (
+        words.where("doc_id is not null and size(identifiers) > 0").groupBy("copy")
+        .agg(F.count("*").alias("n"), F.first("identifiers").alias("identifiers"), F.first("terms").alias("terms"))
+    )
+    texts = kept(texts, "disclosure-texts")
+    held = texts.select("copy", "n", F.explode("identifiers").alias("identifier"))
+    # An identifier in fewer texts can't reach min_texts with any term.
+    shared = (
+        held.groupBy("identifier")
+        .agg(F.sum("n").alias("own"), F.count("*").alias("texts"), F.sum(F.col("copy").cast("decimal(38,0)")).alias("where"))
+        .where(F.col("texts") >= min_texts)
+    )
+    # Identifiers of the same texts go with the same terms, so they are counted once.
+    sets = held.join(shared, "identifier").select("copy", "own", "where").distinct()
     pairs = (
-        near.groupBy("identifier", "term", "context").agg(F.count_distinct("doc_id").alias("n"))
-        .groupBy("identifier", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= min_contexts)
+        texts.join(sets, "copy").select("own", "where", "n", F.explode("terms").alias("term"))
+        .groupBy("own", "where", "term").agg(F.sum("n").alias("together"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= min_texts)
     )
     pairs = kept(pairs, "disclosure-pairs")
     if pairs.isEmpty():
         return pairs.select("term", F.lit(False).alias("remove"))
     # Counted before any join: a common word is one row of each task, however many documents hold it.
-    counts = terms_of(docs).groupBy("term").agg(F.count("*").alias("documents"))
-    identifier_share = near.groupBy("identifier").agg(F.count_distinct("doc_id").alias("own"))
+    counts = words.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
     posterior = F.col("together") / F.col("documents")
-    bits = F.log2(posterior * F.lit(float(docs.count())) / F.col("own"))
+    bits = F.log2(posterior * F.lit(float(words.count())) / F.col("own"))
     return (
-        pairs.join(counts, "term").join(identifier_share, "identifier")
-        .where((posterior >= generalise_at) & (bits >= min_bits))
+        pairs.join(counts, "term").where((posterior >= generalise_at) & (bits >= min_bits))
         .groupBy("term").agg((F.max(posterior) >= remove_at).alias("remove"))
     )
 
@@ -150,12 +154,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", text_or_empty().alias("text"))
     rows = docs.withColumn("spots", identifiers(F.col("text")))
-    near = kept(neighbours(rows), "disclosure-contexts")
-    terms = kept(revealing_terms(docs, near), "disclosure-terms")
+    words = kept(with_terms(rows), "disclosure-words")
+    terms = kept(revealing_terms(words), "disclosure-terms")
     if terms.isEmpty():
         return rows
     found = (
-        terms_of(docs).join(terms, "term").distinct().groupBy("doc_id", "remove")
+        words.select("doc_id", F.explode("terms").alias("term")).join(terms, "term").distinct().groupBy("doc_id", "remove")
         .agg(F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.sort_array(F.collect_set("term")), "|"), F.lit(r")(?!\p{L})")).alias("pattern"))
         .groupBy("doc_id").agg(F.max(F.when(~F.col("remove"), F.col("pattern"))).alias("general"), F.max(F.when(F.col("remove"), F.col("pattern"))).alias("removed"))
     )
@@ -167,21 +171,28 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return rows.join(found, "doc_id", "left").withColumn("spots", F.array_sort(F.concat("spots", *more))).select("doc_id", "text", "spots")
 
 
-def sanitised(text: str = "text", spots: str = "spots") -> Column:
-    """The text with identifiers and general terms replaced by their kind, and naming terms removed."""
-    t = F.col(text)
+def replaced(text: Column, spots: Column, new: Callable[[Column], Column]) -> Column:
+    """The text with ``new(spot)`` in place of each spot; one that begins inside an earlier spot goes with that."""
 
     def add(state: Column, s: Column) -> Column:
         free = s["start"] >= state["at"]
-        before = F.substring(t, state["at"] + 1, s["start"] - state["at"])
-        new = F.when(s["kind"] == "name", F.lit("")).otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
+        before = F.substring(text, state["at"] + 1, s["start"] - state["at"])
         return F.struct(
             F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(free, F.concat(state["out"], before, new)).otherwise(state["out"]).alias("out"),
+            F.when(free, F.concat(state["out"], before, new(s))).otherwise(state["out"]).alias("out"),
         )
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spots, start, add, lambda s: F.concat(s["out"], F.substring(t, s["at"] + 1, F.length(t))))
+    return F.aggregate(spots, start, add, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+
+
+def sanitised(text: str = "text", spots: str = "spots") -> Column:
+    """The text with identifiers and general terms replaced by their kind, and naming terms removed."""
+
+    def new(s: Column) -> Column:
+        return F.when(s["kind"] == "name", F.lit("")).otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
+
+    return replaced(F.col(text), F.col(spots), new)
 
 
 def joined(spots: Column) -> Column:
