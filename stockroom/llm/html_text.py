@@ -9,8 +9,12 @@ element that encloses most of the high cluster's text is the content region:
 all its lines are kept, short ones too.
 
 Parts that are never content, whatever their ratio, are left out while
-parsing: head, scripts, styles, navigation, headers, footers, sidebars, forms,
-and elements whose class or id calls them adverts, notices, menus or comments.
+parsing: head, scripts, styles, navigation, headers, footers, sidebars, forms.
+Elements whose class or id calls them adverts, notices, menus or comments are
+left out after the ratios are known, unless they are wrappers: around an
+article, or around most of the dense text.  One that has no other name, such as
+a long list of comments, is left out all the same if dense text is around it or
+an article beside it, unless it encloses an article itself.
 
 Null and empty pages, and pages without text, give an empty text.
 """
@@ -19,6 +23,7 @@ from __future__ import annotations
 
 import math
 import re
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -50,53 +55,89 @@ BOILERPLATE = frozenset(
     " gdpr popup modal newsletter subscribe signup login search nav navbar navigation menu breadcrumb breadcrumbs pagination"
     " sidebar side widget related recommended share sharing social comment comments reply replies disqus footer header masthead".split()
 )
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Share of the dense text from which an element holds the whole content.
+NEARLY_ALL = 0.9
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 CLOSED_BY_BLOCK = BLOCKS - {"li", "dd", "dt", "td", "th", "tr"}
 
 
+@dataclass
+class Named:
+    """An element whose class, id or role has a boilerplate word."""
+
+    parent: int
+    wholly: bool  # it has no other name
+    inside: bool = False  # an article is around it
+    article: bool = False  # it is around an article
+
+
 class Lines(HTMLParser):
-    """Collects (text, tags, region) for each line of a page."""
+    """Collects the lines of a page, and the elements whose name calls them boilerplate."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
-        self.pieces: list[str] = []
-        self.tags = 0
-        self.open: list[tuple[str, int, bool]] = []  # element, its region, whether it is left out
+        self.raw: list[tuple[list[list], int]] = []  # parts (named element, pieces of text, tags) and region of each line
+        self.parts: list[list] = []
+        self.open: list[tuple[str, int, bool, int]] = []  # element, its region, whether it is left out, innermost named element
+        self.named = [Named(0, False)]  # elements that are called boilerplate; 0 stands for none
         self.parents = [-1]
         self.kinds = ["page"]
 
-    def now(self) -> tuple[int, bool]:
-        return self.open[-1][1:] if self.open else (0, False)
+    def now(self) -> tuple[int, bool, int]:
+        return self.open[-1][1:] if self.open else (0, False, 0)
+
+    def part(self, name: int) -> list:
+        """The line's last part, which is for what a named element holds."""
+        if not self.parts or self.parts[-1][0] != name:
+            self.parts.append([name, [], 0])
+        return self.parts[-1]
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.pieces).split())
-        if text:
-            self.lines.append((text, self.tags, self.now()[0]))
-            self.tags = 0
-        self.pieces = []
+        if self.parts:
+            self.raw.append((self.parts, self.now()[0]))
+            self.parts = []
+
+    def lines(self, without: set[int] = frozenset()) -> list[tuple[str, int, int, int]]:
+        """(text, tags, region, number) of each line with text, without some named elements."""
+        out, tags = [], 0
+        for number, (parts, region) in enumerate(self.raw):
+            kept = [p for p in parts if p[0] not in without]
+            tags += sum(n for *_, n in kept)
+            if text := " ".join("".join(piece for _, pieces, _ in kept for piece in pieces).split()):
+                out.append((text, tags, region, number))
+                tags = 0
+        return out
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        region, out = self.now()
+        region, out, name = self.now()
         if not out:
-            self.tags += 1
+            self.part(name)[2] += 1
         if tag in BLOCKS and not out:
             self.end_line()
         if tag == "br" and not out:
-            self.pieces.append(" ")
+            self.part(name)[1].append(" ")
         if tag in VOID:
             return
         if tag in CLOSED_BY_BLOCK and any(name == "p" for name, *_ in self.open[-8:]):
             self.handle_endtag("p")
-            region, out = self.now()
+            region, out, name = self.now()
         if not out:
-            out = tag in LEFT_OUT or tag == "header" and not self.inside("article") or tag not in ("html", "body", "article", "main") and boilerplate(attrs)
+            out = tag in LEFT_OUT or tag == "header" and not self.inside("article")
+            if tag in ("article", "main"):
+                self.mark_article(name)
+            elif not out and tag not in ("html", "body") and (called := boilerplate(attrs)):
+                self.named.append(Named(name, called == "wholly", self.inside("article") or self.inside("main")))
+                name = len(self.named) - 1
             if tag in REGIONS and not out:
                 self.parents.append(region)
                 self.kinds.append(tag)
                 region = len(self.parents) - 1
-        self.open.append((tag, region, out))
+        self.open.append((tag, region, out, name))
+
+    def mark_article(self, name: int) -> None:
+        while name and not self.named[name].article:
+            self.named[name].article = True
+            name = self.named[name].parent
 
     def inside(self, tag: str) -> bool:
         return any(name == tag for name, *_ in self.open)
@@ -110,14 +151,16 @@ class Lines(HTMLParser):
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
-        if not self.now()[1]:
-            self.pieces.append(data)
+        _, out, name = self.now()
+        if not out:
+            self.part(name)[1].append(data)
 
 
-def boilerplate(attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether a class, id or role calls the element something other than content."""
-    named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-    return bool(named) and any(w.lower() in BOILERPLATE for w in NAME_WORDS.findall(named))
+def boilerplate(attrs: list[tuple[str, str | None]]) -> str:
+    """Whether class, id and role call the element something other than content: "wholly", "partly" (among other names) or not ("")."""
+    names = [n for k, v in attrs if v and k in ("class", "id", "role") for n in v.split()]
+    called = [any(w.lower() in BOILERPLATE for w in NAME_WORDS.findall(n)) for n in names]
+    return "wholly" if called and all(called) else "partly" if any(called) else ""
 
 
 def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -140,19 +183,51 @@ def threshold(values: np.ndarray) -> float:
     return v[1:][np.argmax(n * n[::-1] * (high - low) ** 2)]
 
 
+def dense(lines: list[tuple[str, int, int, int]]) -> np.ndarray:
+    """Whether each line is in the cluster of high smoothed ratios."""
+    density = smoothed(np.array([len(text) / max(1, tags) for text, tags, *_ in lines]))
+    return density >= threshold(density)
+
+
+def left_out(page: Lines, lines: list[tuple[str, int, int, int]]) -> set[int]:
+    """The named elements that are boilerplate, judged by their share of the dense text."""
+    own = [0] * len(page.named)
+    for (*_, number), core in zip(lines, dense(lines)):
+        for name, pieces, _ in page.raw[number][0] if core else ():
+            own[name] += len(" ".join("".join(pieces).split()))
+    held = own.copy()
+    for name in range(len(held) - 1, 0, -1):
+        held[page.named[name].parent] += held[name]
+    out: set[int] = set()
+    around = own[:1]  # for each element, the text around it that is in no other named element
+    for name, element in enumerate(page.named[1:], 1):
+        others = around[element.parent]
+        around.append(others + own[name])
+        most = held[name] > 0.5 * held[0]
+        if element.wholly:
+            beside = not element.inside and ("article" in page.kinds or "main" in page.kinds)
+            keep = most and (element.article or not beside and others <= (1 - NEARLY_ALL) * held[0])
+        else:
+            keep = most or element.article
+        if element.parent in out or not keep:
+            out.add(name)
+    return out
+
+
 def main_text(html: str) -> str:
     """The article's blocks, white space normalised, one on each line."""
     page = Lines()
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = page.lines()
+    if lines and len(page.named) > 1:
+        lines = page.lines(left_out(page, lines))
+    if not lines:
         return ""
-    lengths = np.array([len(text) for text, *_ in page.lines], float)
-    density = smoothed(lengths / np.array([max(1, tags) for _, tags, _ in page.lines]))
-    core = density >= threshold(density)
+    core = dense(lines)
     weight = np.zeros(len(page.parents))
-    np.add.at(weight, [region for *_, region in page.lines], lengths * core)
+    np.add.at(weight, [region for _, _, region, _ in lines], np.array([len(text) for text, *_ in lines]) * core)
     for r in range(len(weight) - 1, 0, -1):
         weight[page.parents[r]] += weight[r]
     # The innermost region that still holds most of the dense text.
@@ -164,7 +239,7 @@ def main_text(html: str) -> str:
     within = [r == best for r in range(len(weight))]
     for r in range(best + 1, len(weight)):
         within[r] = within[page.parents[r]]
-    return "\n".join(text for text, _, region in page.lines if within[region])
+    return "\n".join(text for text, _, region, _ in lines if within[region])
 
 
 def extract(html: str = "html") -> Column:
