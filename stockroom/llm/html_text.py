@@ -4,9 +4,11 @@ The standard library's streaming parser turns a page into lines, one for each
 block element, and counts the characters and tags of each.  The ratio of text
 to tags, smoothed with a Gaussian over neighbouring lines, is high in an
 article and low in menus and lists of links.  Lines are divided into two
-clusters at the threshold that separates the smoothed ratios best, and the
-element that encloses most of the high cluster's text is the content region:
-all its lines are kept, short ones too.
+clusters at the threshold that separates the smoothed ratios best.  The content
+region is the article or main element with most of the high cluster's text, or
+else the innermost element with nearly all of it: all its lines are kept, short
+ones too.  If only the page as a whole holds that much, parts before the first
+and after the last one with dense text are dropped, except for the title.
 
 Parts that are never content, whatever their ratio, are left out while
 parsing: head, scripts, styles, navigation, headers, footers, sidebars, forms.
@@ -78,6 +80,7 @@ class Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.raw: list[tuple[list[list], int]] = []  # parts (named element, pieces of text, tags) and region of each line
         self.parts: list[list] = []
+        self.titles: set[int] = set()  # numbers of the lines that end with a first-level heading
         self.open: list[tuple[str, int, bool, int]] = []  # element, its region, whether it is left out, innermost named element
         self.named = [Named(0, False)]  # elements that are called boilerplate; 0 stands for none
         self.parents = [-1]
@@ -148,6 +151,8 @@ class Lines(HTMLParser):
             return
         if not self.open[at][2] or not (self.open[at - 1][2] if at else False):
             self.end_line() if tag in BLOCKS or any(name in BLOCKS for name, *_ in self.open[at:]) else None
+            if tag == "h1":
+                self.titles.add(len(self.raw) - 1)
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
@@ -230,16 +235,23 @@ def main_text(html: str) -> str:
     np.add.at(weight, [region for _, _, region, _ in lines], np.array([len(text) for text, *_ in lines]) * core)
     for r in range(len(weight) - 1, 0, -1):
         weight[page.parents[r]] += weight[r]
-    # The innermost region that still holds most of the dense text.
-    best = 0
-    while inner := [r for r, up in enumerate(page.parents) if up == best and weight[r] > 0.5 * weight[0]]:
-        if page.kinds[best] in ("article", "main"):
-            break
-        best = inner[0]
-    within = [r == best for r in range(len(weight))]
+    # An article with most of the dense text, or else the innermost region with nearly all of it.
+    articles = [r for r, kind in enumerate(page.kinds) if kind in ("article", "main") and weight[r] > 0.5 * weight[0]]
+    best = articles[0] if articles else int(np.flatnonzero(weight > NEARLY_ALL * weight[0])[-1])
+    # The part of the region that each line is in: itself for lines of its own, -1 outside.
+    part = [-1] * len(weight)
+    part[best] = best
     for r in range(best + 1, len(weight)):
-        within[r] = within[page.parents[r]]
-    return "\n".join(text for text, _, region, _ in lines if within[region])
+        up = page.parents[r]
+        part[r] = r if up == best else part[up]
+    within = [i for i, (_, _, region, _) in enumerate(lines) if part[region] >= 0]
+    if page.kinds[best] in ("page", "html", "body"):
+        # The whole page: menus before the first part with dense text and notes after the last one are no content.
+        full = {part[lines[i][2]] for i in within if core[i]}
+        ends = [i for i in within if part[lines[i][2]] in full]
+        titles = [i for i in within if i < ends[0] and lines[i][3] in page.titles]
+        within = titles[-1:] + [i for i in within if ends[0] <= i <= ends[-1]]
+    return "\n".join(lines[i][0] for i in within)
 
 
 def extract(html: str = "html") -> Column:
