@@ -208,3 +208,11 @@ def test_mixed_documents_keep_rows_that_repeat_or_lack_an_id(spark):
     # The only source has its own size as target, so each row is taken once.
     mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
     assert sorted(map(tuple, mixed.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    text, other, third = (" ".join(f"{w}{i}" for i in range(40)) for w in ("red", "blue", "green"))
+    rows = [(5, text), (5, text), (None, text), (7, other), (7, text), (None, third), (None, third), (3, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.keep_one_copy(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(3, text), (7, other), (None, third)], key=str)
