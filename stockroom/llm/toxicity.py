@@ -1,7 +1,9 @@
 """Toxicity scores from a small recurrent network over words and their letters.
 
-A word enters as the mean of learned vectors for itself and for its first and
-last letters, so unseen forms of a known stem are recognised.  A gated
+A word enters as the sum of learned vectors for every four letters in a row (a
+shorter word has one of its own), so unseen forms of a known stem and compounds
+with a known word are recognised.  Words end at white space and
+punctuation; long ones are read in overlapping pieces.  A gated
 recurrent network reads each window of words in both directions, and attention
 pools the states of the window into one score.  Windows overlap and cover the
 whole text; a text is as toxic as its most toxic window.
@@ -17,6 +19,7 @@ every score is 0.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import chain, islice
 
@@ -32,11 +35,15 @@ ship_by_value(__name__)
 
 TOXIC_AT = 0.7
 WINDOW, STRIDE = 32, 28
-HIDDEN, EMBEDDED, ROWS = 8, 12, 1 << 17
-#: A word's vector is the mean of those of its first 2 to 6 bytes and of its first 16.
-STEMS = (2, 3, 4, 5, 6)
-FORMS = len(STEMS) + 1
-EDGES = ".,;:!?\"'()[]{}<>«»“”„¿¡*#%&$-_|/\\"
+HIDDEN, EMBEDDED, ROWS = 8, 12, 1 << 18
+#: Letters of a word that are read at once; longer words are read in pieces that start every half of it.
+PIECE = 16
+#: A word's vector comes from each run of GRAM letters; that of a shorter word from all of it.
+GRAM = 4
+FORMS = PIECE - GRAM + 1
+#: What the vectors of a word's forms are divided by.
+SCALE = np.float32(2)
+WORD = re.compile(r"[^\s.,;:!?\"'()\[\]{}<>«»‹›“”„‘’‚`´¿¡*#%&$_|/\\=+@~^…·–—。、，！？；：「」『』（）-]+")
 #: Windows that are scored at once, and distinct words that a task remembers.
 AT_ONCE, REMEMBERED = 4096, 300_000
 #: Texts of the sample in which a word or stem must occur to be learned.
@@ -44,13 +51,23 @@ SEEN_IN = 3
 
 
 def forms(words: list[str]) -> np.ndarray:
-    """Rows of the embedding table for each word and its first letters; row 0 is for no word."""
-    raw = np.array([w.strip(EDGES).encode("utf-8", "replace") for w in words], "S16")
-    start, end = raw.view("<u8").reshape(-1, 2).T
-    mixed = [(start & np.uint64((1 << 8 * n) - 1)) * np.uint64(2 * n + 1) for n in STEMS]
-    mixed.append(start ^ end * np.uint64(0x9E3779B97F4A7C15))
-    hashed = np.stack(mixed, axis=1) * np.uint64(0xD6E8FEB86659FD93)
-    return ((hashed >> np.uint64(32)) % np.uint64(ROWS - 1)).astype(np.int64) + 1
+    """Rows of the embedding table for each word and its letters; row 0 is for no word or no letters."""
+    letters = np.array(words, f"U{PIECE}").view(np.uint32).reshape(-1, PIECE).astype(np.uint64)
+    odd = np.random.default_rng(7).integers(0, 1 << 63, GRAM, np.uint64) * np.uint64(2) + np.uint64(1)
+    runs = np.lib.stride_tricks.sliding_window_view(letters, GRAM, axis=1)
+    hashed = (runs * odd).sum(axis=2, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    rows = ((hashed >> np.uint64(32)) % np.uint64(ROWS - 1)).astype(np.int64) + 1
+    rows[:, 1:] *= runs[:, 1:, -1] > 0
+    return rows
+
+
+def words_of(text: str) -> list[str]:
+    """Lower-case words in order, long ones in overlapping pieces."""
+    words = WORD.findall(text.lower())
+    if max(map(len, words), default=0) <= PIECE:
+        return words
+    half = PIECE // 2
+    return [w[i : i + PIECE] for w in words for i in (range(0, len(w) - half, half) if len(w) > PIECE else (0,))]
 
 
 class Words(dict):
@@ -62,7 +79,7 @@ class Words(dict):
 
     def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of all texts in a row, and the number of words of each."""
-        split = [t.lower().split() for t in texts]
+        split = [words_of(t) for t in texts]
         lengths = np.fromiter(map(len, split), np.int64, len(split))
         return np.fromiter(map(self.__getitem__, chain.from_iterable(split)), np.int32, lengths.sum()), lengths
 
@@ -119,7 +136,7 @@ class Network:
 
     def inputs(self, word_forms: np.ndarray) -> np.ndarray:
         """What every distinct word adds to the gates of both directions."""
-        return self.table[word_forms].mean(axis=1) @ self.p["in"] + self.p["bias"]
+        return self.table[word_forms].sum(axis=1) / SCALE @ self.p["in"] + self.p["bias"]
 
     def read(self, gates: np.ndarray, ids: np.ndarray, direction: str, keep: list | None) -> np.ndarray:
         """States of one direction for each step and window."""
@@ -168,7 +185,7 @@ class Network:
         used = word_forms[distinct]
         if distinct[0]:  # windows mark a missing word by 0
             used, ids = np.vstack([np.zeros((1, FORMS), used.dtype), used]), ids + 1
-        words = self.table[used].mean(axis=1)
+        words = self.table[used].sum(axis=1) / SCALE
         gates, kept = words @ self.p["in"] + self.p["bias"], {}
         wrong = (sigmoid(self.logits(gates, ids, kept)) - y) * weight / len(y)
         states, focus, p = kept["states"], kept["focus"], self.p
@@ -196,7 +213,7 @@ class Network:
             summed = np.add.reduceat(d_x.reshape(-1, 3 * HIDDEN)[flat], heads)
             d_gates[ids.ravel()[flat][heads], i * 3 * HIDDEN : (i + 1) * 3 * HIDDEN] = summed
         grad |= {"in": words.T @ d_gates, "bias": d_gates.sum(axis=0)}
-        rows = np.zeros((len(used), FORMS, EMBEDDED), np.float32) + (d_gates @ p["in"].T / FORMS)[:, None, :]
+        rows = np.zeros((len(used), FORMS, EMBEDDED), np.float32) + (d_gates @ p["in"].T / SCALE)[:, None, :]
         order = np.argsort(used, axis=None, kind="stable")
         sorted_rows = used.ravel()[order]
         heads = np.flatnonzero(np.diff(sorted_rows, prepend=-1))
@@ -246,8 +263,10 @@ def train(texts: list[str], toxic: np.ndarray, passes: int = 8, batch: int = 512
     heads = np.flatnonzero(np.diff(text, prepend=-1))
     label = toxic[text].astype(np.float32)
     # A form seen in one or two texts says more about those texts than about its meaning.
-    seen = np.unique(np.repeat(np.arange(len(texts)), lengths)[:, None] * ROWS + word_forms[ids]) % ROWS
-    network.know(np.flatnonzero(np.bincount(seen, minlength=ROWS)[1:] >= SEEN_IN) + 1)
+    seen, ends = np.zeros(ROWS, np.int64), np.cumsum(lengths)
+    for start, end in zip(ends - lengths, ends):
+        seen[np.unique(word_forms[ids[start:end]])] += 1
+    network.know(np.flatnonzero(seen[1:] >= SEEN_IN) + 1)
     for number in range(passes):
         if number < 2:
             chosen = np.flatnonzero((label == 1) | (rng.random(len(text)) < 0.5))

@@ -216,3 +216,16 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = corpus_pipeline.keep_one_copy(spark, docs, "").collect()
     assert sorted(map(tuple, left), key=str) == sorted([(3, text), (7, other), (None, third)], key=str)
+
+
+def test_toxic_words_inside_longer_ones():
+    # Made-up texts: random words, half of them with one insult.
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("abcdefghklmnoprstu"), 6)) for _ in range(300)]
+    texts = [" ".join(rng.choice(words, 12)) for _ in range(3000)]
+    toxic = np.arange(3000) % 2
+    scorer = toxicity.Scorer(toxicity.train([t + " idiot" * y + " " + t for t, y in zip(texts, toxic)], toxic))
+    clean = texts[0]
+    for insult in ("l'idiot", "l’idiot", "vollidiot", "end.idiot", "x" * 30 + "idiot" + "x" * 30):
+        assert scorer.score([f"{clean} {insult} {clean}"])[0] > toxicity.TOXIC_AT, insult
+    assert scorer.score([f"{clean} {'x' * 65} {clean}"])[0] < 0.5
