@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stockroom.llm.tables import load, text_or_empty
 from stockroom.session import ship_by_value
@@ -38,35 +39,72 @@ LENGTH = 2048
 END = 1
 #: Characters of text in a group of documents, on average.
 GROUP_CHARS = 1 << 21
-#: Longer words are not remembered, and a task forgets all words when they reach this many characters.
-LONG_WORD, REMEMBERED = 100, 1 << 25
+#: Longer words are not remembered, and no more than this many at once.
+LONG_WORD, REMEMBERED = 60, 400_000
+#: Small letters before this one are their own normal form.
+PLAIN_BELOW = "\u0250"
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+def without_rules(tokenizer: Tokenizer) -> Tokenizer:
+    """A copy for words of plain small letters, which needn't be normalised or split."""
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    return bare
+
+
+def simpler(word: str) -> tuple[str, str]:
+    """Two words that have the same ids together: the tokenizer lowers letters and parts them from punctuation."""
+    stem = word.rstrip(".,;:!?")
+    if not stem.isalpha():
+        return word, ""
+    return (stem[0].lower() + stem[1:] if "A" <= stem[0] <= "Z" else stem), word[len(stem) :]
+
+
 class Words(dict):
-    """Token ids, as bytes, of what stands between two spaces; the tokenizer never joins such words."""
+    """Token ids, as bytes, of what stands between two spaces; the tokenizer never joins such words.
+
+    When it is full, the words are set aside, and those that are met again return.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer, self.size = tokenizer, 0
+        self.tokenizer, self.bare, self.aside = tokenizer, without_rules(tokenizer), {}
         self.kind = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
-        if len(word) <= LONG_WORD:
-            self[word] = ids
-            self.size += len(word)
-        return ids
-
-    def pieces(self, text: str) -> list[bytes]:
-        """The document's ids with the end mark, cut into full sequences and a rest."""
-        if self.size > REMEMBERED:
+        return self.encoded([word], self.tokenizer)[0]
+
+    def encoded(self, words: list[str], tokenizer: Tokenizer) -> list[bytes]:
+        found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids, of = np.array(found.ids, self.kind), np.array(found.word_ids, np.int64)
+        ends, all_ids = (np.searchsorted(of, np.arange(len(words) + 1)) * ids.itemsize).tolist(), ids.tobytes()
+        return [all_ids[a:b] for a, b in zip(ends, ends[1:])]
+
+    def learn(self, words: set[str]) -> None:
+        if len(self) > REMEMBERED:
+            self.aside = dict(self)
             self.clear()
-            self.size = 0
+        new = [w for w in words if w not in self and len(w) <= LONG_WORD]
+        self.update((w, self.aside[w]) for w in new if w in self.aside)
+        forms = {w: simpler(w) for w in new if w not in self.aside}
+        parts = {p for form in forms.values() for p in form if p not in self}
+        plain = [p for p in parts if p.isalpha() and p.islower() and max(p) < PLAIN_BELOW]
+        self.update(zip(plain, self.encoded(plain, self.bare)))
+        others = [*parts.difference(plain)]
+        self.update(zip(others, self.encoded(others, self.tokenizer)))
+        self.update((w, self[a] + self[b]) for w, (a, b) in forms.items() if b or w != a)
+
+    def pieces(self, texts: list[str]) -> list[list[bytes]]:
+        """Each document's ids with the end mark, cut into full sequences and a rest."""
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        self.learn(set().union(*split))
         end = np.array(END, self.kind).tobytes()
-        ids = b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) + end
-        step = LENGTH * len(end)
-        return [ids[i : i + step] for i in range(0, len(ids), step)]
+        step, out = LENGTH * len(end), []
+        for words in split:
+            ids = b"".join(map(self.__getitem__, words)) + end
+            out.append([ids[i : i + step] for i in range(0, len(ids), step)])
+        return out
 
 
 def tokenized(docs: DataFrame, path: str) -> DataFrame:
@@ -82,12 +120,14 @@ def tokenized(docs: DataFrame, path: str) -> DataFrame:
             kept["words"] = Words(Tokenizer.from_str(kept["file"]))
         for texts in batches:
             for i in range(0, len(texts), 500):
-                yield pd.Series([kept["words"].pieces(t) for t in texts.iloc[i : i + 500]], dtype=object)
+                yield pd.Series(kept["words"].pieces(texts.iloc[i : i + 500].tolist()), dtype=object)
 
     wide = np.dtype(Words(Tokenizer.from_file(path)).kind).itemsize
     rows = docs.select("doc_id", cut(text_or_empty()).alias("pieces"))
     last = F.octet_length(F.element_at("pieces", -1)) / wide
-    rows = rows.select("doc_id", ((F.size("pieces") - 1) * LENGTH + last).cast("long").alias("doc_tokens"), F.posexplode("pieces").alias("at", "ids"))
+    rows = rows.withColumn("doc_tokens", ((F.size("pieces") - 1) * LENGTH + last).cast("long"))
+    # Every document has a piece; the outer form only keeps Spark from testing that, which would encode all texts again.
+    rows = rows.select("doc_id", "doc_tokens", F.posexplode_outer("pieces").alias("at", "ids"))
     return rows.select("doc_id", "doc_tokens", (F.col("at").cast("long") * LENGTH).alias("start"), "ids", F.lit(wide).alias("wide"))
 
 
