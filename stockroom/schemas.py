@@ -107,6 +107,8 @@ TABLES: dict[str, StructType] = {
     "movement_requests": MOVEMENT_REQUESTS,
     "product_changes": PRODUCT_CHANGES,
     "user_changes": USER_CHANGES,
+    "usuarios_rede": USUARIOS,
+    "user_changes_rede": USER_CHANGES,
     "sheet_grid": SHEET_GRID,
 }
 

@@ -1,12 +1,15 @@
-"""Grouped user changes against a plain model that takes all requests in one sequence."""
+"""User changes settled in rounds against a plain model that takes all requests in one sequence."""
 
 from __future__ import annotations
 
 import random
 
+import pytest
+
 from stockroom import schemas
 from stockroom.operators import users
 from stockroom.operators.components import components
+from stockroom.sources.tables import Tables
 
 from helpers import rows_to_df, ts
 
@@ -38,7 +41,8 @@ def in_sequence(requests, stored):
     return out, {(u["id"], u["email"], u["usuario"], u["ativo"]) for u in table.values()}
 
 
-def test_groups_give_the_outcomes_of_one_sequence(spark):
+@pytest.mark.parametrize("few", [0, 60, 2000])
+def test_rounds_give_the_outcomes_of_one_sequence(spark, few):
     # Made-up users and requests for the test; few names, so that many clash.
     rng = random.Random(4)
     stored = [{"id": f"u{i}", "nome": "N", "email": f"m{i}@x", "usuario": f"l{i}" if i % 3 else None, "perfil": "gestor", "ativo": True, "created_at": ts(1)} for i in range(30)]
@@ -51,7 +55,7 @@ def test_groups_give_the_outcomes_of_one_sequence(spark):
         }
         for s in range(1, 200)
     ]
-    outcomes, table = users.upsert_users(rows_to_df(spark, schemas.USER_CHANGES, requests), rows_to_df(spark, schemas.USUARIOS, stored))
+    outcomes, table = users.upsert_users(rows_to_df(spark, schemas.USER_CHANGES, requests), rows_to_df(spark, schemas.USUARIOS, stored), few)
     expected, left = in_sequence(requests, stored)
     got = outcomes.collect()
     assert len(got) == len(requests)
@@ -64,10 +68,26 @@ def test_no_users_and_no_requests(spark):
     assert outcomes.count() == 0 and table.count() == 0
 
 
-def test_unrelated_users_form_separate_groups(spark):
-    stored = [{"id": f"u{i}", "nome": "N", "email": f"m{i}@x", "usuario": f"l{i // 2}", "ativo": True} for i in range(20)]
-    rows = rows_to_df(spark, schemas.USUARIOS, stored).selectExpr("*", "cast(null as string) acao", "true _named")
-    assert users.with_group(rows).select("_group").distinct().count() == 10
+def test_the_stored_network_directory(spark, sf001):
+    t = Tables(spark, sf001)
+    outcomes, table = users.upsert_users(t.user_changes_rede, t.usuarios_rede, 40)
+    expected, left = in_sequence([r.asDict() for r in t.user_changes_rede.collect()], [r.asDict() for r in t.usuarios_rede.collect()])
+    assert {r.seq: r.motivo for r in outcomes.collect()} == expected
+    assert {(r.id, r.email, r.usuario, r.ativo) for r in table.collect()} == left
+
+
+def test_stored_users_that_share_a_name_or_lack_an_id(spark):
+    # Made-up users: three share a login, and one of them has no id.
+    stored = [{"id": i, "nome": "N", "email": m, "usuario": "same", "ativo": True} for i, m in (("a", "a@x"), ("b", None), (None, "c@x"))]
+    requests = [
+        {"seq": 1, "acao": "atualizar", "id": "a", "nome": "A", "email": "c@x"},
+        {"seq": 2, "acao": "atualizar", "id": "a", "nome": "A", "usuario": "same"},
+        {"seq": 3, "acao": "atualizar", "id": "a", "nome": "A", "usuario": "own"},
+        {"seq": 4, "acao": "criar", "nome": "D", "email": "a@x"},
+    ]
+    outcomes, table = users.upsert_users(rows_to_df(spark, schemas.USER_CHANGES, requests), rows_to_df(spark, schemas.USUARIOS, stored), 0)
+    assert {r.seq: r.motivo for r in outcomes.collect()} == {1: "duplicado", 2: "duplicado", 3: None, 4: None}
+    assert table.count() == 4
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
