@@ -18,6 +18,13 @@ article, or around most of the dense text.  One that has no other name, such as
 a long list of comments, is left out all the same if dense text is around it or
 an article beside it, unless it encloses an article itself.
 
+Inside an article a single word proves little: sections are often named after
+their heading ("related-work", "search-algorithm").  There, headings stay, every
+word of the name must speak of boilerplate or layout, and an element that only
+its id calls so is left out only if it has no dense text or holds comments.
+
+Malformed marks never end the job; what a browser would skip is skipped.
+
 Null and empty pages, and pages without text, give an empty text.
 """
 
@@ -57,6 +64,14 @@ BOILERPLATE = frozenset(
     " gdpr popup modal newsletter subscribe signup login search nav navbar navigation menu breadcrumb breadcrumbs pagination"
     " sidebar side widget related recommended share sharing social comment comments reply replies disqus footer header masthead".split()
 )
+#: Words that say nothing about the content of an element beside one of the above.
+LAYOUT = frozenset(
+    "area articles bar block body bottom box button buttons col column container content first form global group image img inline inner item"
+    " items js last left links list main outer page post posts reader readers right row section site slot small stories text thread title top"
+    " unit user users widget widgets wrap wrapper".split()
+)
+COMMENTS = frozenset("comment comments reply replies disqus".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Share of the dense text from which an element holds the whole content.
 NEARLY_ALL = 0.9
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -71,6 +86,7 @@ class Named:
     wholly: bool  # it has no other name
     inside: bool = False  # an article is around it
     article: bool = False  # it is around an article
+    unsure: bool = False  # it may be named after its heading
 
 
 class Lines(HTMLParser):
@@ -128,9 +144,12 @@ class Lines(HTMLParser):
             out = tag in LEFT_OUT or tag == "header" and not self.inside("article")
             if tag in ("article", "main"):
                 self.mark_article(name)
-            elif not out and tag not in ("html", "body") and (called := boilerplate(attrs)):
-                self.named.append(Named(name, called == "wholly", self.inside("article") or self.inside("main")))
-                name = len(self.named) - 1
+            elif not out and tag not in ("html", "body"):
+                inside = self.inside("article") or self.inside("main")
+                called = "" if inside and tag in HEADINGS else boilerplate(attrs, inside)
+                if called:
+                    self.named.append(Named(name, called == "wholly", inside, unsure=inside and by_id_alone(attrs)))
+                    name = len(self.named) - 1
             if tag in REGIONS and not out:
                 self.parents.append(region)
                 self.kinds.append(tag)
@@ -155,19 +174,33 @@ class Lines(HTMLParser):
                 self.titles.add(len(self.raw) - 1)
         del self.open[at:]
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a mark such as <![if IE]>, whatever it says, up to its end."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def handle_data(self, data: str) -> None:
         _, out, name = self.now()
         if not out:
             self.part(name)[1].append(data)
 
 
-def boilerplate(attrs: list[tuple[str, str | None]]) -> str:
-    """Whether class, id and role call the element something other than content: "wholly", "partly" (among other names) or not ("")."""
-    names = [n for k, v in attrs if v and k in ("class", "id", "role") for n in v.split()]
-    called = [any(w.lower() in BOILERPLATE for w in NAME_WORDS.findall(n)) for n in names]
+def boilerplate(attrs: list[tuple[str, str | None]], strictly: bool = False) -> str:
+    """Whether class, id and role call the element something other than content: "wholly", "partly" (among other names) or not ("").
+
+    ``strictly``: a name with any other word than those of layout doesn't count.
+    """
+    names = [[w.lower() for w in NAME_WORDS.findall(n)] for k, v in attrs if v and k in ("class", "id", "role") for n in v.split()]
+    called = [any(w in BOILERPLATE for w in n) and (not strictly or all(w in BOILERPLATE or w in LAYOUT for w in n)) for n in names]
     return "wholly" if called and all(called) else "partly" if any(called) else ""
 
 
+def by_id_alone(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether only the id calls the element boilerplate, and not because of comments."""
+    ids = {w.lower() for k, v in attrs if v and k == "id" for w in NAME_WORDS.findall(v)}
+    return not ids & COMMENTS and not boilerplate([(k, v) for k, v in attrs if k != "id"], True)
+
+
 def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     """Gaussian-weighted mean over the neighbouring lines."""
     reach = math.ceil(3 * sigma)
@@ -214,6 +247,7 @@ def left_out(page: Lines, lines: list[tuple[str, int, int, int]]) -> set[int]:
             keep = most and (element.article or not beside and others <= (1 - NEARLY_ALL) * held[0])
         else:
             keep = most or element.article
+        keep = keep or element.unsure and held[name] > 0
         if element.parent in out or not keep:
             out.add(name)
     return out
