@@ -16,9 +16,9 @@ from __future__ import annotations
 import heapq
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from stockroom.functions.movement_types import ISSUE, RECEIPT
 from stockroom.functions.parsing import from_milli, to_milli
@@ -197,36 +197,16 @@ def reversed_lots(outcomes: DataFrame, movements: DataFrame, lots: DataFrame) ->
     return j.select(*[F.coalesce("_new", lots["quantidade"]).alias(c) if c == "quantidade" else lots[c] for c in lots.columns])
 
 
-def deletion_audit(result: DataFrame, movements: DataFrame, requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Audit rows 'excluir_movimentacao': who asked and when, the old movement and the recomputed balance."""
-    names = products.select(F.col("id").alias("produto_id"), F.col("nome").alias("produto"))
-    old = movements.select(F.col("id").alias("movimentacao_id"), F.struct("id", "tipo", "quantidade", "data").alias("_m"))
-    asked = requests.select("seq", "responsavel_id", "recebido_em")
-    j = (
-        result.filter(F.col("status") == DELETED)
-        .join(old, "movimentacao_id", "left").join(names, "produto_id", "left").join(asked, "seq", "left")
-        .withColumn("_old", F.struct("_m.id", "produto", "_m.tipo", "_m.quantidade", "_m.data"))
-    )
-    return j.select(
-        F.col("responsavel_id").alias("usuario_id"),
-        F.lit("excluir_movimentacao").alias("acao"),
-        F.lit("movimentacoes").alias("tabela"),
-        F.col("movimentacao_id").cast("string").alias("chave"),
-        F.to_json("_old", {"ignoreNullFields": "false"}).alias("dados_anteriores"),
-        F.to_json(F.struct(F.col("estoque_recalculado").cast(DoubleType()).alias("estoque_recalculado")), {"ignoreNullFields": "false"}).alias("dados_novos"),
-        F.col("recebido_em").alias("criado_em"),
-    )
-
-
 EDIT_FIELDS = ["produto_id", "tipo", "quantidade", "data", "observacao"]
 
 
-def edit_states(requests: DataFrame, movements: DataFrame, lots: DataFrame) -> DataFrame:
+def edit_states(requests: DataFrame, movements: DataFrame, lots: DataFrame, opened: DataFrame | None = None) -> DataFrame:
     """Every applied edit with the movement's state before and after it (fields and lot link).
 
     Omitted fields keep the previous value, so the state after an edit is the
     running last non-null value per field over the movement's edits (a
-    window per movement, whose size is its number of edits).
+    window per movement, whose size is its number of edits).  ``opened`` names
+    lots that other requests create, with the request they exist since.
     """
     from pyspark.sql import Window
 
@@ -251,9 +231,17 @@ def edit_states(requests: DataFrame, movements: DataFrame, lots: DataFrame) -> D
     prev = Window.partitionBy("movimentacao_id").orderBy("seq")
     for c in EDIT_FIELDS:
         e = e.withColumn(c, F.coalesce(F.last(f"_e_{c}", True).over(w), F.col(f"_o_{c}")))
-    known = lots.filter(F.col("produto_id").isNotNull()).select(F.col("produto_id").alias("_kp"), F.col("numero_lote").alias("_kn"), F.lit(True).alias("_known"))
+    known = lots.filter(F.col("produto_id").isNotNull()).select(F.col("produto_id").alias("_kp"), F.col("numero_lote").alias("_kn"), F.lit(True).alias("_known")).distinct()
     e = e.join(known, (e["produto_id"] == known["_kp"]) & (e["_e_lote"] == known["_kn"]), "left")
-    link = F.when(F.col("_e_lote").isNotNull() & (F.col("_known").eqNullSafe(True) | (F.col("tipo") == RECEIPT)), F.col("_e_lote"))
+    # An earlier receipt may have created the lot; edits that name none are windows of their own.
+    same_lot = Window.partitionBy("produto_id", F.coalesce("_e_lote", F.concat(F.lit("\0"), "seq"))).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    created = F.coalesce(F.bool_or(F.col("tipo") == RECEIPT).over(same_lot), F.lit(False))
+    e = e.withColumn("_created", created)
+    if opened is not None:
+        others = opened.select(F.col("produto_id").alias("_op"), F.col("numero_lote").alias("_on"), F.col("since").alias("_since"))
+        e = e.join(others, (e["produto_id"] == others["_op"]) & (e["_e_lote"] == others["_on"]), "left")
+        e = e.withColumn("_created", F.col("_created") | F.coalesce(F.col("_since") < F.col("seq"), F.lit(False)))
+    link = F.when(F.col("_e_lote").isNotNull() & (F.col("_known").eqNullSafe(True) | F.col("_created")), F.col("_e_lote"))
     e = e.withColumn("numero_lote", link).withColumn("_link_p", F.when(link.isNotNull(), F.col("produto_id")))
     for c in EDIT_FIELDS + ["numero_lote", "_link_p"]:
         e = e.withColumn(f"_b_{c}", F.lag(c).over(prev))
@@ -265,24 +253,47 @@ def edit_states(requests: DataFrame, movements: DataFrame, lots: DataFrame) -> D
     return e
 
 
-def edited_lot_quantities(states: DataFrame, lots: DataFrame) -> DataFrame:
-    """Lots after the edits: old links lose old receipts (floored) or regain issues; new links the reverse."""
-    from pyspark.sql import Window
+def latest_edits(states: DataFrame) -> DataFrame:
+    """Each edited movement as its last edit leaves it."""
+    fields = [*EDIT_FIELDS, "numero_lote", "_link_p"]
+    last = states.groupBy("movimentacao_id").agg(F.max_by(F.struct(*fields), "seq").alias("m"), F.first("_o_produto_id").alias("_old_p"))
+    return last.select("movimentacao_id", "m.*", "_old_p")
 
-    q_old = F.coalesce("_b_quantidade", F.lit(0).cast(QTY))
-    q_new = F.coalesce("quantidade", F.lit(0).cast(QTY))
-    undo = states.filter(F.col("_b_numero_lote").isNotNull() & F.col("_b_tipo").isin(RECEIPT, ISSUE)).select(
-        "seq", F.lit(0).alias("_step"), F.col("_b__link_p").alias("produto_id"), F.col("_b_numero_lote").alias("numero_lote"),
-        (F.col("_b_tipo") == ISSUE).alias("_adds"), F.when(F.col("_b_tipo") == ISSUE, q_old).otherwise(-q_old).alias("_delta"),
-    )
-    redo = states.filter(F.col("numero_lote").isNotNull() & F.col("tipo").isin(RECEIPT, ISSUE)).select(
-        "seq", F.lit(1).alias("_step"), F.col("_link_p").alias("produto_id"), "numero_lote",
-        (F.col("tipo") == RECEIPT).alias("_adds"), F.when(F.col("tipo") == RECEIPT, q_new).otherwise(-q_new).alias("_delta"),
+
+def with_lot_numbers(movements: DataFrame, lots: DataFrame) -> DataFrame:
+    """Movements with the number and product (``_link_p``) of the lot that they are linked to."""
+    key = lots.where("produto_id is not null").select(F.col("id").alias("lote_id"), "numero_lote", F.col("produto_id").alias("_link_p"))
+    return movements.join(key, "lote_id", "left")
+
+
+def _lot_effect(rows: DataFrame, step: int, link: str, fields: list[str], back: bool) -> DataFrame:
+    """What movements do to their lots, or take back: a receipt adds and an issue subtracts."""
+    number, kind, quantity = (F.col(f) for f in fields)
+    q = F.coalesce(quantity, F.lit(0).cast(QTY))
+    adds = (kind == RECEIPT) != F.lit(back)
+    return rows.where(number.isNotNull() & kind.isin(RECEIPT, ISSUE)).select(
+        "seq", F.lit(step).alias("_step"), F.col(link).alias("produto_id"), number.alias("numero_lote"), adds.alias("_adds"), F.when(adds, q).otherwise(-q).alias("_delta")
     )
-    ev = undo.unionByName(redo)
+
+
+def lot_changes(states: DataFrame) -> DataFrame:
+    """Old links lose old receipts or regain issues; new links the reverse."""
+    undo = _lot_effect(states, 0, "_b__link_p", ["_b_numero_lote", "_b_tipo", "_b_quantidade"], True)
+    return undo.unionByName(_lot_effect(states, 1, "_link_p", ["numero_lote", "tipo", "quantidade"], False))
+
+
+def lots_given_back(removed: DataFrame) -> DataFrame:
+    """The lot effect of deleted movements, reversed."""
+    return _lot_effect(removed, 0, "_link_p", ["numero_lote", "tipo", "quantidade"], True)
+
+
+def lot_quantities(changes: DataFrame, lots: DataFrame) -> DataFrame:
+    """(produto_id, numero_lote, quantidade, lote_id) of every changed lot; a subtraction never goes below zero."""
+    from pyspark.sql import Window
+
     key = ["produto_id", "numero_lote"]
     seed = lots.filter(F.col("produto_id").isNotNull()).select(*key, F.coalesce("quantidade", F.lit(0).cast(QTY)).alias("_seed"), F.col("id").alias("_lid"))
-    e = ev.join(seed, key, "left")
+    e = changes.join(seed, key, "left")
     w = Window.partitionBy(*key).orderBy("seq", "_step").rowsBetween(Window.unboundedPreceding, 0)
     e = e.withColumn("_c", F.coalesce("_seed", F.lit(0).cast(QTY)) + F.sum("_delta").over(w))
     e = e.withColumn("_m", F.min(F.when(~F.col("_adds"), F.col("_c"))).over(w))
@@ -290,36 +301,66 @@ def edited_lot_quantities(states: DataFrame, lots: DataFrame) -> DataFrame:
     return e.groupBy(*key).agg(F.max_by("_after", F.struct("seq", "_step")).alias("quantidade"), F.first("_lid", True).alias("lote_id"))
 
 
-def edit_movements(requests: DataFrame, movements: DataFrame, lots: DataFrame, stock: DataFrame) -> DataFrame:
-    """One row per edited movement: its final fields, lot number and balances from a replay of the edited ledger."""
-    states = edit_states(requests, movements, lots)
-    last = states.groupBy("movimentacao_id").agg(F.max("seq").alias("seq"))
-    final = states.join(last, ["movimentacao_id", "seq"], "inner").select(
-        F.col("movimentacao_id").alias("id"), *[F.col(c).alias(f"_n_{c}") for c in EDIT_FIELDS], "numero_lote", F.col("_o_produto_id").alias("_old_p")
+def lots_with(changed: DataFrame, lots: DataFrame) -> DataFrame:
+    """The lot table with changed quantities and expiry dates (``vence``), and created lots with their entry time (``entrou``)."""
+    key = ["produto_id", "numero_lote"]
+    new = changed.select(*key, F.col("quantidade").alias("_q"), F.col("vence").alias("_v"), F.col("entrou").alias("_t"), F.lit(True).alias("_changed"))
+    given = {"quantidade": F.coalesce("_q", "quantidade"), "validade": F.coalesce("_v", "validade")}
+    kept_rows = lots.join(new, key, "left").withColumns(given).select(lots.columns)
+    created = changed.where("lote_id is null").select(
+        F.xxhash64(*key).alias("id"), *key, F.col("vence").alias("validade"), "quantidade", F.col("entrou").alias("data_entrada")
     )
-    edited = movements.join(final, "id", "left").select(
-        *[F.coalesce(f"_n_{c}", c).alias(c) if c in EDIT_FIELDS else F.col(c) for c in movements.columns],
-        F.col("_n_produto_id").isNotNull().alias("_edited"), "numero_lote", "_old_p",
+    return kept_rows.unionByName(created.select(lots.columns))
+
+
+def edited_ledger(movements: DataFrame, latest: DataFrame, lot_ids: DataFrame) -> DataFrame:
+    """The stored movements with their last edit, linked to the lot it names; ``lot_ids`` has ``_lot`` by product and number."""
+    link = lot_ids.withColumnsRenamed({"produto_id": "_link_p"})
+    new = latest.join(link, ["_link_p", "numero_lote"], "left").select(
+        F.col("movimentacao_id").alias("id"), F.struct(*EDIT_FIELDS, F.col("_lot").alias("lote_id")).alias("_new")
     )
-    affected = final.select(F.col("_n_produto_id").alias("produto_id")).unionByName(final.select(F.col("_old_p").alias("produto_id"))).distinct()
-    scope = edited.join(affected, "produto_id", "left_semi")
-    replayed = ledger.replay_ledger(scope, stock, keep=["_edited", "tipo", "quantidade", "data", "observacao", "numero_lote"])
-    return replayed.filter("_edited").select(
-        F.col("id").alias("movimentacao_id"), "produto_id", "tipo", "quantidade", "data", "observacao", "numero_lote",
-        "estoque_anterior", "estoque_posterior",
+    fields = [*EDIT_FIELDS, "lote_id"]
+    return movements.join(new, "id", "left").select(
+        *[F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in fields else F.col(c) for c in movements.columns]
     )
 
 
-def edit_audit(states: DataFrame) -> DataFrame:
-    """One audit row per applied edit: 'editar_movimentacao', who asked and when, the movement before and after it."""
-    before = F.struct(*[F.col(f"_b_{c}").alias(c) for c in EDIT_FIELDS], F.col("_b_numero_lote").alias("numero_lote"))
-    after = F.struct(*[F.col(c) for c in EDIT_FIELDS], F.col("numero_lote"))
-    return states.select(
-        F.col("responsavel_id").alias("usuario_id"),
-        F.lit("editar_movimentacao").alias("acao"),
-        F.lit("movimentacoes").alias("tabela"),
-        F.col("movimentacao_id").cast("string").alias("chave"),
-        F.to_json(before, {"ignoreNullFields": "false"}).alias("dados_anteriores"),
-        F.to_json(after, {"ignoreNullFields": "false"}).alias("dados_novos"),
-        F.col("recebido_em").alias("criado_em"),
+def edit_movements(requests: DataFrame, movements: DataFrame, lots: DataFrame, stock: DataFrame) -> DataFrame:
+    """One row per edited movement: its final fields, lot number and balances from a replay of the edited ledger.
+
+    A movement that belongs to no product after its edits has no balances.
+    """
+    final = latest_edits(edit_states(requests, movements, lots))
+    new = final.select(F.col("movimentacao_id").alias("id"), *[F.col(c).alias(f"_n_{c}") for c in EDIT_FIELDS])
+    edited = movements.join(new, "id", "left").select(*[F.coalesce(f"_n_{c}", c).alias(c) if c in EDIT_FIELDS else F.col(c) for c in movements.columns])
+    scope = edited.join(final.select("produto_id").distinct(), "produto_id", "left_semi")
+    replayed = ledger.replay_ledger(scope, stock).select(F.col("id").alias("movimentacao_id"), "estoque_anterior", "estoque_posterior")
+    return final.join(replayed, "movimentacao_id", "left").select(
+        "movimentacao_id", "produto_id", "tipo", "quantidade", "data", "observacao", "numero_lote", "estoque_anterior", "estoque_posterior"
     )
+
+
+def _audit_rows(rows: DataFrame, action: str, before: Column, after: Column) -> DataFrame:
+    """Audit rows keyed by the request that made the change."""
+    text = {"ignoreNullFields": "false"}
+    return rows.select(
+        F.lit(action).alias("acao"), F.col("seq").cast("string").alias("chave"), F.col("responsavel_id").alias("usuario_id"), F.col("recebido_em").alias("criado_em"),
+        F.lit("movimentacoes").alias("tabela"), F.to_json(before, text).alias("dados_anteriores"), F.to_json(after, text).alias("dados_novos"),
+    )
+
+
+def _product_names(products: DataFrame, key: str) -> DataFrame:
+    return products.select(F.col("id").alias(key), F.col("nome").alias("produto"))
+
+
+def deletion_images(removed: DataFrame, requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Audit rows of deletions (seq, movement fields, estoque_recalculado): the movement as it was, and the balance without it."""
+    rows = removed.join(requests.select("seq", "responsavel_id", "recebido_em"), "seq").join(_product_names(products, "produto_id"), "produto_id", "left")
+    return _audit_rows(rows, "excluir_movimentacao", F.struct(F.col("movimentacao_id").alias("id"), "produto", "tipo", "quantidade", "data"), F.struct("estoque_recalculado"))
+
+
+def edit_images(states: DataFrame, products: DataFrame) -> DataFrame:
+    """Audit rows of edits with ``estoque_recalculado``: the movement before and after each, and the balance just after it."""
+    rows = states.join(_product_names(products, "_b_produto_id"), "_b_produto_id", "left")
+    before = [F.col(f"_b_{c}").alias(c) for c in ("tipo", "quantidade", "data", "observacao")]
+    return _audit_rows(rows, "editar_movimentacao", F.struct(F.col("movimentacao_id").alias("id"), "produto", *before), F.struct(*EDIT_FIELDS, "estoque_recalculado"))

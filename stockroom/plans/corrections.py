@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.operators import corrections, ledger
+from stockroom.operators import corrections, ingest, ledger, posting, request_log
 from stockroom.schemas import QTY
+from stockroom.session import kept
 from stockroom.sources.tables import Tables, write_tables
 
 
@@ -45,7 +46,7 @@ def write_deletions(spark: SparkSession, root: str, target: str) -> dict[str, st
                 "movimentacoes": moves,
                 "lotes": corrections.reversed_lots(outcomes, t.movimentacoes, t.lotes),
                 "estoques": stock,
-                "logs_auditoria": corrections.deletion_audit(result, t.movimentacoes, t.movement_requests, t.produtos),
+                "logs_auditoria": deletion_audit(t, result),
             },
             target,
         )
@@ -58,105 +59,69 @@ def edit_movements(spark: SparkSession, root: str) -> DataFrame:
     return corrections.edit_movements(t.movement_requests, t.movimentacoes, t.lotes, t.estoques)
 
 
-def request_log_outcomes(t: Tables, rec: DataFrame) -> DataFrame:
-    """One row per request of the log (posts, edits, deletes): what happened to it."""
-    posts = rec.select(
-        "seq", F.lit("lancar").alias("acao"), "status", "motivo", F.lit(None).cast("long").alias("movimentacao_id"), "produto_id"
-    )
-    edits_req = t.movement_requests.filter(F.col("acao") == "editar").select("seq", "movimentacao_id")
-    known = t.movimentacoes.select(F.col("id").alias("movimentacao_id"), F.col("produto_id").alias("_p"))
-    gone = corrections.deletion_outcomes(t.movement_requests, t.movimentacoes).filter(F.col("status") == corrections.DELETED)
-    gone = gone.select("movimentacao_id", F.col("seq").alias("_gone"))
-    there = F.col("_p").isNotNull() & (F.col("_gone").isNull() | (F.col("_gone") > F.col("seq")))
-    edits = edits_req.join(known, "movimentacao_id", "left").join(gone, "movimentacao_id", "left").select(
-        "seq", F.lit("editar").alias("acao"),
-        F.when(there, F.lit("editada")).otherwise(F.lit("nao_encontrada")).alias("status"),
-        F.lit(None).cast("string").alias("motivo"), "movimentacao_id", F.col("_p").alias("produto_id"),
-    )
-    dels = corrections.delete_movements(t.movement_requests, t.movimentacoes, t.estoques).select(
-        "seq", F.lit("excluir").alias("acao"), "status", F.lit(None).cast("string").alias("motivo"), "movimentacao_id", "produto_id"
-    )
-    return posts.unionByName(edits).unionByName(dels)
+def deletion_audit(t: Tables, result: DataFrame) -> DataFrame:
+    done = result.where(F.col("status") == corrections.DELETED).select("seq", "movimentacao_id", "estoque_recalculado")
+    old = t.movimentacoes.select(F.col("id").alias("movimentacao_id"), "produto_id", "tipo", "quantidade", "data")
+    return corrections.deletion_images(done.join(old, "movimentacao_id"), t.movement_requests, t.produtos)
 
 
-def processed_ledger(t: Tables, rec: DataFrame) -> DataFrame:
-    """The ledger after the whole log: stored rows edited, deleted rows gone, accepted posts added, replayed."""
-    edited = corrections.edit_movements(t.movement_requests, t.movimentacoes, t.lotes, t.estoques).select(
-        F.col("movimentacao_id").alias("id"), *[F.col(c).alias(f"_n_{c}") for c in corrections.EDIT_FIELDS]
-    )
-    base = t.movimentacoes.join(edited, "id", "left").select(
-        *[F.coalesce(f"_n_{c}", c).alias(c) if c in corrections.EDIT_FIELDS else F.col(c) for c in t.movimentacoes.columns]
-    )
-    gone = corrections.deletion_outcomes(t.movement_requests, t.movimentacoes).filter(F.col("status") == corrections.DELETED)
-    base = base.join(gone.select(F.col("movimentacao_id").alias("id")), "id", "left_anti")
-    posted = rec.filter(F.col("status") == "aceito").select(
-        F.xxhash64(F.lit("lancar"), "seq").alias("id"), "produto_id", "tipo", "quantidade", "estoque_anterior", "estoque_posterior", "data",
-        F.coalesce("observacao", F.lit("")).alias("observacao"), "responsavel_id", F.lit("manual").alias("origem"), F.lit(None).cast("long").alias("lote_id"),
-    )
-    full = base.unionByName(posted)
-    replayed = ledger.replay_ledger(full, t.estoques).select("id", F.col("estoque_anterior").alias("_a"), F.col("estoque_posterior").alias("_p"))
-    return full.join(replayed, "id", "left").select(
-        *[
-            F.coalesce("_a", "estoque_anterior").alias(c) if c == "estoque_anterior"
-            else F.coalesce("_p", "estoque_posterior").alias(c) if c == "estoque_posterior"
-            else F.col(c)
-            for c in t.movimentacoes.columns
-        ]
-    )
+def write_edits(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+    """Rewrite edited movements (old and new products replayed) with their lot links, adjust lots and stock, audit each edit."""
+    t = Tables(spark, root)
+    states = kept(corrections.edit_states(t.movement_requests, t.movimentacoes, t.lotes), "edits")
+    created = states.where("numero_lote is not null").groupBy(F.col("_link_p").alias("produto_id"), "numero_lote").agg(F.min_by("recebido_em", "seq").alias("entrou"))
+    changed = corrections.lot_quantities(corrections.lot_changes(states), t.lotes).join(created, ["produto_id", "numero_lote"], "left")
+    lots = kept(corrections.lots_with(changed.withColumn("vence", F.lit(None).cast("date")), t.lotes), "lots-after")
+    ids = lots.where("produto_id is not null").groupBy("produto_id", "numero_lote").agg(F.min("id").alias("_lot"))
+    latest = corrections.latest_edits(states)
+    edited = kept(corrections.edited_ledger(t.movimentacoes, latest, ids), "edited-ledger")
+    products = latest.select("produto_id").union(states.select("_b_produto_id")).where("produto_id is not null").distinct()
+    affected = edited.join(products.withColumn("_scope", F.lit(True)), "produto_id", "left").withColumn("_scope", F.coalesce("_scope", F.lit(False)))
+    closing = ledger.current_stock(affected.where("_scope"), t.estoques.join(products, "produto_id", "left_semi"))
+    audited = request_log.edit_balances(states, t.movimentacoes, t.estoques)
+    return write_tables(
+        {
+            "movimentacoes": request_log.replay_wanted(affected, t.estoques).select(t.movimentacoes.columns),
+            "lotes": lots,
+            "estoques": posting.apply_balances(t.estoques, closing.select("produto_id", F.col("estoque_atual").alias("_new"))),
+            "logs_auditoria": corrections.edit_images(audited, t.produtos),
+        },
+        target,
+    )
+
+
+def _log(t: Tables) -> request_log.Log:
+    return request_log.Log(t.movement_requests, t.movimentacoes, t.estoques, t.produtos, t.lotes)
 
 
 def process_movement_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Each request of the log with its outcome and its product's closing balance after the whole log."""
-    from stockroom.operators import lots
+    """What became of each request of the log, and its product's stock before and after it."""
+    return _log(Tables(spark, root)).outcomes()
 
-    t = Tables(spark, root)
-    rec = lots.record_movements(t.movement_requests, t.estoques, t.produtos, t.lotes).persist()
-    closing = ledger.current_stock(processed_ledger(t, rec), t.estoques).select("produto_id", F.col("estoque_atual").alias("estoque_final"))
-    return request_log_outcomes(t, rec).join(closing, "produto_id", "left").select(
-        "seq", "acao", "status", "motivo", "movimentacao_id", "produto_id", "estoque_final"
-    )
 
+def write_processed_requests(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+    """Ledger, lots, stock and audit rows after the whole log."""
+    log = _log(Tables(spark, root))
+    lots = log.new_lots()
+    return write_tables({"movimentacoes": log.new_ledger(lots), "lotes": lots, "estoques": log.new_stock(), "logs_auditoria": log.audit()}, target)
 
-def write_edits(spark: SparkSession, root: str, target: str) -> dict[str, str]:
-    """Rewrite edited movements (old and new products replayed), adjust lots and stock, audit each edit."""
+
+def audit_entries(spark: SparkSession, root: str) -> DataFrame:
+    """The audit trail: who deleted, edited or imported movements, when, and with what before and after.
+
+    Deletions see earlier deletions, and edits see earlier edits.
+    """
     t = Tables(spark, root)
-    states = corrections.edit_states(t.movement_requests, t.movimentacoes, t.lotes).persist()
-    last = states.groupBy("movimentacao_id").agg(F.max("seq").alias("seq"))
-    final = states.join(last, ["movimentacao_id", "seq"]).select(
-        F.col("movimentacao_id").alias("id"), *[F.col(c).alias(f"_n_{c}") for c in corrections.EDIT_FIELDS], F.col("_o_produto_id").alias("_old_p")
-    )
-    edited = t.movimentacoes.join(final, "id", "left").select(
-        *[F.coalesce(f"_n_{c}", c).alias(c) if c in corrections.EDIT_FIELDS else F.col(c) for c in t.movimentacoes.columns]
-    )
-    affected = final.select(F.col("_n_produto_id").alias("produto_id")).unionByName(final.select(F.col("_old_p").alias("produto_id"))).distinct()
-    replayed = ledger.replay_ledger(edited.join(affected, "produto_id", "left_semi"), t.estoques).select(
-        "id", F.col("estoque_anterior").alias("_a"), F.col("estoque_posterior").alias("_p")
-    )
-    moves = edited.join(replayed, "id", "left").select(
-        *[
-            F.coalesce("_a", "estoque_anterior").alias(c) if c == "estoque_anterior"
-            else F.coalesce("_p", "estoque_posterior").alias(c) if c == "estoque_posterior"
-            else F.col(c)
-            for c in t.movimentacoes.columns
-        ]
-    )
-    lot_q = corrections.edited_lot_quantities(states, t.lotes)
-    lots = t.lotes.join(lot_q.select("produto_id", "numero_lote", F.col("quantidade").alias("_q")), ["produto_id", "numero_lote"], "left").select(
-        *[F.coalesce("_q", "quantidade").alias(c) if c == "quantidade" else F.col(c) for c in t.lotes.columns]
-    )
-    created = lot_q.filter(F.col("lote_id").isNull()).select(
-        F.xxhash64("produto_id", "numero_lote").alias("id"), "produto_id", "numero_lote", F.lit(None).cast("date").alias("validade"),
-        "quantidade", F.lit(None).cast("timestamp").alias("data_entrada"),
-    )
-    closing = ledger.current_stock(edited.join(affected, "produto_id", "left_semi"), t.estoques.join(affected, "produto_id", "left_semi"))
-    stock = t.estoques.join(closing.select("produto_id", F.col("estoque_atual").alias("_new")), "produto_id", "full").select(
-        "produto_id", "estoque_inicial", F.coalesce("_new", "quantidade_atual").cast(QTY).alias("quantidade_atual"),
-        "estoque_minimo", "estoque_maximo", "updated_at",
-    )
-    try:
-        return write_tables(
-            {"movimentacoes": moves, "lotes": lots.unionByName(created), "estoques": stock, "logs_auditoria": corrections.edit_audit(states)},
-            target,
-        )
-    finally:
-        states.unpersist()
+    deleted = deletion_audit(t, kept(corrections.delete_movements(t.movement_requests, t.movimentacoes, t.estoques), "deletions"))
+    states = kept(corrections.edit_states(t.movement_requests, t.movimentacoes, t.lotes), "edits")
+    edited = corrections.edit_images(request_log.edit_balances(states, t.movimentacoes, t.estoques), t.produtos)
+    outcomes = kept(ingest.import_movements(t.import_rows, t.produtos, t.estoques), "imports")
+    imported = ingest.import_audit(ingest.import_summary(outcomes)).drop("usuario_id", "criado_em")
+    head = F.min_by(F.struct("usuario_id", F.col("recebido_em").alias("criado_em")), "linha")
+    heads = outcomes.groupBy(F.col("importacao_id").alias("chave")).agg(head.alias("h")).select("chave", "h.*")
+    return deleted.unionByName(edited).unionByName(imported.join(heads, "chave"))
+
+
+def write_audit(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+    """The audit trail as a table of its own."""
+    return write_tables({"logs_auditoria": audit_entries(spark, root)}, target)

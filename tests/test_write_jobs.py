@@ -33,7 +33,7 @@ def test_deletions_remove_rows_and_replay(spark, sf001, tmp_path):
     gone = corrections.delete_movements(spark, sf001).filter(F.col("status") == corr_ops.DELETED).count()
     assert out.movimentacoes.count() == src.movimentacoes.count() - gone
     assert out.logs_auditoria.count() == gone
-    asked = {str(r.movimentacao_id): (r.responsavel_id, r.recebido_em) for r in src.movement_requests.filter("acao = 'excluir'").orderBy(F.desc("seq")).collect()}
+    asked = {str(r.seq): (r.responsavel_id, r.recebido_em) for r in src.movement_requests.filter("acao = 'excluir'").collect()}
     assert all((r.usuario_id, r.criado_em) == asked[r.chave] for r in out.logs_auditoria.collect())
 
 
