@@ -11,12 +11,19 @@ what came before, so segments are independent and are spread over
 partitions by (product, segment).  The segment key is found with a chunked
 prefix scan (``scan.last_marker``), not a per-product window.  Requests that
 are rejected on their own fields pass through the fold unchanged.
+
+A product with very many requests may still have few resets.  Its segments are
+cut into pieces, and each piece is summed up to its total and its lowest running
+total.  Rejections only leave more stock than if everything were accepted, so a
+piece whose lowest point stays above zero even then has no rejection: the fold
+takes its total as one step, and its rows get their balances in parallel.  Only
+the rows of pieces that might overdraw are worked through in order.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -24,7 +31,7 @@ from stockroom.functions.movement_types import ISSUE, RECEIPT, RESET, movement_t
 from stockroom.functions.parsing import from_milli, movement_timestamp, parse_number, to_milli
 from stockroom.operators.scan import last_marker
 from stockroom.schemas import QTY
-from stockroom.session import ship_by_value
+from stockroom.session import kept, ship_by_value
 
 ship_by_value(__name__)
 
@@ -36,6 +43,8 @@ INSUFFICIENT = "Estoque insuficiente"
 
 # Width of a seq chunk in the segment scan; a chunk holds at most this many rows.
 SEQ_CHUNK = 1 << 20
+# Products with more requests than this are worked through in pieces.
+MANY = 1 << 20
 
 
 def _fold_batches(batches):
@@ -81,7 +90,56 @@ def _fold_batches(batches):
         yield pa.RecordBatch.from_arrays(cols, names=list(names) + ["_before", "_after", "_ok"])
 
 
-def fold_in_order(events: DataFrame, seeds: DataFrame, order: list[str], chunk: Column) -> DataFrame:
+def _in_order(rows: DataFrame, order: list[str], more: tuple[str, ...] = ()) -> DataFrame:
+    """Run the fold over rows with ``_seg``: within a (product, segment) its seed comes first, then rows in order."""
+    # Stock seeds have null order values.
+    rows = rows.repartition("produto_id", "_seg").sortWithinPartitions(
+        F.col("produto_id").asc_nulls_first(),
+        F.col("_seg").asc_nulls_first(),
+        *[F.col(c).asc_nulls_first() for c in (*more, *order)],
+        F.col("_kind").asc(),
+    )
+    out_schema = StructType(
+        rows.schema.fields
+        + [StructField("_before", LongType()), StructField("_after", LongType()), StructField("_ok", BooleanType())]
+    )
+    return rows.mapInArrow(_fold_batches, out_schema)
+
+
+def fold_in_pieces(rows: DataFrame, order: list[str], piece: Column) -> DataFrame:
+    """As ``_in_order``, but only pieces that might overdraw are worked through row by row.
+
+    ``piece`` must not decrease in order; seeds are in the first piece of their segment.
+    """
+    key = ["produto_id", "_seg", "_piece"]
+    delta = F.when(F.col("_kind").isin(KIND_ADD, KIND_SEED), F.col("_amt")).when(F.col("_kind") == KIND_SUB, -F.col("_amt")).otherwise(F.lit(0))
+    upto = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in order], "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_piece", F.coalesce(piece, F.lit(-1 << 62))).withColumn("_delta", delta)
+    rows = kept(rows.withColumn("_run", F.sum("_delta").over(upto)), "pieces")
+    earlier = Window.partitionBy("produto_id", "_seg").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*key).agg(F.sum("_delta").alias("_total"), F.min("_run").alias("_low"))
+    safe = F.coalesce(F.sum("_total").over(earlier), F.lit(0)) + F.col("_low") >= 0
+    sums = kept(sums.withColumn("_safe", safe), "piece-sums")
+    # Segments are matched null-safely: the first one of a product has none.
+    same = [F.col("produto_id") == F.col("_p"), F.col("_seg").eqNullSafe(F.col("_s")), F.col("_piece") == F.col("_c")]
+    own = [F.col(a).alias(b) for a, b in zip(key, ("_p", "_s", "_c"))]
+    risky = rows.join(sums.where("not _safe").select(*own), same, "left_semi").withColumn("_sum", F.lit(False))
+    steps = sums.where("_safe").select(*key, F.lit(KIND_ADD).alias("_kind"), F.col("_total").alias("_amt"), F.lit(True).alias("_sum"))
+    folded = kept(_in_order(risky.unionByName(steps, allowMissingColumns=True), order, ("_piece",)), "folded-pieces")
+    start = folded.where("_sum").select(*own, F.col("_before").alias("_enter"))
+    balance = F.col("_enter") + F.col("_run")
+    done = rows.join(start, same).withColumns(
+        {
+            "_before": balance - F.col("_delta"), "_after": F.when(F.col("_kind") == KIND_SET, F.col("_amt")).otherwise(balance),
+            "_ok": F.lit(True), "_sum": F.lit(False),
+        }
+    )
+    rejected = F.col("_kind") == KIND_REJECTED
+    done = done.withColumns({c: F.when(~rejected, F.col(c)) for c in ("_before", "_after")} | {"_ok": ~rejected}).drop("_p", "_s", "_c", "_enter")
+    return done.unionByName(folded.where("not _sum")).drop("_piece", "_delta", "_run", "_sum")
+
+
+def fold_in_order(events: DataFrame, seeds: DataFrame, order: list[str], chunk: Column, many: int = MANY) -> DataFrame:
     """Run the overdraft fold.
 
     ``events``: produto_id, the ``order`` columns, ``_kind``, ``_amt``
@@ -111,19 +169,14 @@ def fold_in_order(events: DataFrame, seeds: DataFrame, order: list[str], chunk:
     ).drop("_copy")
     stock_rows = seeds.select("produto_id", F.lit(KIND_SEED).alias("_kind"), F.col("_amt").cast("long"))
     rows = live.unionByName(stock_rows, allowMissingColumns=True)
-    # Within a (product, segment): its seed first (stock seeds have null order
-    # values), then rows in order.
-    rows = rows.repartition("produto_id", "_seg").sortWithinPartitions(
-        F.col("produto_id").asc_nulls_first(),
-        F.col("_seg").asc_nulls_first(),
-        *[F.col(c).asc_nulls_first() for c in order],
-        F.col("_kind").asc(),
-    )
-    out_schema = StructType(
-        rows.schema.fields
-        + [StructField("_before", LongType()), StructField("_after", LongType()), StructField("_ok", BooleanType())]
-    )
-    return rows.mapInArrow(_fold_batches, out_schema).filter(F.col("_kind") != KIND_SEED).drop("_seg")
+    # At most one product for every ``many`` rows, so this table is small.
+    busy = [r.produto_id for r in events.where("produto_id is not null").groupBy("produto_id").count().where(F.col("count") > many).select("produto_id").collect()]
+    if not busy:
+        folded = _in_order(rows, order)
+    else:
+        is_busy = F.coalesce(F.col("produto_id").isin(busy), F.lit(False))
+        folded = _in_order(rows.where(~is_busy), order).unionByName(fold_in_pieces(rows.where(is_busy), order, chunk))
+    return folded.filter(F.col("_kind") != KIND_SEED).drop("_seg")
 
 
 def _known_products(products: DataFrame) -> DataFrame:
@@ -168,7 +221,9 @@ def classify_post_requests(requests: DataFrame, products: DataFrame) -> DataFram
     )
 
 
-def post_movements(requests: DataFrame, stock: DataFrame, products: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def post_movements(
+    requests: DataFrame, stock: DataFrame, products: DataFrame, keep: list[str] | None = None, many: int = MANY, chunk: int = SEQ_CHUNK
+) -> DataFrame:
     """Post 'lancar' requests in seq order from current stock, rejecting overdrafts.
 
     One row per request: seq, produto_id, tipo, status ('aceito' or
@@ -179,7 +234,7 @@ def post_movements(requests: DataFrame, stock: DataFrame, products: DataFrame, k
     ev = classify_post_requests(requests, products).select(
         "seq", "produto_id", "_tipo", "_q", "_motivo", "_kind", "_amt", "_data", *keep
     )
-    folded = fold_in_order(ev, stock_seeds(stock), ["seq"], F.floor(F.col("seq") / F.lit(SEQ_CHUNK)).cast("long"))
+    folded = fold_in_order(ev, stock_seeds(stock), ["seq"], F.floor(F.col("seq") / F.lit(chunk)).cast("long"), many)
     return folded.select(
         "seq",
         "produto_id",
