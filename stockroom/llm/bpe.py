@@ -22,6 +22,7 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pandas as pd
 import regex
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +33,8 @@ ship_by_value(__name__)
 
 #: The split pattern of byte-level vocabularies.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-#: Distinct words that a task remembers before it starts afresh.
-REMEMBERED = 700_000
+#: Distinct words that a task remembers before it starts afresh, and the longest of them in characters.
+REMEMBERED, LONG_WORD = 700_000, 100
 #: Texts whose ids and decoded strings a task holds at once.
 ROWS_AT_ONCE = 250
 
@@ -113,7 +114,9 @@ class Encoder(dict):
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = np.array(merge_word(word, self.vocabulary), "<i4").tobytes()
+        ids = np.array(merge_word(word, self.vocabulary), "<i4").tobytes()
+        if len(word) <= LONG_WORD:
+            self[word] = ids
         return ids
 
     def words(self, text: str) -> bytes:
@@ -136,19 +139,33 @@ def small(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield from (rows.iloc[i : i + ROWS_AT_ONCE] for i in range(0, len(rows), ROWS_AT_ONCE))
 
 
+def shared_vocabulary(spark: SparkSession, path: str) -> Broadcast:
+    """A tokenizer file's contents as plain dictionaries and lists, which workers can read without this package."""
+    # One tokenizer file: its size is fixed.
+    return spark.sparkContext.broadcast({"vocabulary": vars(read_vocabulary(path))})
+
+
+def worker_encoder(shared: Broadcast) -> Encoder:
+    """The worker's encoder, kept beside the vocabulary with the words it remembers, from task to task."""
+    kept = shared.value
+    if "encoder" not in kept:
+        kept["encoder"] = Encoder(Vocabulary(**kept["vocabulary"]))
+    return kept["encoder"]
+
+
 def encoder(spark: SparkSession, path: str):
     """Column functions (encode, decode): text to an array of ids and back."""
-    # One tokenizer file: its size is fixed.  A worker keeps it, and the words it remembers, from task to task.
-    shared = spark.sparkContext.broadcast(Encoder(read_vocabulary(path)))
+    shared = shared_vocabulary(spark, path)
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        words = worker_encoder(shared)
         for texts in small(batches):
-            yield pd.Series([shared.value.encode(t or "") for t in texts], dtype=object)
+            yield pd.Series([words.encode(t or "") for t in texts], dtype=object)
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        strings = np.array(shared.value.vocabulary.strings, object)
+        strings = np.array(shared.value["vocabulary"]["strings"], object)
         for rows in small(batches):
             yield pd.Series([b"".join(strings[ids].tolist()).decode("utf-8", "replace") for ids in rows], dtype=object)
 
@@ -157,13 +174,13 @@ def encoder(spark: SparkSession, path: str):
 
 def round_trip(spark: SparkSession, path: str):
     """Column function: text to a struct of its ids and the text decoded from them, in one pass."""
-    shared = spark.sparkContext.broadcast(Encoder(read_vocabulary(path)))
+    shared = shared_vocabulary(spark, path)
 
     @F.pandas_udf("ids array<int>, decoded string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        strings = np.array(shared.value.vocabulary.strings, object)
+        words, strings = worker_encoder(shared), np.array(shared.value["vocabulary"]["strings"], object)
         for texts in small(batches):
-            ids = [shared.value.encode(t or "") for t in texts]
+            ids = [words.encode(t or "") for t in texts]
             decoded = [b"".join(strings[i].tolist()).decode("utf-8", "replace") for i in ids]
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
 

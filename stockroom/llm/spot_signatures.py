@@ -33,7 +33,7 @@ ANCHORS = (
 ).split()
 ANCHOR = "\x01"
 BUCKET_ROWS = 2_000
-MOST_BUCKETS = 256
+MOST_BUCKETS = 4096
 
 
 def with_signatures(rows: DataFrame, columns: dict[str, str], chain: int = 2) -> DataFrame:
@@ -87,22 +87,26 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
 def with_next(docs: DataFrame) -> DataFrame:
     """(doc_id, text, next_text): each text beside that of the next smaller doc_id; the smallest is followed by the largest.
 
+    Rows without an id come after the smallest, in an order given by their
+    texts.  Rows with one id follow each other in any order.
+
     Rows are dealt into ranges of ids, and the largest id of each range also
     goes to the range above, so one shuffle of the texts suffices.
     """
-    docs = docs.select("doc_id", text_or_empty().alias("text")).where("doc_id is not null")
+    without_id = F.lit(-1 << 63) + F.shiftrightunsigned(F.xxhash64(text_or_empty()), 2)
+    docs = docs.select("doc_id", text_or_empty().alias("text"), F.coalesce("doc_id", without_id).alias("at"))
     n = min(MOST_BUCKETS, 1 + docs.count() // BUCKET_ROWS)
     shares = F.array(*(F.lit((i + 1) / n) for i in range(n)))
-    bounds = docs.agg(F.percentile_approx("doc_id", shares, 10_000).alias("b"), F.max("doc_id").alias("top")).first()
+    bounds = docs.agg(F.percentile_approx("at", shares, 10_000).alias("b"), F.max("at").alias("top")).first()
     if bounds.top is None:
-        return docs.withColumn("next_text", F.col("text"))
+        return docs.drop("at").withColumn("next_text", F.col("text"))
     tops = sorted({*(bounds.b or ()), bounds.top})
     table = F.array(*(F.lit(b).cast("long") for b in tops))
-    own = F.size(F.filter(table, lambda b: b < F.col("doc_id")))
-    above = F.when(F.array_contains(table, F.col("doc_id")), F.array(own, (own + 1) % len(tops))).otherwise(F.array(own))
-    dealt = docs.select("doc_id", "text", F.posexplode(above).alias("guest", "range"))
+    own = F.size(F.filter(table, lambda b: b < F.col("at")))
+    above = F.when(F.array_contains(table, F.col("at")), F.array(own, (own + 1) % len(tops))).otherwise(F.array(own))
+    dealt = docs.select("doc_id", "text", "at", F.posexplode(above).alias("guest", "range"))
     # A guest from the range below is the smallest there; the lowest range is visited by the largest id.
-    order = Window.partitionBy("range").orderBy("guest", F.desc("doc_id"))
+    order = Window.partitionBy("range").orderBy("guest", F.desc("at"))
     return dealt.withColumn("next_text", F.lead("text").over(order)).where("guest = 0").select("doc_id", "text", "next_text")
 
 

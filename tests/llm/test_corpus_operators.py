@@ -1,5 +1,8 @@
 """Operators that compare or count over the whole corpus, against brute force."""
 
+import os
+import subprocess
+import sys
 from collections import defaultdict
 
 import numpy as np
@@ -229,3 +232,45 @@ def test_toxic_words_inside_longer_ones():
     for insult in ("l'idiot", "l’idiot", "vollidiot", "end.idiot", "x" * 30 + "idiot" + "x" * 30):
         assert scorer.score([f"{clean} {insult} {clean}"])[0] > toxicity.TOXIC_AT, insult
     assert scorer.score([f"{clean} {'x' * 65} {clean}"])[0] < 0.5
+
+
+def test_rows_without_an_id_are_mixed_one_by_one(spark):
+    # Equal sizes and no ids: each row must still be drawn on its own.
+    docs = spark.createDataFrame([(None, " ".join(["w"] * 10), "b" if i % 2 else "a", i) for i in range(400)], "doc_id long, text string, source string, _row int")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    assert mixed.columns == docs.columns
+    words = {r.source: 10 * r["count"] for r in mixed.groupBy("source").count().collect()}
+    # Weights 1 and 2 share the 4,000 words of both sources.
+    assert abs(words["a"] - 4000 / 3) <= 10 and abs(words["b"] - 8000 / 3) <= 10
+
+
+def test_column_names_of_the_stages_may_be_taken(spark):
+    docs = documents(spark).withColumnsRenamed({"fp": "_row", "size": "_copies"})
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "")
+    assert kept.columns == docs.columns and {r["_row"] for r in kept.collect()} == {r["_row"] for r in docs.collect()}
+    assert corpus_pipeline.mix_to_weights(spark, docs, "").columns == docs.columns
+
+
+def test_fingerprints_of_rows_without_an_id(spark, tmp_path):
+    docs = documents(spark).selectExpr("if(doc_id % 3 = 0, null, doc_id) as doc_id", "text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = spot_signatures.compare_edits(spark, str(tmp_path)).collect()
+    texts = [r.text or "" for r in docs.collect()]
+    assert sorted(r.n_chars for r in got) == sorted(map(len, texts))
+    assert sum(r.doc_id is None for r in got) == sum(i % 3 == 0 for i in range(len(texts)))
+
+
+def test_encoding_where_workers_lack_the_package(tmp_path):
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    script = f"""
+import sys
+sys.path.insert(0, {root!r})
+from stockroom.session import local_session
+from stockroom.llm import bpe
+spark = local_session(1)
+docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+print("decoded:", bpe.encode_documents(docs, bpe.tokenizer_file()).first().decoded)
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=200)
+    assert "decoded: some words" in done.stdout, done.stderr[-2000:]
