@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import bpe, mixing, quality, secrets, simhash
-from stockroom.llm.tables import load
+from stockroom.llm.tables import load, with_row_numbers
 from stockroom.session import kept, work_dir
 
 #: Texts below this probability of being good are rejected; unsure ones stay.
@@ -32,11 +32,11 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Rows are told apart by numbers of their own, as ids can repeat or be null.
     They are written with them, because numbers given anew could differ.
     """
-    rows = kept(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
-    chosen = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
-    return rows.join(chosen, "_row", "left_semi").select(docs.columns)
+    rows, row = with_row_numbers(docs)
+    groups = simhash.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row]
+    chosen = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(first.alias(row))
+    return rows.join(chosen, row, "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,12 +46,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document as often as the mix takes it; rows that repeat or lack an id are taken alike."""
-    taken = mixing.mix(docs).where("copies > 0")
-    taken = taken.groupBy(*(F.col(c).alias(f"_{c}") for c in ("doc_id", "source", "size"))).agg(F.max("copies").alias("_copies"))
-    same = [docs["doc_id"].eqNullSafe(taken["_doc_id"]), docs["source"].eqNullSafe(taken["_source"]), mixing.word_count() == taken["_size"]]
-    mixed = docs.join(taken, same).withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
-    return mixed.select(docs.columns)
+    """Repeat each document as often as the mix takes it; every row is drawn by a number of its own."""
+    rows, row = with_row_numbers(docs)
+    taken = mixing.mix(rows.select(F.col(row).alias("doc_id"), "source", "text")).where("copies > 0")
+    copies = taken.select(F.col("doc_id").alias(row), F.sequence(F.lit(1), "copies").alias(f"{row}_copies"))
+    return rows.join(copies, row).select(*docs.columns, F.explode(f"{row}_copies").alias(f"{row}_copy")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
