@@ -40,7 +40,7 @@ END = 1
 #: Characters of text in a group of documents, on average.
 GROUP_CHARS = 1 << 21
 #: Longer words are not remembered, and no more than this many at once.
-LONG_WORD, REMEMBERED = 60, 400_000
+LONG_WORD, REMEMBERED = 60, 500_000
 #: Small letters before this one are their own normal form.
 PLAIN_BELOW = "\u0250"
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -86,12 +86,17 @@ class Words(dict):
             self.aside = dict(self)
             self.clear()
         new = [w for w in words if w not in self and len(w) <= LONG_WORD]
-        self.update((w, self.aside[w]) for w in new if w in self.aside)
-        forms = {w: simpler(w) for w in new if w not in self.aside}
+        if self.aside:
+            self.update((w, self.aside[w]) for w in new if w in self.aside)
+            new = [w for w in new if w not in self]
+        # Most words are plain already; the others are put together from simpler ones.
+        plain = {w for w in new if w.isalpha() and w.islower()}
+        forms = {w: simpler(w) for w in new if w not in plain}
         parts = {p for form in forms.values() for p in form if p not in self}
-        plain = [p for p in parts if p.isalpha() and p.islower() and max(p) < PLAIN_BELOW]
-        self.update(zip(plain, self.encoded(plain, self.bare)))
-        others = [*parts.difference(plain)]
+        plain.update(p for p in parts if p.isalpha() and p.islower())
+        bare = [p for p in plain if p.isascii() or max(p) < PLAIN_BELOW]
+        self.update(zip(bare, self.encoded(bare, self.bare)))
+        others = [*(plain | parts).difference(bare)]
         self.update(zip(others, self.encoded(others, self.tokenizer)))
         self.update((w, self[a] + self[b]) for w, (a, b) in forms.items() if b or w != a)
 
