@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
+from stockroom.llm.bpe import printable_bytes
 from stockroom.llm.tables import load, text_or_empty
 from stockroom.session import ship_by_value
 
@@ -43,16 +44,11 @@ GROUP_CHARS = 1 << 21
 LONG_WORD, REMEMBERED = 60, 500_000
 #: Small letters before this one are their own normal form.
 PLAIN_BELOW = "\u0250"
+#: How byte-level vocabularies write the bytes of a word.
+PRINTED = {byte: ord(c) for c, byte in printable_bytes().items()}
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-def without_rules(tokenizer: Tokenizer) -> Tokenizer:
-    """A copy for words of plain small letters, which needn't be normalised or split."""
-    bare = Tokenizer(tokenizer.model)
-    bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-    return bare
-
-
 def simpler(word: str) -> tuple[str, str]:
     """Two words that have the same ids together: the tokenizer lowers letters and parts them from punctuation."""
     stem = word.rstrip(".,;:!?")
@@ -69,14 +65,19 @@ class Words(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer, self.bare, self.aside = tokenizer, without_rules(tokenizer), {}
-        self.kind = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.tokenizer, self.model, self.aside = tokenizer, tokenizer.model, {}
+        self.kind, self.code = ("<u2", "H") if tokenizer.get_vocab_size() <= 1 << 16 else ("<u4", "I")
 
     def __missing__(self, word: str) -> bytes:
-        return self.encoded([word], self.tokenizer)[0]
+        return self.encoded([word])[0]
+
+    def merged(self, word: str) -> bytes:
+        """Ids of a word of plain small letters, which needn't be normalised or split: the tokenizer's model alone gives them."""
+        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(PRINTED)
+        return array(self.code, [t.id for t in self.model.tokenize(spelled)]).tobytes()
 
-    def encoded(self, words: list[str], tokenizer: Tokenizer) -> list[bytes]:
-        found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    def encoded(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids, of = np.array(found.ids, self.kind), np.array(found.word_ids, np.int64)
         ends, all_ids = (np.searchsorted(of, np.arange(len(words) + 1)) * ids.itemsize).tolist(), ids.tobytes()
         return [all_ids[a:b] for a, b in zip(ends, ends[1:])]
@@ -95,9 +96,9 @@ class Words(dict):
         parts = {p for form in forms.values() for p in form if p not in self}
         plain.update(p for p in parts if p.isalpha() and p.islower())
         bare = [p for p in plain if p.isascii() or max(p) < PLAIN_BELOW]
-        self.update(zip(bare, self.encoded(bare, self.bare)))
+        self.update((p, self.merged(p)) for p in bare)
         others = [*(plain | parts).difference(bare)]
-        self.update(zip(others, self.encoded(others, self.tokenizer)))
+        self.update(zip(others, self.encoded(others)))
         self.update((w, self[a] + self[b]) for w, (a, b) in forms.items() if b or w != a)
 
     def pieces(self, texts: list[str]) -> list[list[bytes]]:
