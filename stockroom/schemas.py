@@ -107,10 +107,11 @@ TABLES: dict[str, StructType] = {
     "movement_requests": MOVEMENT_REQUESTS,
     "product_changes": PRODUCT_CHANGES,
     "user_changes": USER_CHANGES,
-    "usuarios_rede": USUARIOS,
-    "user_changes_rede": USER_CHANGES,
     "sheet_grid": SHEET_GRID,
 }
 
 # The tables that hold the inventory itself (what a snapshot dumps).
 STORED_TABLES = ("produtos", "medicamentos", "materiais", "estoques", "lotes", "movimentacoes", "usuarios")
+
+#: The network-wide user directory, kept apart from the tables of one pharmacy.
+NETWORK_TABLES = {"usuarios_rede": USUARIOS, "user_changes_rede": USER_CHANGES}

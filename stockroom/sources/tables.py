@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.schemas import TABLES
+from stockroom.schemas import NETWORK_TABLES, TABLES
 
 
 def table_path(root: str, name: str) -> str:
@@ -22,7 +22,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one stored table with its declared schema."""
-    schema = TABLES.get(name)
+    schema = (TABLES | NETWORK_TABLES).get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
