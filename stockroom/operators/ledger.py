@@ -120,6 +120,12 @@ def replay_ledger(movements: DataFrame, stock: DataFrame, keep: list[str] | None
     )
 
 
+def daily_closings(movements: DataFrame, stock: DataFrame) -> DataFrame:
+    """produto_id, dia (UTC) and saldo: the balance at the end of each day with movements."""
+    _, days = _day_scan(movements, stock, ["id", "produto_id"])
+    return days.select("produto_id", F.col("_day").alias("dia"), F.col("_close").cast(QTY).alias("saldo"))
+
+
 def closing_balances(movements: DataFrame, stock: DataFrame) -> DataFrame:
     """produto_id, closing balance after the last movement, movement count."""
     _, days = _day_scan(movements, stock, ["id", "produto_id"])
