@@ -19,7 +19,6 @@ from stockroom.schemas import QTY
 
 SUM = "decimal(28,3)"
 _UNB = Window.unboundedPreceding
-_END = Window.unboundedFollowing
 
 #: Forecast methods that compete on past months: plain means over the last
 #: months, and exponential smoothing with these weights of the latest month.
@@ -185,14 +184,18 @@ def trace_issues_to_receipts(movements: DataFrame, stock: DataFrame, rows_per_pi
     first = {c: F.min_by(c, F.when(F.col(c).isNotNull(), F.col("_end"))) for c in ("_supply", "_use")}
     borders = ends.groupBy("produto_id", "_piece").agg(F.max("_end").alias("_top"), *[f.alias(f"{c}_first") for c, f in first.items()])
     by_piece = Window.partitionBy("produto_id").orderBy("_piece")
+    later = Window.partitionBy("produto_id").orderBy(F.desc("_piece")).rowsBetween(_UNB, -1)
     borders = borders.select(
         "produto_id", "_piece", F.coalesce(F.max("_top").over(by_piece.rowsBetween(_UNB, -1)), F.lit(0)).alias("_floor"),
-        *[F.first(f"{c}_first", True).over(by_piece.rowsBetween(1, _END)).alias(f"{c}_later") for c in first],
+        *[F.last(f"{c}_first", True).over(later).alias(f"{c}_later") for c in first],
     )
-    in_piece = Window.partitionBy("produto_id", "_piece").orderBy("_end")
-    cut = ends.withColumn("_start", F.lag("_end").over(in_piece))
+    # Looking ahead is done in descending order, where frames grow row by row; by range, as a
+    # supply and a use can end at the same unit.
+    piece_rows = Window.partitionBy("produto_id", "_piece")
+    ahead = piece_rows.orderBy(F.desc("_end")).rangeBetween(_UNB, Window.currentRow)
+    cut = ends.withColumn("_start", F.lag("_end").over(piece_rows.orderBy("_end")))
     for c in first:
-        cut = cut.withColumn(f"{c}_next", F.first(c, True).over(in_piece.rowsBetween(0, _END)))
+        cut = cut.withColumn(f"{c}_next", F.last(c, True).over(ahead))
     cut = cut.join(borders, ["produto_id", "_piece"])
     supply, use = F.coalesce("_supply_next", "_supply_later"), F.coalesce("_use_next", "_use_later")
     units = F.col("_end") - F.coalesce("_start", "_floor")
