@@ -16,6 +16,7 @@ from stockroom.functions.movement_types import ISSUE
 from stockroom.functions.parsing import day_start, utc_date
 from stockroom.operators.ledger import daily_closings, opening_stock, replay_ledger
 from stockroom.schemas import QTY
+from stockroom.session import kept
 
 SUM = "decimal(28,3)"
 _UNB = Window.unboundedPreceding
@@ -162,6 +163,7 @@ def trace_issues_to_receipts(movements: DataFrame, stock: DataFrame, rows_per_pi
         F.lit("0001-01-01").cast("date").alias("_day"), F.col("_opening").cast(SUM).alias("_change"),
     )
     moved = moved.unionByName(opening).where("_change != 0").withColumn("_up", F.col("_change") > 0).withColumn("_units", F.abs("_change"))
+    moved = kept(moved, "balance-changes")  # read twice below, but replayed once
 
     # Where each supply or use ends on its line: running sums per day, then over days.
     in_day = Window.partitionBy("produto_id", "_day", "_up").orderBy("data", "id").rowsBetween(_UNB, 0)
@@ -180,6 +182,7 @@ def trace_issues_to_receipts(movements: DataFrame, stock: DataFrame, rows_per_pi
         "produto_id", F.least(piece, F.col("_pieces")).alias("_piece"), "_end",
         F.when(F.col("_up"), who).alias("_supply"), F.when(~F.col("_up"), who).alias("_use"),
     )
+    ends = kept(ends, "unit-lines")
 
     first = {c: F.min_by(c, F.when(F.col(c).isNotNull(), F.col("_end"))) for c in ("_supply", "_use")}
     borders = ends.groupBy("produto_id", "_piece").agg(F.max("_end").alias("_top"), *[f.alias(f"{c}_first") for c, f in first.items()])
