@@ -1,12 +1,11 @@
 """Structured Streaming import of movement uploads.
 
-All rows of an upload arrive in the same micro-batch; rows are keyed by
-product and folded in (recebido_em, importacao_id, linha) order with the
-same per-product state as ``streaming.posting``, so balances carry from
-upload to upload.  A row counts once however often and whenever it is
-delivered: the keys of all rows seen are kept in the stream's state, one small
-key for each row.  Each micro-batch's outcomes, history and
-audit rows are written by ``foreachBatch`` into folders named by batch id,
+All rows of an upload arrive in the same micro-batch, which is imported like stored
+uploads (``operators.ingest``) from the balances that the batch before it left
+(``streaming.posting.Balances``), so balances carry from upload to upload.  A row
+counts once however often and whenever it is delivered: rows whose outcome an
+earlier micro-batch has written are left out.  Each micro-batch's outcomes, history
+and audit rows are written by ``foreachBatch`` into folders named by batch id,
 overwritten on a retry, so a restart never applies an upload twice.
 """
 
@@ -14,34 +13,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stockroom.operators import ingest
-from stockroom.operators.posting import stock_seeds
+from stockroom.operators.posting import apply_balances
 from stockroom.schemas import IMPORT_ROWS
-from stockroom.session import ship_by_value, work_dir
+from stockroom.session import work_dir
 from stockroom.sources.tables import Tables, table_path
-from stockroom.streaming.posting import STATE_SCHEMA, _result_schema, by_balance, stateful_fold
+from stockroom.streaming.posting import Balances
 
-ship_by_value(__name__)
 
+def not_seen(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """Rows of the batch that no earlier one has imported or rejected."""
+    if batch_id == 0:
+        return batch
+    seen = spark.read.parquet(f"{out}/outcomes").where(F.col("batch_id") < batch_id)
+    return batch.join(seen.select("importacao_id", "linha"), ["importacao_id", "linha"], "left_anti").select(batch.columns)
 
-def import_stream(rows: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:
-    v = ingest.validate_movements(rows, products)
-    ev = ingest.upload_events(v).join(stock_seeds(stock).withColumnRenamed("_amt", "_seed"), "produto_id", "left")
-    columns = ev.columns
-    fn = stateful_fold(ingest.UPLOAD_ORDER, columns)
-    return by_balance(ev, ingest.UPLOAD_ORDER).applyInPandasWithState(fn, _result_schema(ev, columns), STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
+def _writer(products: DataFrame, stock: DataFrame, out: str, checkpoint: str):
+    balances = Balances(checkpoint)
 
-def _writer(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        outcomes = ingest.upload_outcomes(batch).persist()
+        spark = batch.sparkSession
+        before = balances.before(spark, batch_id)
+        outcomes = ingest.import_movements(not_seen(spark, batch, out, batch_id), products, apply_balances(stock, before)).persist()
         history = ingest.import_summary(outcomes)
         outcomes.write.mode("overwrite").parquet(f"{out}/outcomes/batch_id={batch_id}")
         history.write.mode("overwrite").parquet(f"{out}/history/batch_id={batch_id}")
         ingest.import_audit(history).write.mode("overwrite").parquet(f"{out}/audit/batch_id={batch_id}")
         ingest.quarantine(outcomes).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        balances.write(before, ingest.accepted_balances(outcomes, ingest.UPLOAD_ORDER, F.col("status") == "importado"), batch_id)
         outcomes.unpersist()
 
     return write
@@ -49,7 +50,7 @@ def _writer(out: str):
 
 def start_import(spark: SparkSession, source: str, products: DataFrame, stock: DataFrame, out: str, checkpoint: str, files_per_trigger: int = 1):
     rows = spark.readStream.schema(IMPORT_ROWS).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
-    q = import_stream(rows, products, stock).writeStream.foreachBatch(_writer(out)).option("checkpointLocation", checkpoint)
+    q = rows.writeStream.foreachBatch(_writer(products, stock, out, checkpoint)).option("checkpointLocation", checkpoint)
     return q.trigger(availableNow=True).start()
 
 

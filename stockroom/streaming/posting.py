@@ -1,146 +1,64 @@
 """Structured Streaming posting: per-product running balances with overdraft rejection.
 
-Requests are keyed by product and folded with ``applyInPandasWithState``:
-the state is one balance per product (seeded from the stock table the first
-time a product is seen) and never expires, so back-dated requests are posted
-in arrival order like any other.  A group holds one product's rows of one
-micro-batch, so its size is bounded by the trigger's batch size; requests that
-are invalid by themselves are spread over lanes instead.  Each micro-batch
-writes its outcomes, the accepted requests as ledger rows and the new stock
-into folders named by batch id, overwritten on a retry, so a restart neither
-posts a request twice nor skips one.
+Each micro-batch is posted like a stored request log (``operators.posting``), from
+the balances that the batch before it left.  The balances of all products posted so
+far lie next to the offsets in the checkpoint, one folder for each batch, and never
+expire, so back-dated requests are posted in arrival order like any other.  The fold
+reads sorted rows as a stream, so a micro-batch may be of any size; few large ones
+cost less than many small ones.  Each micro-batch writes its outcomes, the accepted
+requests as ledger rows and the new stock into folders named by batch id,
+overwritten on a retry, so a restart neither posts a request twice nor skips one.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
-
-from stockroom.functions.parsing import from_milli
-from stockroom.operators.posting import (
-    INSUFFICIENT,
-    KIND_ADD,
-    KIND_REJECTED,
-    KIND_SET,
-    KIND_SUB,
-    apply_balances,
-    classify_post_requests,
-    last_balances,
-    ledger_rows,
-    stock_seeds,
-)
-from stockroom.schemas import MOVEMENT_REQUESTS
-from stockroom.session import ship_by_value, work_dir
-from stockroom.sources.tables import table_path
 
-ship_by_value(__name__)
+from stockroom.operators.posting import apply_balances, last_balances, ledger_rows, post_movements
+from stockroom.schemas import MOVEMENT_REQUESTS, QTY
+from stockroom.session import work_dir
+from stockroom.sources.tables import table_path
 
-STATE_SCHEMA = StructType([StructField("balance", LongType())])
-RESULT = ["_before", "_after", "_ok"]
-#: Groups over which rows that touch no balance are spread.
-LANES = 64
 LEDGER_KEEP = ["observacao", "responsavel_id", "recebido_em"]
+#: Files that a micro-batch takes when a stored feed is read through a stream.
+MANY_FILES = 1000
 
 
-def fold_group(rows: pd.DataFrame, balance: int) -> tuple[pd.DataFrame, int]:
-    """Apply one group's rows (already in order) to ``balance``; returns rows with results."""
-    kinds = rows["_kind"].tolist()
-    amts = rows["_amt"].tolist()
-    before, after, ok = [], [], []
-    for k, a in zip(kinds, amts):
-        b = a_ = None
-        good = False
-        if k == KIND_ADD:
-            b, balance = balance, balance + int(a)
-            a_, good = balance, True
-        elif k == KIND_SUB and balance - int(a) >= 0:
-            b, balance = balance, balance - int(a)
-            a_, good = balance, True
-        elif k == KIND_SET:
-            b, balance = balance, int(a)
-            a_, good = balance, True
-        before.append(b)
-        after.append(a_)
-        ok.append(good)
-    out = rows.copy()
-    out["_before"] = pd.array(before, dtype="Int64")
-    out["_after"] = pd.array(after, dtype="Int64")
-    out["_ok"] = ok
-    return out, balance
-
-
-def by_balance(events: DataFrame, order: list[str]) -> GroupedData:
-    """Group the rows of each balance; rejected rows have none and are spread by their position."""
-    rejected = F.col("_kind") == KIND_REJECTED
-    lane = F.when(rejected, F.pmod(F.xxhash64(*order), F.lit(LANES))).otherwise(-1)
-    return events.withColumn("_key", F.when(~rejected, F.col("produto_id"))).withColumn("_lane", lane).groupBy("_key", "_lane")
-
-
-def stateful_fold(order: list[str], columns: list[str]):
-    """Build the ``applyInPandasWithState`` function for a given arrival order."""
-
-    def fn(key, pdfs, state):
-        rows = pd.concat(list(pdfs), ignore_index=True).sort_values(order, kind="mergesort")
-        if state.exists:
-            balance = int(state.get[0])
-        else:
-            seed = rows["_seed"].dropna()
-            balance = int(seed.iloc[0]) if len(seed) else 0
-        out, balance = fold_group(rows, balance)
-        state.update((balance,))
-        yield out[columns + RESULT]
-
-    return fn
-
-
-def _result_schema(df: DataFrame, columns: list[str]) -> StructType:
-    fields = [df.schema[c] for c in columns]
-    return StructType(fields + [StructField("_before", LongType()), StructField("_after", LongType()), StructField("_ok", BooleanType())])
-
-
-def posting_stream(requests: DataFrame, stock: DataFrame, products: DataFrame) -> DataFrame:
-    """Streaming DataFrame of posting outcomes (thousandths balances) for a request stream."""
-    ev = classify_post_requests(requests, products)
-    seeds = stock_seeds(stock).withColumnRenamed("_amt", "_seed")
-    ev = ev.join(seeds, "produto_id", "left")
-    columns = ["seq", "produto_id", "_tipo", "_q", "_motivo", "_kind", "_amt", "_data", "_seed", *LEDGER_KEEP]
-    ev = ev.select(*columns)
-    folded = by_balance(ev, ["seq"]).applyInPandasWithState(
-        stateful_fold(["seq"], columns), _result_schema(ev, columns), STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return folded
-
-
-def posting_outcomes(folded: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Outcome rows in the batch ``post_movements`` layout."""
-    return folded.select(
-        "seq",
-        "produto_id",
-        F.col("_tipo").alias("tipo"),
-        F.when(F.col("_ok"), F.lit("aceito")).otherwise(F.lit("rejeitado")).alias("status"),
-        F.when(F.col("_ok"), F.lit(None).cast("string")).otherwise(F.coalesce("_motivo", F.lit(INSUFFICIENT))).alias("motivo"),
-        F.col("_q").alias("quantidade"),
-        from_milli("_before").alias("estoque_anterior"),
-        from_milli("_after").alias("estoque_posterior"),
-        F.col("_data").alias("data"),
-        *(keep or []),
-    )
+class Balances:
+    """Balances of all products posted so far, after each micro-batch of one checkpoint."""
+
+    def __init__(self, checkpoint: str):
+        self.folder = f"{checkpoint}/balances"
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """(produto_id, _new) as the batch before ``batch_id`` left them."""
+        if batch_id == 0:
+            return spark.createDataFrame([], f"produto_id string, _new {QTY.simpleString()}")
+        return spark.read.parquet(f"{self.folder}/batch_id={batch_id - 1}")
+
+    def write(self, before: DataFrame, posted: DataFrame, batch_id: int) -> None:
+        """Keep the balances ``posted`` (produto_id, _new) and those of the other products."""
+        rows = before.join(posted, "produto_id", "left_anti").unionByName(posted)
+        rows.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+
 
+def _writer(stock: DataFrame, products: DataFrame, out: str, checkpoint: str):
+    balances = Balances(checkpoint)
 
-def _writer(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        posted = posting_outcomes(batch, LEDGER_KEEP).persist()
+        before = balances.before(batch.sparkSession, batch_id)
+        posted = post_movements(batch, apply_balances(stock, before), products, LEDGER_KEEP).persist()
         accepted = F.col("status") == "aceito"
+        newest = last_balances(posted, ["seq"], accepted)
         parts = {
             "outcomes": posted.drop(*LEDGER_KEEP),
             "movimentacoes": ledger_rows(posted.filter(accepted)),
-            "estoques": last_balances(posted, ["seq"], accepted).withColumnRenamed("_new", "quantidade_atual"),
+            "estoques": newest.withColumnRenamed("_new", "quantidade_atual"),
         }
         for name, rows in parts.items():
             rows.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+        balances.write(before, newest, batch_id)
         posted.unpersist()
 
     return write
@@ -167,10 +85,12 @@ def read_request_stream(spark: SparkSession, source: str, files_per_trigger: int
     )
 
 
-def start_posting(spark: SparkSession, source: str, stock: DataFrame, products: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def start_posting(
+    spark: SparkSession, source: str, stock: DataFrame, products: DataFrame, out: str, checkpoint: str, available_now: bool = True, files_per_trigger: int = 1
+):
     """Start the posting stream, which writes under ``out``; returns the StreamingQuery."""
-    folded = posting_stream(read_request_stream(spark, source), stock, products)
-    w = folded.writeStream.foreachBatch(_writer(out)).option("checkpointLocation", checkpoint).outputMode("append")
+    requests = read_request_stream(spark, source, files_per_trigger)
+    w = requests.writeStream.foreachBatch(_writer(stock, products, out, checkpoint)).option("checkpointLocation", checkpoint).outputMode("append")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
@@ -182,6 +102,6 @@ def stream_post_movements(spark: SparkSession, root: str, work: str | None = Non
     t = Tables(spark, root)
     work = work or work_dir(spark, "stream-post")
     out, ck = f"{work}/outcomes", f"{work}/checkpoint"
-    q = start_posting(spark, table_path(root, "movement_requests") + "*", t.estoques, t.produtos, out, ck)
+    q = start_posting(spark, table_path(root, "movement_requests") + "*", t.estoques, t.produtos, out, ck, files_per_trigger=MANY_FILES)
     q.awaitTermination()
     return read_posted(spark, out)

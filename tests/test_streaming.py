@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockroom.operators import ingest, posting, reports
@@ -76,3 +77,19 @@ def test_stream_daily_totals_count_late_rows_once(spark, sf001, tmp_path):
     want = reports.daily_movement_totals(moves)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.agg(F.sum("movimentos")).first()[0] == moves.count()
+
+
+@pytest.mark.parametrize(
+    "table, order, run",
+    [
+        ("movement_requests", "seq", stream_posting.stream_post_movements),
+    ],
+)
+def test_a_stored_feed_of_many_files_takes_one_batch(spark, sf001, tmp_path, table, order, run):
+    root, work = tmp_path / "tables", tmp_path / "work"
+    _write_split(Tables(spark, sf001)[table], order, 3, str(root / f"{table}.parquet"))
+    for name in ("produtos", "estoques"):
+        os.symlink(f"{sf001}/{name}.parquet", root / f"{name}.parquet")
+    got, want = run(spark, str(root), str(work)), run(spark, sf001)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    assert {p.name for p in work.rglob("batch_id=*")} == {"batch_id=0"}
