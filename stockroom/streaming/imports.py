@@ -19,7 +19,7 @@ from stockroom.operators.posting import apply_balances
 from stockroom.schemas import IMPORT_ROWS
 from stockroom.session import work_dir
 from stockroom.sources.tables import Tables, table_path
-from stockroom.streaming.posting import Balances
+from stockroom.streaming.posting import MANY_FILES, Balances
 
 
 def not_seen(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> DataFrame:
@@ -62,6 +62,6 @@ def stream_import_movements(spark: SparkSession, root: str, work: str | None = N
     """Import the stored upload rows through the stream and return every outcome."""
     t = Tables(spark, root)
     work = work or work_dir(spark, "stream-import")
-    q = start_import(spark, table_path(root, "import_rows") + "*", t.produtos, t.estoques, f"{work}/out", f"{work}/checkpoint")
+    q = start_import(spark, table_path(root, "import_rows") + "*", t.produtos, t.estoques, f"{work}/out", f"{work}/checkpoint", MANY_FILES)
     q.awaitTermination()
     return read_outcomes(spark, f"{work}/out").select(*ingest.OUTCOME_COLUMNS)
