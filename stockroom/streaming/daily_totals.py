@@ -17,6 +17,7 @@ from stockroom.operators.ordering import bucketed_rank
 from stockroom.schemas import MOVIMENTACOES, SUM_QTY
 from stockroom.session import work_dir
 from stockroom.sources.tables import table_path
+from stockroom.streaming.posting import MANY_FILES
 
 
 def daily_totals_stream(movements: DataFrame) -> DataFrame:
@@ -47,6 +48,6 @@ def read_totals(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_daily_movement_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     work = work or work_dir(spark, "stream-daily")
-    q = start_daily_totals(spark, table_path(root, "movimentacoes") + "*", f"{work}/out", f"{work}/checkpoint")
+    q = start_daily_totals(spark, table_path(root, "movimentacoes") + "*", f"{work}/out", f"{work}/checkpoint", MANY_FILES)
     q.awaitTermination()
     return read_totals(spark, f"{work}/out")

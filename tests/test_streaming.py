@@ -84,6 +84,7 @@ def test_stream_daily_totals_count_late_rows_once(spark, sf001, tmp_path):
     [
         ("movement_requests", "seq", stream_posting.stream_post_movements),
         ("import_rows", "linha", imports.stream_import_movements),
+        ("movimentacoes", "id", daily_totals.stream_daily_movement_totals),
     ],
 )
 def test_a_stored_feed_of_many_files_takes_one_batch(spark, sf001, tmp_path, table, order, run):
