@@ -90,6 +90,19 @@ def test_stored_users_that_share_a_name_or_lack_an_id(spark):
     assert table.count() == 4
 
 
+def test_a_long_line_of_requests_for_one_name_takes_few_rounds(spark, monkeypatch):
+    # Made-up users and requests: each request asks for the login that the one before it gives up.
+    stored = [{"id": f"u{i}", "nome": "N", "usuario": f"l{i}", "ativo": True} for i in range(8)]
+    requests = [{"seq": s, "acao": "atualizar", "id": f"u{s % 8}", "nome": "N", "usuario": f"l{(s - 1) % 8 if s else 99}"} for s in range(40)]
+    rounds = []
+    settle = users.settle
+    monkeypatch.setattr(users, "settle", lambda *a: rounds.append(1) or settle(*a))
+    outcomes, _ = users.upsert_users(rows_to_df(spark, schemas.USER_CHANGES, requests), rows_to_df(spark, schemas.USUARIOS, stored), 0)
+    expected, _ = in_sequence([r | {"email": None} for r in requests], [u | {"email": None} for u in stored])
+    assert {r.seq: r.motivo for r in outcomes.collect()} == expected
+    assert len(rounds) < 5
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
