@@ -10,7 +10,8 @@ Compatibility is expressed by keys.  A product without a code is found by every
 request for its name, one with a code by requests for that code or for none.  A
 product is listed under the keys by which it can be found, and a request looks up
 the keys that it would conflict with, so no pairs of requests are formed.  Once
-no more than a fixed number of requests is open, one task works through them.
+rounds decide few requests, the rest are judged together in passes (``trials``);
+no more than a fixed number are worked through by one task in order.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.text import blank_to_null, is_blank, normalize_key
 from stockroom.operators import changes as change_jobs
+from stockroom.operators import trials
 from stockroom.operators.dedupe import code_key, product_type
 from stockroom.session import kept, ship_by_value
 
@@ -34,6 +36,8 @@ ACCEPTED = ""
 #: What decides about conflicts: normalised name, type, normalised code (null if the product has none) and activity.
 PLACE = ("name", "tipo", "code", "active")
 FEW = 2000
+#: Rounds go on while each leaves less than this share of the open requests.
+WORTHWHILE = 0.75
 NEVER = (1 << 63) - 1
 
 
@@ -143,6 +147,22 @@ def work_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(out, pa.schema([("seq", pa.int64()), ("motivo", pa.string())]))
 
 
+def judged_together(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(seq, motivo) of open requests, given the catalog."""
+    names = [F.col(c) for c in PLACE[:3]]
+    none = F.array().cast("array<string>")
+    named = F.col("name").isNotNull()
+    takes = F.when(named & F.col("active"), listed(*names)).otherwise(none).alias("takes")
+    place = F.struct("name", F.coalesce("code", F.lit("")).alias("code"))
+    off = F.col("acao") == DEACTIVATE
+    asks = requests.select(
+        "seq", "uid", (F.col("acao") == CREATE).alias("new"), F.when(~off, place).alias("place"),
+        F.when(off, none).otherwise(takes).alias("takes"), F.when(named, looked_up(*names)).otherwise(none).alias("asks"),
+    )
+    found = trials.outcomes(asks, catalog.select("uid", place.alias("place"), takes))
+    return found.select("seq", F.when(F.col("taken"), F.lit(TAKEN)).otherwise(F.lit(ACCEPTED)).alias("motivo"))
+
+
 def outcomes(changes: DataFrame, products: DataFrame, few: int = FEW) -> DataFrame:
     """Every distinct request with the product it is about (``uid``) and ``motivo``, null if it is accepted."""
     ids = products.select(F.col("id").alias("_known"))
@@ -166,14 +186,19 @@ def outcomes(changes: DataFrame, products: DataFrame, few: int = FEW) -> DataFra
     )
     catalog = kept(catalog, "catalog")
     decided = []
-    while open_.count() > few:
+    before, count = None, open_.count()
+    while count > few and (before is None or count < before * WORTHWHILE):
         found = kept(settle(open_, catalog), "settled-requests")
         decided.append(found.where("motivo is not null").select("seq", "motivo"))
         accepted = found.where(F.col("motivo") == ACCEPTED)
         open_ = found.where("motivo is null").select(open_.columns)
         catalog = kept(catalog_after(catalog, accepted, open_), "catalog")
-    left = catalog_after(catalog, open_.limit(0).select("*", *(F.col(c).alias(f"own_{c}") for c in PLACE)), open_).unionByName(open_, allowMissingColumns=True)
-    reasons = left.repartition(1).sortWithinPartitions(F.col("seq").asc_nulls_first()).mapInArrow(work_through, "seq long, motivo string")
+        before, count = count, open_.count()
+    if count > few:
+        reasons = judged_together(open_, catalog)
+    else:
+        left = catalog_after(catalog, open_.limit(0).select("*", *(F.col(c).alias(f"own_{c}") for c in PLACE)), open_).unionByName(open_, allowMissingColumns=True)
+        reasons = left.repartition(1).sortWithinPartitions(F.col("seq").asc_nulls_first()).mapInArrow(work_through, "seq long, motivo string")
     for part in decided:
         reasons = reasons.unionByName(part)
     done = requests.join(reasons, "seq", "left").withColumn("motivo", F.coalesce("failed", F.nullif("motivo", F.lit(ACCEPTED)))).drop("failed")

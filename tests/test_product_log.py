@@ -78,6 +78,17 @@ def test_requests_for_few_names(spark, few):
     compare(rows_to_df(spark, schemas.PRODUCT_CHANGES, requests * 2), rows_to_df(spark, schemas.PRODUTOS, products), few)
 
 
+def test_a_long_line_of_requests_for_one_name_takes_few_rounds(spark, monkeypatch):
+    # Made-up products and requests: two products give up and take the same two names in turn.
+    products = [{"id": f"p{i}", "nome": f"N{i}", "tipo": "material", "ativo": True, "created_at": ts(1)} for i in range(2)]
+    requests = [{"seq": s, "acao": "atualizar", "id": f"p{s % 2}", "nome": f"N{s % 3}", "tipo": "material", "recebido_em": ts(2)} for s in range(30)]
+    rounds = []
+    settle = product_log.settle
+    monkeypatch.setattr(product_log, "settle", lambda *a: rounds.append(1) or settle(*a))
+    compare(rows_to_df(spark, schemas.PRODUCT_CHANGES, requests), rows_to_df(spark, schemas.PRODUTOS, products), 0)
+    assert len(rounds) < 5
+
+
 def test_written_tables_agree_with_the_log(spark, sf01, tmp_path):
     target = str(tmp_path / "out")
     changes.write_product_log(spark, sf01, target)
