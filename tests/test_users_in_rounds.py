@@ -103,6 +103,18 @@ def test_a_long_line_of_requests_for_one_name_takes_few_rounds(spark, monkeypatc
     assert len(rounds) < 5
 
 
+def test_many_requests_for_one_user_take_few_intermediate_tables(spark, monkeypatch):
+    # Made-up requests: one user gets new names again and again.
+    stored = [{"id": "u", "nome": "N", "usuario": "l", "ativo": True}]
+    requests = [{"seq": s, "acao": "atualizar", "id": "u", "nome": "N", "usuario": f"l{s}"} for s in range(40)]
+    written = []
+    for module in (users, users.trials):
+        monkeypatch.setattr(module, "kept", lambda df, name, keep=module.kept: written.append(name) or keep(df, name))
+    outcomes, _ = users.upsert_users(rows_to_df(spark, schemas.USER_CHANGES, requests), rows_to_df(spark, schemas.USUARIOS, stored), 0)
+    assert {r.seq: r.status for r in outcomes.collect()} == {s: "aceito" for s in range(40)}
+    assert len(written) < 8
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
