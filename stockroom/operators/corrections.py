@@ -3,9 +3,9 @@
 A deletion's recomputed balance is the product's closing balance once this
 and every earlier deleted movement are gone.  A closing balance is the value
 of the last remaining reset plus the signed deltas after it (or the opening
-plus all deltas), so it needs, per product, only: the running signed sum at
-a few positions (from the distributed day scan of the ledger), the last
-reset that is never deleted, and the deleted movements themselves.  A fold
+plus all deltas), so it needs, per product, only: the last reset that is never
+deleted, the running signed sum at a few positions from there on (from the
+distributed day scan of the ledger), and the deleted movements themselves.  A fold
 over each product's deletion requests then keeps a heap of candidate resets
 and a Fenwick tree of deleted deltas by position: its state is bounded by
 the product's deletions, not by its ledger.
@@ -25,7 +25,7 @@ from stockroom.functions.parsing import from_milli, to_milli
 from stockroom.operators import ledger
 from stockroom.operators.ledger import opening_stock
 from stockroom.schemas import QTY
-from stockroom.session import ship_by_value
+from stockroom.session import kept, ship_by_value
 
 ship_by_value(__name__)
 
@@ -136,16 +136,26 @@ def _first_after(positions, rpos) -> int:
 def recomputed_balances(outcomes: DataFrame, movements: DataFrame, stock: DataFrame) -> DataFrame:
     """seq -> closing balance of the product after this and every earlier deletion."""
     done = outcomes.filter(F.col("status") == DELETED).select("seq", F.col("movimentacao_id").alias("id"))
-    scan = ledger.running_signed_sums(movements, stock).select(
-        "id", "produto_id", F.unix_micros("data").alias("_ts"), F.col("id").alias("_mid"), "_set",
+    rows = movements.select("id", "produto_id", "data", "tipo", "quantidade").where("produto_id is not null")
+    gone = kept(rows.join(done, "id"), "deleted-movements")
+    place = F.struct("data", "id")
+    # What comes before a reset that stays has no effect on the closing balance.
+    mine = rows.join(gone.select("produto_id").distinct(), "produto_id", "left_semi")
+    reset, quantity = ledger.is_reset(F.col("tipo")), F.coalesce("quantidade", F.lit(0).cast(QTY))
+    stays = mine.where(reset).join(gone.select("id"), "id", "left_anti")
+    from_reset = stays.groupBy("produto_id").agg(F.max(place).alias("_from"))
+    recent = mine.join(from_reset, "produto_id", "left").where(F.col("_from").isNull() | (place >= F.col("_from")))
+    scan = ledger.running_signed_sums(recent, stock, keep=["_from"]).select(
+        "id", "produto_id", F.unix_micros("data").alias("_ts"), F.col("id").alias("_mid"), (place == F.col("_from")).alias("_is_last"),
         to_milli("_q").alias("_q"), to_milli("_delta").alias("_delta"), to_milli("_cg").alias("_cg"),
     )
-    touched = scan.join(done, "id", "inner")
-    products = touched.select("produto_id").distinct()
-    sc = scan.join(products, "produto_id", "left_semi")
-    totals = sc.groupBy("produto_id").agg(F.sum("_delta").alias("_total"))
-    kept_resets = sc.filter("_set").join(done.select("id"), "id", "left_anti")
-    last = kept_resets.groupBy("produto_id").agg(F.max_by(F.struct("_ts", "_mid", "_q", "_cg"), F.struct("_ts", "_mid")).alias("_l"))
+    scan = kept(scan, "recent-movements")
+    touched = gone.select(
+        "seq", "id", "produto_id", F.unix_micros("data").alias("_ts"), F.col("id").alias("_mid"), reset.alias("_set"),
+        to_milli(quantity).alias("_q"), to_milli(ledger.signed(F.col("tipo"), quantity)).alias("_delta"),
+    ).join(scan.select("id", "_cg"), "id", "left")
+    totals = gone.select("produto_id").distinct().join(scan.groupBy("produto_id").agg(F.sum("_delta").alias("_total")), "produto_id")
+    last = scan.where("_is_last").select("produto_id", F.struct("_ts", "_mid", "_q", "_cg").alias("_l"))
     open_ = opening_stock(stock).select("produto_id", to_milli("_opening").alias("_opening"))
     summary = (
         totals.join(last, "produto_id", "left").join(open_, "produto_id", "left")

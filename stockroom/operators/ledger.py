@@ -31,11 +31,11 @@ from stockroom.schemas import QTY
 _UNB = Window.unboundedPreceding
 
 
-def _is_set(tipo: Column) -> Column:
+def is_reset(tipo: Column) -> Column:
     return ~F.coalesce(tipo.isin(RECEIPT, ISSUE), F.lit(False))
 
 
-def _signed(tipo: Column, q: Column) -> Column:
+def signed(tipo: Column, q: Column) -> Column:
     return F.when(tipo == RECEIPT, q).when(tipo == ISSUE, -q).otherwise(F.lit(0).cast(QTY))
 
 
@@ -57,8 +57,8 @@ def _day_scan(movements: DataFrame, stock: DataFrame, keep: list[str]) -> tuple[
             utc_date("data").alias("_day"),
             F.col("tipo"),
             q.alias("_q"),
-            _signed(F.col("tipo"), q).alias("_delta"),
-            _is_set(F.col("tipo")).alias("_set"),
+            signed(F.col("tipo"), q).alias("_delta"),
+            is_reset(F.col("tipo")).alias("_set"),
         )
     )
     by_day = Window.partitionBy("produto_id", "_day").orderBy("data", "id")
