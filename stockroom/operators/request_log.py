@@ -156,10 +156,14 @@ def stock_after_steps(steps: DataFrame, movements: DataFrame, stock: DataFrame)
         F.col("mid").alias("id"), "produto_id", F.timestamp_micros("ts").alias("data"), F.lit(RECEIPT).alias("tipo"),
         F.lit(0).cast(QTY).alias("quantidade"), "own", F.lit(True).alias("touched"),
     )
-    others = mine.join(changed, "id", "left_anti").select("id", "produto_id", "data", "tipo", "quantidade", F.lit(False).alias("touched"))
+    # What comes before a reset that no step touches has no effect on the closing balance.
+    place = F.struct("data", "id")
+    from_reset = mine.where(ledger.is_reset(F.col("tipo"))).join(changed, "id", "left_anti").groupBy("produto_id").agg(F.max(place).alias("from"))
+    recent = mine.join(from_reset, "produto_id", "left").where(F.col("from").isNull() | (place >= F.col("from")))
+    others = recent.join(changed, "id", "left_anti").select("id", "produto_id", "data", "tipo", "quantidade", F.lit(False).alias("touched"))
     sums = kept(ledger.running_signed_sums(empty.unionByName(others, allowMissingColumns=True), stock, keep=["own", "touched"]), "ledger-sums")
     sums = last_marker(sums, ["produto_id"], ["data", "id"], utc_date("data"), F.col("touched"), "place")
-    place, value = F.struct("data", "id"), F.struct(to_milli("_q").alias("q"), to_milli("_cg").alias("sum"))
+    value = F.struct(to_milli("_q").alias("q"), to_milli("_cg").alias("sum"))
     resets = kept(sums.where("_set and not touched").groupBy("produto_id", "place").agg(F.max_by(value, place).alias("reset")), "ledger-resets")
 
     seeds = stock.where("produto_id is not null").select(

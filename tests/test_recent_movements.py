@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from stockroom import schemas
-from stockroom.operators import corrections, ledger
+from stockroom.operators import corrections, ledger, request_log
 
 from helpers import D, rows_to_df, ts
 
@@ -34,3 +36,14 @@ def test_deletions_leave_out_what_a_count_overrides(spark, monkeypatch):
 def test_a_deleted_count_no_longer_overrides(spark):
     out = corrections.delete_movements(deletions(spark, [3, 21, 25]), *stored(spark)).collect()
     assert {r.seq: int(r.estoque_recalculado) for r in out} == {0: 105, 1: 31, 2: 30}
+
+
+def test_edits_leave_out_what_a_count_overrides(spark, monkeypatch):
+    seen = scanned_rows(monkeypatch)
+    movements, stock = stored(spark)
+    steps = [(0, 0, "p", ts(24), 24, request_log.DROP, None), (0, 1, "p", ts(24), 24, request_log.PUT_ADD, 9000), (1, 0, "p", ts(3), 3, request_log.DROP, None)]
+    steps = spark.createDataFrame(steps, "seq long, step int, produto_id string, at timestamp, mid long, kind int, amt long")
+    steps = steps.select("seq", "step", "produto_id", F.unix_micros("at").alias("ts"), "mid", "kind", "amt", F.lit(None).cast("long").alias("recorded"))
+    out = request_log.stock_after_steps(steps, movements, stock).collect()
+    assert {(r.seq, r.step): r.after for r in out} == {(0, 0): 104000, (0, 1): 113000, (1, 0): 113000}
+    assert seen == [7]
