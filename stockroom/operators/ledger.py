@@ -46,20 +46,26 @@ def opening_stock(stock: DataFrame) -> DataFrame:
     )
 
 
-def _day_scan(movements: DataFrame, stock: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows with local running state, and per (product, day) entering/closing balances."""
+def _spread(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    return df.repartition(*keys) if tasks is None else df.repartition(tasks, *keys)
+
+
+def _day_scan(movements: DataFrame, stock: DataFrame, keep: list[str], tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows with local running state, and per (product, day) entering/closing balances.
+
+    ``tasks`` is the number of parts that each step is divided into; if left
+    out, the session decides.
+    """
     q = F.coalesce(F.col("quantidade"), F.lit(0).cast(QTY))
-    rows = (
-        movements.filter(F.col("produto_id").isNotNull())
-        .select(
-            *keep,
-            F.col("data"),
-            utc_date("data").alias("_day"),
-            F.col("tipo"),
-            q.alias("_q"),
-            signed(F.col("tipo"), q).alias("_delta"),
-            is_reset(F.col("tipo")).alias("_set"),
-        )
+    stored = list(dict.fromkeys([*keep, "data", "tipo", "quantidade"]))
+    rows = movements.filter(F.col("produto_id").isNotNull()).select(*stored, utc_date("data").alias("_day"))
+    # Distributed as stored; what follows from these columns is worked out afterwards.
+    rows = _spread(rows, tasks, "produto_id", "_day").select(
+        *dict.fromkeys([*keep, "data", "tipo"]),
+        "_day",
+        q.alias("_q"),
+        signed(F.col("tipo"), q).alias("_delta"),
+        is_reset(F.col("tipo")).alias("_set"),
     )
     by_day = Window.partitionBy("produto_id", "_day").orderBy("data", "id")
     upto = by_day.rowsBetween(_UNB, Window.currentRow)
@@ -72,9 +78,12 @@ def _day_scan(movements: DataFrame, stock: DataFrame, keep: list[str]) -> tuple[
 
     days = rows.groupBy("produto_id", "_day").agg(
         F.sum("_delta").alias("_D"),
-        F.max_by("_off", F.struct("data", "id")).alias("_off_day"),
+        # The kept columns decide nothing, but with them both results need the same columns and share one shuffle.
+        F.max_by("_off", F.struct(*dict.fromkeys(["data", "id", *keep]))).alias("_off_day"),
         F.count(F.lit(1)).alias("_n"),
     )
+    if tasks is not None:
+        days = days.repartition(tasks, "produto_id")
     days = days.join(opening_stock(stock), "produto_id", "left").withColumn(
         "_opening", F.coalesce("_opening", F.lit(0).cast(QTY))
     )
@@ -120,9 +129,9 @@ def replay_ledger(movements: DataFrame, stock: DataFrame, keep: list[str] | None
     )
 
 
-def daily_closings(movements: DataFrame, stock: DataFrame) -> DataFrame:
+def daily_closings(movements: DataFrame, stock: DataFrame, tasks: int | None = None) -> DataFrame:
     """produto_id, dia (UTC) and saldo: the balance at the end of each day with movements."""
-    _, days = _day_scan(movements, stock, ["id", "produto_id"])
+    _, days = _day_scan(movements, stock, ["id", "produto_id"], tasks)
     return days.select("produto_id", F.col("_day").alias("dia"), F.col("_close").cast(QTY).alias("saldo"))
 
 

@@ -8,6 +8,7 @@ those summaries are scanned in order.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,24 +30,35 @@ HELD_OUT_MONTHS = 3
 BACKTESTS = 4
 
 
-def monthly_stock_position(movements: DataFrame, stock: DataFrame) -> DataFrame:
+def monthly_stock_position(movements: DataFrame, stock: DataFrame, rows_per_task: int = 500_000) -> DataFrame:
     """Balance at each month's end and days closed without stock, per product with movements.
 
     A day's closing balance holds until the product's next day with movements
-    (or the day of the ledger's latest movement), so each balance is one
-    period.  Periods are cut at month borders only: quiet months get their row
-    and days are counted without making a row for each day.
+    (or the day of the ledger's latest movement).  Months with movements are
+    summed up first.  Each then passes its last balance on: to the days before
+    the first movement of the product's next such month, and to the quiet
+    months between, whose rows are made last and need no memory.  Tasks get
+    ``rows_per_task`` movements on average, however long the ledger is.
     """
-    last_day = movements.agg(utc_date(F.max("data"))).scalar()
-    order = Window.partitionBy("produto_id").orderBy("dia")
-    periods = daily_closings(movements, stock).withColumn("_end", F.coalesce(F.lead("dia").over(order), F.date_add(last_day, 1)))
-    months = F.sequence(F.trunc("dia", "month"), F.trunc(F.date_sub("_end", 1), "month"), F.expr("interval 1 month"))
-    pieces = periods.select("produto_id", "dia", "_end", "saldo", F.explode(months).alias("mes"))
-    days = F.datediff(F.least("_end", F.add_months("mes", 1)), F.greatest("dia", "mes"))
-    return pieces.groupBy("produto_id", "mes").agg(
+    size, last = movements.agg(F.count(F.lit(1)), utc_date(F.max("data"))).first()
+    after_last = F.date_add(F.lit(last).cast("date"), 1)
+    tasks = max(int(movements.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / rows_per_task))
+    by_day = Window.partitionBy("produto_id").orderBy("dia")
+    days = daily_closings(movements, stock, tasks).withColumn("_end", F.coalesce(F.lead("dia").over(by_day), after_last)).where("dia is not null")
+    empty = F.col("saldo") <= 0
+    active = days.groupBy("produto_id", F.trunc("dia", "month").alias("_month")).agg(
         F.max_by("saldo", "dia").cast(QTY).alias("saldo_final"),
-        F.sum(F.when(F.col("saldo") <= 0, days).otherwise(0)).cast("int").alias("dias_sem_estoque"),
+        F.min("dia").alias("_first"),
+        F.sum(F.when(empty, F.datediff(F.least("_end", F.add_months(F.trunc("dia", "month"), 1)), "dia")).otherwise(0)).alias("_out"),
     )
+    by_month = Window.partitionBy("produto_id").orderBy("_month")
+    before_first = F.when(F.lag("saldo_final").over(by_month) <= 0, F.datediff("_first", "_month")).otherwise(0)
+    until = F.coalesce(F.add_months(F.lead("_month").over(by_month), -1), F.trunc(F.lit(last).cast("date"), "month"))
+    rows = active.withColumns({"_out": F.col("_out") + before_first, "_until": until})
+    rows = rows.withColumn("mes", F.explode(F.sequence("_month", "_until", F.expr("interval 1 month"))))
+    quiet = F.when(F.col("saldo_final") <= 0, F.datediff(F.least(F.add_months("mes", 1), after_last), "mes")).otherwise(0)
+    out = F.when(F.col("mes") == F.col("_month"), F.col("_out")).otherwise(quiet)
+    return rows.select("produto_id", "mes", "saldo_final", out.cast("int").alias("dias_sem_estoque"))
 
 
 def expected_expiry_loss(lots: DataFrame, products: DataFrame, movements: DataFrame, reference: dt.date, window_days: int = 90) -> DataFrame:

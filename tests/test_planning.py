@@ -63,6 +63,14 @@ def test_month_positions_match_a_day_by_day_model(spark):
     assert {(r.produto_id, r.mes): (r.saldo_final, r.dias_sem_estoque) for r in got} == want
 
 
+def test_month_positions_take_more_tasks_for_a_longer_ledger(spark):
+    rows, _ = _random_ledger(3, 150)
+    ledger_rows, st = movements(spark, rows), stock(spark, [])
+    in_small_tasks = planning.monthly_stock_position(ledger_rows, st, rows_per_task=5)
+    assert in_small_tasks.rdd.getNumPartitions() == len(rows) / 5
+    assert sorted(in_small_tasks.collect()) == sorted(planning.monthly_stock_position(ledger_rows, st).collect())
+
+
 def test_last_month_position_is_current_stock(spark, sf001):
     t = Tables(spark, sf001)
     last = {}
