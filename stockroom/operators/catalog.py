@@ -124,31 +124,55 @@ def _product_invoice(medicines: DataFrame, supplies: DataFrame) -> DataFrame:
     return m.join(t, "produto_id", "full").select("produto_id", F.coalesce("_mnf", "_tnf").alias("_nf"))
 
 
+def _repeats(movements: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Movements with the number of rows (``_times``) that they become when joined to ``dims`` by these keys.
+
+    Keys are unique as a rule, so only the repeated ones are sent to all tasks.
+    """
+    times = F.lit(1)
+    for key, dim in dims.items():
+        repeated = dim.groupBy(key).agg(F.count(F.lit(1)).alias(f"_n_{key}")).where(F.col(f"_n_{key}") > 1)
+        movements = movements.join(F.broadcast(repeated), key, "left")
+        times = times * F.coalesce(f"_n_{key}", F.lit(1))
+    return movements.withColumn("_times", times)
+
+
 def movement_history(
     movements: DataFrame,
     products: DataFrame,
     users: DataFrame,
-    lots: DataFrame,
-    medicines: DataFrame,
-    supplies: DataFrame,
-    with_lot_and_invoice: bool = True,
+    lots: DataFrame | None = None,
+    medicines: DataFrame | None = None,
+    supplies: DataFrame | None = None,
+    produto: str | None = None,
+    usuario: str | None = None,
 ) -> DataFrame:
-    """Every movement as a display record, newest first (``ordem``)."""
-    dim = products.select(F.col("id").alias("produto_id"), F.col("nome").alias("_pnome"))
-    if with_lot_and_invoice:
+    """Every movement as a display record, newest first (``ordem``); without ``lots``, lot and invoice stay empty.
+
+    ``produto`` and ``usuario`` keep the movements of products and users with that name.
+    """
+    product = products.select(F.col("id").alias("produto_id"), F.col("nome").alias("_pnome"))
+    user = users.select(F.col("id").alias("responsavel_id"), F.col("nome").alias("_unome"))
+    dims = {"responsavel_id": user, "produto_id": product}
+    nf, lote = F.lit(""), F.lit("")
+    m = movements.join(user, "responsavel_id", "left")
+    if lots is not None:
         lowest = lots.filter(F.col("produto_id").isNotNull()).groupBy("produto_id").agg(F.min("numero_lote").alias("_min_lote"))
-        dim = dim.join(_product_invoice(medicines, supplies), "produto_id", "full").join(lowest, "produto_id", "full")
-    m = movements.join(dim, "produto_id", "left")
-    if with_lot_and_invoice:
+        product = product.join(_product_invoice(medicines, supplies), "produto_id", "full").join(lowest, "produto_id", "full")
         by_id = lots.select(F.col("id").alias("lote_id"), F.col("numero_lote").alias("_lote_link"))
-        m = m.join(by_id, "lote_id", "left")
-        nf = _empty_if_null("_nf")
-        lote = F.coalesce("_lote_link", "_min_lote", F.lit(""))
-    else:
-        nf, lote = F.lit(""), F.lit("")
-    u = users.select(F.col("id").alias("responsavel_id"), F.col("nome").alias("_unome"))
-    m = m.join(u, "responsavel_id", "left")
-    out = m.select(
+        dims |= {"produto_id": product, "lote_id": by_id}
+        # Movements without a lot match none, but are spread over all tasks by their own id.
+        linked = by_id.select(F.col("lote_id").alias("_lot"), F.lit(True).alias("_has_lot"), "_lote_link")
+        m = m.withColumns({"_lot": F.coalesce("lote_id", "id"), "_has_lot": F.col("lote_id").isNotNull()}).join(linked, ["_lot", "_has_lot"], "left")
+        nf, lote = _empty_if_null("_nf"), F.coalesce("_lote_link", "_min_lote", F.lit(""))
+    m = m.join(product, "produto_id", "left")
+    if produto is not None:
+        m = m.filter(F.col("_pnome") == produto)
+    if usuario is not None:
+        m = m.filter(F.col("_unome") == usuario)
+    counted = _repeats(movements, dims) if produto is None and usuario is None else None
+    # Numbered before the texts to display are made, so that these are not moved between tasks.
+    return _numbered(m, counted).select(
         "id",
         F.date_format(utc_date("data"), "yyyy-MM-dd").alias("data"),
         utc_hhmm("data").alias("hora"),
@@ -163,17 +187,8 @@ def movement_history(
         _empty_if_null("_unome").alias("responsavel"),
         _empty_if_null("observacao").alias("observacao"),
         F.coalesce("origem", F.lit("manual")).alias("origem"),
-        F.col("data").alias("_ts"),
-        F.col("_pnome"),
-        F.col("_unome"),
+        "ordem",
     )
-    return out
-
-
-_HISTORY_COLUMNS = [
-    "id", "data", "hora", "medicamento", "produto_id", "tipo", "quantidade", "estoqueAnterior",
-    "estoquePosterior", "nf", "lote", "responsavel", "observacao", "origem", "ordem",
-]
 
 
 #: Letters of a name, and ids of one noon, that share a bucket when rows are numbered.
@@ -181,18 +196,13 @@ NAME_BUCKET = 6
 IDS_IN_BUCKET = 50_000
 
 
-def _finish_history(df: DataFrame) -> DataFrame:
+def _numbered(movements: DataFrame, counted: DataFrame | None) -> DataFrame:
     # Newest first.  Buckets are monotone in (data desc, id desc): the UTC day, then whether
     # the time is before, at or after noon, and at noon, which most movements bear, a range of ids.
-    day = utc_date("_ts")
-    of_noon = F.signum(F.unix_micros("_ts") - F.unix_date(day) * MICROS_PER_DAY - NOON_MICROS).cast("int")
+    day = utc_date("data")
+    of_noon = F.signum(F.unix_micros("data") - F.unix_date(day) * MICROS_PER_DAY - NOON_MICROS).cast("int")
     ids = F.when(of_noon == 0, F.floor(F.col("id") / IDS_IN_BUCKET)).otherwise(F.lit(0))
-    ranked = bucketed_rank(df, F.struct(day, of_noon, ids), True, [F.col("_ts").desc(), F.col("id").desc()])
-    return ranked.select(*_HISTORY_COLUMNS)
-
-
-def movement_history_report(movements, products, users, lots, medicines, supplies) -> DataFrame:
-    return _finish_history(movement_history(movements, products, users, lots, medicines, supplies))
+    return bucketed_rank(movements, F.struct(day, of_noon, ids), True, [F.col("data").desc(), F.col("id").desc()], counted=counted)
 
 
 TYPE_FILTERS = {"entrada": RECEIPT, "Entrada": RECEIPT, "saida": ISSUE, "Saída": ISSUE, "ajuste": RESET, "Ajuste": RESET}
@@ -230,12 +240,9 @@ def filter_movements(
         movements = movements.filter(other if code == RESET else F.col("tipo") == code)
     if active(origem):
         movements = movements.filter(F.col("origem") == origem)
-    h = movement_history(movements, products, users, None, None, None, with_lot_and_invoice=False)
-    if active(produto):
-        h = h.filter(F.col("_pnome") == produto)
-    if active(usuario):
-        h = h.filter(F.col("_unome") == usuario)
-    return _finish_history(h)
+    return movement_history(
+        movements, products, users, produto=produto if active(produto) else None, usuario=usuario if active(usuario) else None
+    )
 
 
 def available_lots(lots: DataFrame, products: DataFrame, produto_id: str | None = None) -> DataFrame:

@@ -51,7 +51,13 @@ def top_n(df: DataFrame, order: list[Column], n: int, name: str = "ordem") -> Da
 
 
 def bucketed_rank(
-    df: DataFrame, bucket: Column, descending: bool, order: list[Column], name: str = "ordem", nulls_last: bool = False
+    df: DataFrame,
+    bucket: Column,
+    descending: bool,
+    order: list[Column],
+    name: str = "ordem",
+    nulls_last: bool = False,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Global 1-based positions when a coarse key ``bucket`` is monotone in ``order``.
 
@@ -60,10 +66,19 @@ def bucketed_rank(
     inside their bucket with a window partitioned by it.  Everything is a
     deterministic function of the data, so nothing has to be persisted; a
     bucket bounds the work of one window partition.
+
+    Counting evaluates ``df`` a second time.  Where its number of rows per
+    bucket is cheaper to get, ``counted`` has the columns that ``bucket`` needs
+    and in ``_times`` how many rows of ``df`` each of its rows stands for.
     """
+    # Null keys form a bucket too.  In a struct they equal each other, so that the offsets are
+    # joined on the key by which the window has already distributed the rows.
+    bucket = F.struct(bucket.alias("of"))
     d = df.withColumn("_bucket", bucket)
-    counts = d.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    b = F.col("_bucket")
+    if counted is None:
+        counted = df.withColumn("_times", F.lit(1))
+    counts = counted.groupBy(bucket.alias("_bucket")).agg(F.sum("_times").alias("_cnt"))
+    b = F.col("_bucket.of")
     if descending:
         border = b.desc_nulls_last() if nulls_last else b.desc_nulls_first()
     else:
@@ -72,7 +87,5 @@ def bucketed_rank(
         "_offset", F.coalesce(F.sum("_cnt").over(Window.orderBy(border).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).drop("_cnt")
     inner = Window.partitionBy("_bucket").orderBy(*order)
-    offsets = offsets.withColumnRenamed("_bucket", "_of")
-    # Null keys form a bucket too, so buckets are matched null-safely.
-    ranked = d.withColumn("_in", F.row_number().over(inner)).join(offsets, F.col("_bucket").eqNullSafe(F.col("_of")), "left")
-    return ranked.withColumn(name, (F.col("_offset") + F.col("_in")).cast("long")).drop("_bucket", "_of", "_in", "_offset")
+    ranked = d.withColumn("_in", F.row_number().over(inner)).join(offsets, "_bucket", "left")
+    return ranked.withColumn(name, (F.col("_offset") + F.col("_in")).cast("long")).drop("_bucket", "_in", "_offset")

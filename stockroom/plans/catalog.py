@@ -33,7 +33,7 @@ def latest_movement(spark: SparkSession, root: str) -> DataFrame:
 
 def movement_history(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return catalog.movement_history_report(t.movimentacoes, t.produtos, t.usuarios, t.lotes, t.medicamentos, t.materiais)
+    return catalog.movement_history(t.movimentacoes, t.produtos, t.usuarios, t.lotes, t.medicamentos, t.materiais)
 
 
 def filter_movements(spark: SparkSession, root: str, **filters) -> DataFrame:

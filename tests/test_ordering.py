@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from stockroom import schemas
 from stockroom.functions.text import strip_accents
 from stockroom.operators import catalog, changes
-from tests.helpers import products, ts
+from tests.helpers import movements, products, rows_to_df, ts
 
 
 def test_products_without_a_name_have_positions(spark):
@@ -25,3 +25,28 @@ def test_up_to_date_users_stay_as_they_are(spark):
 
 def test_accents_of_all_latin_letters(spark):
     assert spark.range(1).select(strip_accents(F.lit("Ĩũā ç ẽ Ñ é ß ø"))).first()[0] == "Iua c e N e ß ø"
+
+
+def _users(spark, *rows):
+    return rows_to_df(spark, schemas.USUARIOS, [{"id": i, "nome": n} for i, n in rows])
+
+
+def _lots_and_details(spark, lots):
+    return [rows_to_df(spark, schema, rows) for schema, rows in ((schemas.LOTES, lots), (schemas.MEDICAMENTOS, []), (schemas.MATERIAIS, []))]
+
+
+def test_history_counts_the_rows_of_repeated_users_products_and_lots(spark):
+    rows = [{"id": i, "produto_id": "pq"[i % 2], "responsavel_id": "ab"[i % 3 == 0], "lote_id": 7 if i % 5 == 0 else None, "data": ts(1 + i // 4)} for i in range(20)]
+    lots = [{"id": 7, "produto_id": "p", "numero_lote": n} for n in ("L1", "L2")]
+    people, named = _users(spark, ("a", "Ana"), ("b", "Bia"), ("b", "Bela")), products(spark, [{"id": "p", "nome": "x"}, {"id": "p", "nome": "y"}])
+    got = catalog.movement_history(movements(spark, rows), named, people, *_lots_and_details(spark, lots)).collect()
+    times = [(1 + (i % 3 == 0)) * (1 + (i % 2 == 0)) * (1 + (i % 5 == 0)) for i in range(20)]
+    assert [r.id for r in sorted(got, key=lambda r: r.ordem)] == [i for i in reversed(range(20)) for _ in range(times[i])]
+    assert [r.ordem for r in sorted(got, key=lambda r: r.ordem)] == list(range(1, sum(times) + 1))
+
+
+def test_a_lot_is_not_taken_for_that_of_a_movement_without_one(spark):
+    rows = [{"id": 7, "produto_id": "p", "lote_id": None, "data": ts(1)}, {"id": 8, "produto_id": "p", "lote_id": 7, "data": ts(1)}]
+    lots = [{"id": 7, "produto_id": "q", "numero_lote": "L7"}, {"id": 9, "produto_id": "p", "numero_lote": "L9"}]
+    got = catalog.movement_history(movements(spark, rows), products(spark, []), _users(spark), *_lots_and_details(spark, lots)).collect()
+    assert {r.id: r.lote for r in got} == {7: "L9", 8: "L7"}
