@@ -50,3 +50,18 @@ def test_a_lot_is_not_taken_for_that_of_a_movement_without_one(spark):
     lots = [{"id": 7, "produto_id": "q", "numero_lote": "L7"}, {"id": 9, "produto_id": "p", "numero_lote": "L9"}]
     got = catalog.movement_history(movements(spark, rows), products(spark, []), _users(spark), *_lots_and_details(spark, lots)).collect()
     assert {r.id: r.lote for r in got} == {7: "L9", 8: "L7"}
+
+
+def _joins_of_large_tables(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin")
+
+
+def test_numbering_the_history_does_not_join_the_ledger_again(spark):
+    ledger, named, people = movements(spark, []), products(spark, []), _users(spark)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Users, products, and the first position of each bucket.
+        assert _joins_of_large_tables(catalog.filter_movements(ledger, named, people)) == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
