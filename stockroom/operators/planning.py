@@ -181,11 +181,11 @@ def trace_issues_to_receipts(movements: DataFrame, stock: DataFrame, rows_per_pi
     in_day = Window.partitionBy("produto_id", "_day", "_up").orderBy("data", "id").rowsBetween(_UNB, 0)
     over_days = Window.partitionBy("produto_id", "_up").orderBy("_day").rowsBetween(_UNB, -1)
     days = moved.groupBy("produto_id", "_day", "_up").agg(F.sum("_units").alias("_total"), F.count("*").alias("_n"))
-    totals = days.groupBy("produto_id").agg(
-        F.least(F.coalesce(F.sum(F.when(F.col("_up"), F.col("_total"))), F.lit(0)), F.coalesce(F.sum(F.when(~F.col("_up"), F.col("_total"))), F.lit(0))).alias("_shared"),
-        F.ceil(F.sum("_n") / rows_per_piece).alias("_pieces"),
-    ).where("_shared > 0")
-    days = days.withColumn("_before", F.coalesce(F.sum("_total").over(over_days), F.lit(0))).drop("_total", "_n").join(totals, "produto_id")
+    # Totals per product come from windows over its days, so that the ledger is summed up only once.
+    product = Window.partitionBy("produto_id")
+    supplied, used = (F.coalesce(F.sum(F.when(up, F.col("_total"))).over(product), F.lit(0)) for up in (F.col("_up"), ~F.col("_up")))
+    days = days.withColumns({"_shared": F.least(supplied, used), "_pieces": F.ceil(F.sum("_n").over(product) / rows_per_piece)}).where("_shared > 0")
+    days = days.withColumn("_before", F.coalesce(F.sum("_total").over(over_days), F.lit(0))).drop("_total", "_n")
     ends = moved.withColumn("_end", F.sum("_units").over(in_day)).join(days, ["produto_id", "_day", "_up"])
     ends = ends.withColumn("_end", (F.col("_before") + F.col("_end")).cast(SUM)).where(F.col("_end") - F.col("_units") < F.col("_shared"))
     piece = F.floor(F.col("_end").cast("double") / F.col("_shared").cast("double") * F.col("_pieces"))

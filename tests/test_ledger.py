@@ -98,3 +98,16 @@ def test_ledger_drift_flags_only_disagreements(spark):
     assert set(got) == {"b", "c"}
     assert got["b"].movimentos_divergentes == 1 and got["b"].diferenca == D(0)
     assert got["c"].estoque_armazenado is None and got["c"].estoque_recalculado == D(0)
+
+
+def test_replay_with_more_columns_moves_the_ledger_once(spark):
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        replayed = ledger.replay_ledger(movements(spark, []), stock(spark, []), keep=["data", "lote_id"])
+        assert "ReusedExchange" in replayed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
