@@ -33,10 +33,24 @@ DELETED, NOT_FOUND = "excluida", "nao_encontrada"
 PHASE_SUMMARY, PHASE_INDEX, PHASE_EVENT = 0, 1, 2
 
 
+def named_ids(requests: DataFrame, column: str = "movimentacao_id") -> DataFrame:
+    """The ids of the movements that requests name.
+
+    They are a small part of the ledger.  They are written first, so that Spark
+    knows how few they are and needn't distribute the ledger to find them.
+    """
+    return kept(requests.select(F.col(column).alias("id")).where("id is not null").distinct(), "named-movements")
+
+
+def named_movements(requests: DataFrame, movements: DataFrame) -> DataFrame:
+    """The movements that requests name by ``movimentacao_id``."""
+    return movements.join(named_ids(requests), "id", "left_semi")
+
+
 def deletion_outcomes(requests: DataFrame, movements: DataFrame) -> DataFrame:
     """Every 'excluir' request: the first request for an existing movement deletes it."""
     r = requests.filter(F.col("acao") == "excluir").select("seq", "movimentacao_id")
-    ids = movements.select(F.col("id").alias("movimentacao_id"), F.lit(True).alias("_exists"))
+    ids = named_movements(r, movements).select(F.col("id").alias("movimentacao_id"), F.lit(True).alias("_exists"))
     r = r.join(ids, "movimentacao_id", "left")
     first = r.filter(F.col("_exists")).groupBy("movimentacao_id").agg(F.min("seq").alias("_first"))
     r = r.join(first, "movimentacao_id", "left")
@@ -133,11 +147,12 @@ def _first_after(positions, rpos) -> int:
     return lo
 
 
-def recomputed_balances(outcomes: DataFrame, movements: DataFrame, stock: DataFrame) -> DataFrame:
-    """seq -> closing balance of the product after this and every earlier deletion."""
+def recomputed_balances(outcomes: DataFrame, movements: DataFrame, named: DataFrame, stock: DataFrame) -> DataFrame:
+    """seq -> closing balance of the product after this and every earlier deletion; ``named`` has the deleted movements."""
     done = outcomes.filter(F.col("status") == DELETED).select("seq", F.col("movimentacao_id").alias("id"))
-    rows = movements.select("id", "produto_id", "data", "tipo", "quantidade").where("produto_id is not null")
-    gone = kept(rows.join(done, "id"), "deleted-movements")
+    fields = ["id", "produto_id", "data", "tipo", "quantidade"]
+    rows = movements.select(fields).where("produto_id is not null")
+    gone = kept(named.select(fields).where("produto_id is not null").join(done, "id"), "deleted-movements")
     place = F.struct("data", "id")
     # What comes before a reset that stays has no effect on the closing balance.
     mine = rows.join(gone.select("produto_id").distinct(), "produto_id", "left_semi")
@@ -174,9 +189,10 @@ def recomputed_balances(outcomes: DataFrame, movements: DataFrame, stock: DataFr
 
 def delete_movements(requests: DataFrame, movements: DataFrame, stock: DataFrame) -> DataFrame:
     """One row per deletion request: status, product and recomputed closing balance."""
-    outcomes = deletion_outcomes(requests, movements)
-    prod = movements.select(F.col("id").alias("movimentacao_id"), "produto_id")
-    balances = recomputed_balances(outcomes, movements, stock)
+    named = kept(named_movements(requests.where("acao = 'excluir'"), movements), "movements-to-delete")
+    outcomes = deletion_outcomes(requests, named)
+    prod = named.select(F.col("id").alias("movimentacao_id"), "produto_id")
+    balances = recomputed_balances(outcomes, movements, named, stock)
     j = outcomes.join(prod, "movimentacao_id", "left").join(balances, "seq", "left")
     done = F.col("status") == DELETED
     return j.select(
@@ -225,10 +241,11 @@ def edit_states(requests: DataFrame, movements: DataFrame, lots: DataFrame, open
     from stockroom.functions.text import blank_to_null, trim_ws
 
     lot_key = lots.filter(F.col("produto_id").isNotNull()).select(F.col("id").alias("lote_id"), F.col("produto_id").alias("_lp"), F.col("numero_lote").alias("_ln"))
-    base = movements.join(lot_key, "lote_id", "left").select(
+    edits = requests.where("acao = 'editar'")
+    base = named_movements(edits, movements).join(lot_key, "lote_id", "left").select(
         F.col("id").alias("movimentacao_id"), *[F.col(c).alias(f"_o_{c}") for c in EDIT_FIELDS], "_ln", "_lp"
     )
-    e = requests.filter(F.col("acao") == "editar").select(
+    e = edits.select(
         "seq", "movimentacao_id", "responsavel_id", "recebido_em",
         blank_to_null("produto_id").alias("_e_produto_id"),
         F.when(F.col("tipo").isNotNull(), movement_type_lenient("tipo")).alias("_e_tipo"),

@@ -26,6 +26,7 @@ from stockroom.operators.posting import (
     fold_in_order,
     stock_seeds,
 )
+from stockroom.session import kept
 
 BAD_DATE = "Data inválida"
 BAD_TYPE = "Tipo de movimentação inválido"
@@ -117,7 +118,9 @@ def upload_outcomes(folded: DataFrame) -> DataFrame:
 def post_uploads(validated: DataFrame, stock: DataFrame) -> DataFrame:
     """Post valid rows in upload order; one outcome row per distinct input row."""
     chunk = F.floor(F.unix_micros("recebido_em") / F.lit(HOUR_MICROS)).cast("long")
-    folded = fold_in_order(upload_events(validated), stock_seeds(stock), UPLOAD_ORDER, chunk)
+    # The fold reads its rows several times, so they are validated once and written.
+    events = kept(upload_events(validated).drop("valido", "estoquePosterior"), "upload-events")
+    folded = fold_in_order(events, stock_seeds(stock), UPLOAD_ORDER, chunk)
     return upload_outcomes(folded)
 
 

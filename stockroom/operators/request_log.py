@@ -143,9 +143,10 @@ def stock_after_steps(steps: DataFrame, movements: DataFrame, stock: DataFrame)
     takes out or puts in.  Steps without a product have no balance and are left out.
     """
     steps = steps.where("produto_id is not null")
-    changed = steps.where(F.col("kind") >= DROP).select(F.col("mid").alias("id")).distinct()
-    mine = movements.join(steps.select("produto_id").distinct(), "produto_id", "left_semi")
-    at_first = mine.join(changed, "id", "left_semi").select(
+    changed = corrections.named_ids(steps.where(F.col("kind") >= DROP), "mid")
+    products = steps.select("produto_id").distinct()
+    mine = movements.join(products, "produto_id", "left_semi")
+    at_first = movements.join(changed, "id", "left_semi").join(products, "produto_id", "left_semi").select(
         "produto_id", F.unix_micros("data").alias("ts"), F.col("id").alias("mid"),
         F.struct(put_kind("tipo").alias("kind"), put_amount("tipo", "quantidade").alias("amt")).alias("own"),
     )

@@ -61,7 +61,8 @@ def edit_movements(spark: SparkSession, root: str) -> DataFrame:
 
 def deletion_audit(t: Tables, result: DataFrame) -> DataFrame:
     done = result.where(F.col("status") == corrections.DELETED).select("seq", "movimentacao_id", "estoque_recalculado")
-    old = t.movimentacoes.select(F.col("id").alias("movimentacao_id"), "produto_id", "tipo", "quantidade", "data")
+    named = corrections.named_movements(done, t.movimentacoes)
+    old = named.select(F.col("id").alias("movimentacao_id"), "produto_id", "tipo", "quantidade", "data")
     return corrections.deletion_images(done.join(old, "movimentacao_id"), t.movement_requests, t.produtos)
 
 
@@ -115,7 +116,9 @@ def audit_entries(spark: SparkSession, root: str) -> DataFrame:
     deleted = deletion_audit(t, kept(corrections.delete_movements(t.movement_requests, t.movimentacoes, t.estoques), "deletions"))
     states = kept(corrections.edit_states(t.movement_requests, t.movimentacoes, t.lotes), "edits")
     edited = corrections.edit_images(request_log.edit_balances(states, t.movimentacoes, t.estoques), t.produtos)
-    outcomes = kept(ingest.import_movements(t.import_rows, t.produtos, t.estoques), "imports")
+    # The trail counts uploaded rows; their texts, which it doesn't show, are not moved along.
+    uploaded = t.import_rows.withColumns({c: F.lit(None).cast("string") for c in ("produto", "observacao", "motivo")})
+    outcomes = kept(ingest.import_movements(uploaded, t.produtos, t.estoques), "imports")
     imported = ingest.import_audit(ingest.import_summary(outcomes)).drop("usuario_id", "criado_em")
     head = F.min_by(F.struct("usuario_id", F.col("recebido_em").alias("criado_em")), "linha")
     heads = outcomes.groupBy(F.col("importacao_id").alias("chave")).agg(head.alias("h")).select("chave", "h.*")
