@@ -357,11 +357,14 @@ def edit_movements(requests: DataFrame, movements: DataFrame, lots: DataFrame, s
 
     A movement that belongs to no product after its edits has no balances.
     """
-    final = latest_edits(edit_states(requests, movements, lots))
-    new = final.select(F.col("movimentacao_id").alias("id"), *[F.col(c).alias(f"_n_{c}") for c in EDIT_FIELDS])
-    edited = movements.join(new, "id", "left").select(*[F.coalesce(f"_n_{c}", c).alias(c) if c in EDIT_FIELDS else F.col(c) for c in movements.columns])
-    scope = edited.join(final.select("produto_id").distinct(), "produto_id", "left_semi")
-    replayed = ledger.replay_ledger(scope, stock).select(F.col("id").alias("movimentacao_id"), "estoque_anterior", "estoque_posterior")
+    final = kept(latest_edits(edit_states(requests, movements, lots)), "last-edits")
+    # Edited movements replace the stored ones; only their own balances are wanted from the replay.
+    fields = ["id", "produto_id", "data", "tipo", "quantidade"]
+    new = final.withColumnRenamed("movimentacao_id", "id").select(*fields, F.lit(True).alias("_edited"))
+    others = movements.join(new.select("id"), "id", "left_anti").select(*fields, F.lit(False).alias("_edited"))
+    scope = others.join(final.select("produto_id").distinct(), "produto_id", "left_semi").unionByName(new)
+    replayed = ledger.replay_ledger(scope, stock, keep=["_edited"]).where("_edited")
+    replayed = replayed.select(F.col("id").alias("movimentacao_id"), "estoque_anterior", "estoque_posterior")
     return final.join(replayed, "movimentacao_id", "left").select(
         "movimentacao_id", "produto_id", "tipo", "quantidade", "data", "observacao", "numero_lote", "estoque_anterior", "estoque_posterior"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockroom import schemas
 from stockroom.operators import corrections, ingest
 
-from helpers import rows_to_df
+from helpers import D, rows_to_df
 
 
 def long_ledger(spark):
@@ -37,3 +37,10 @@ def test_uploaded_rows_are_validated_once(spark, sf001):
     out = ingest.import_movements(rows, rows_to_df(spark, schemas.PRODUTOS, []), rows_to_df(spark, schemas.ESTOQUES, []))
     assert "import_rows.parquet" not in out._jdf.queryExecution().executedPlan().toString()
     assert out.count() == rows.select("importacao_id", "linha").distinct().count()
+
+
+def test_edited_movements_replace_stored_ones_where_these_are(spark):
+    lots, stock = (rows_to_df(spark, s, []) for s in (schemas.LOTES, schemas.ESTOQUES))
+    out = corrections.edit_movements(edits(spark), long_ledger(spark).where("id < 1000000"), lots, stock)
+    assert ("BroadcastHashJoin", "LeftAnti") in joins(out)
+    assert [(r.quantidade, r.estoque_anterior, r.estoque_posterior) for r in out.collect()] == [(D(3), D(5), D(8))]
