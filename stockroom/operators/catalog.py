@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.movement_types import ISSUE, RECEIPT, RESET
@@ -165,14 +165,20 @@ def movement_history(
         linked = by_id.select(F.col("lote_id").alias("_lot"), F.lit(True).alias("_has_lot"), "_lote_link")
         m = m.withColumns({"_lot": F.coalesce("lote_id", "id"), "_has_lot": F.col("lote_id").isNotNull()}).join(linked, ["_lot", "_has_lot"], "left")
         nf, lote = _empty_if_null("_nf"), F.coalesce("_lote_link", "_min_lote", F.lit(""))
-    m = m.join(product, "produto_id", "left")
-    if produto is not None:
-        m = m.filter(F.col("_pnome") == produto)
     if usuario is not None:
         m = m.filter(F.col("_unome") == usuario)
-    counted = _repeats(movements, dims) if produto is None and usuario is None else None
     # Numbered before the texts to display are made, so that these are not moved between tasks.
-    return _numbered(m, counted).select(
+    if produto is not None:
+        m = _numbered(m.join(product.where(F.col("_pnome") == produto), "produto_id"), None)
+    else:
+        # What is known of products is added last for the same reason.  Should an id be that of
+        # several products, its movements leave room for the positions of their copies.
+        counted = _repeats(movements, dims) if usuario is None else None
+        m = _numbered(_repeats(m, {"produto_id": product}), counted, "_times")
+        copy = F.row_number().over(Window.partitionBy("produto_id").orderBy("_pnome")) - 1
+        m = m.join(product.where("produto_id is not null").withColumn("_copy", copy), "produto_id", "left")
+        m = m.withColumn("ordem", F.col("ordem") + F.coalesce("_copy", F.lit(0)))
+    return m.select(
         "id",
         F.date_format(utc_date("data"), "yyyy-MM-dd").alias("data"),
         utc_hhmm("data").alias("hora"),
@@ -196,13 +202,13 @@ NAME_BUCKET = 6
 IDS_IN_BUCKET = 50_000
 
 
-def _numbered(movements: DataFrame, counted: DataFrame | None) -> DataFrame:
+def _numbered(movements: DataFrame, counted: DataFrame | None, times: str | None = None) -> DataFrame:
     # Newest first.  Buckets are monotone in (data desc, id desc): the UTC day, then whether
     # the time is before, at or after noon, and at noon, which most movements bear, a range of ids.
     day = utc_date("data")
     of_noon = F.signum(F.unix_micros("data") - F.unix_date(day) * MICROS_PER_DAY - NOON_MICROS).cast("int")
     ids = F.when(of_noon == 0, F.floor(F.col("id") / IDS_IN_BUCKET)).otherwise(F.lit(0))
-    return bucketed_rank(movements, F.struct(day, of_noon, ids), True, [F.col("data").desc(), F.col("id").desc()], counted=counted)
+    return bucketed_rank(movements, F.struct(day, of_noon, ids), True, [F.col("data").desc(), F.col("id").desc()], counted=counted, times=times)
 
 
 TYPE_FILTERS = {"entrada": RECEIPT, "Entrada": RECEIPT, "saida": ISSUE, "Saída": ISSUE, "ajuste": RESET, "Ajuste": RESET}

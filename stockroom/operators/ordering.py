@@ -58,6 +58,7 @@ def bucketed_rank(
     name: str = "ordem",
     nulls_last: bool = False,
     counted: DataFrame | None = None,
+    times: str | None = None,
 ) -> DataFrame:
     """Global 1-based positions when a coarse key ``bucket`` is monotone in ``order``.
 
@@ -69,14 +70,18 @@ def bucketed_rank(
 
     Counting evaluates ``df`` a second time.  Where its number of rows per
     bucket is cheaper to get, ``counted`` has the columns that ``bucket`` needs
-    and in ``_times`` how many rows of ``df`` each of its rows stands for.
+    and in ``_times`` how many positions each of its rows takes.
+
+    A row of ``df`` takes one position, or as many as its column ``times`` says;
+    it then gets the first of them.
     """
     # Null keys form a bucket too.  In a struct they equal each other, so that the offsets are
     # joined on the key by which the window has already distributed the rows.
     bucket = F.struct(bucket.alias("of"))
-    d = df.withColumn("_bucket", bucket)
+    # Distributed before the key is added, which would be moved with every row.
+    d = df.repartition(bucket).withColumn("_bucket", bucket)
     if counted is None:
-        counted = df.withColumn("_times", F.lit(1))
+        counted = df.withColumn("_times", F.lit(1) if times is None else F.col(times))
     counts = counted.groupBy(bucket.alias("_bucket")).agg(F.sum("_times").alias("_cnt"))
     b = F.col("_bucket.of")
     if descending:
@@ -87,5 +92,7 @@ def bucketed_rank(
         "_offset", F.coalesce(F.sum("_cnt").over(Window.orderBy(border).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).drop("_cnt")
     inner = Window.partitionBy("_bucket").orderBy(*order)
-    ranked = d.withColumn("_in", F.row_number().over(inner)).join(offsets, "_bucket", "left")
+    upto = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.row_number().over(inner) if times is None else F.sum(times).over(upto) - F.col(times) + 1
+    ranked = d.withColumn("_in", first).join(offsets, "_bucket", "left")
     return ranked.withColumn(name, (F.col("_offset") + F.col("_in")).cast("long")).drop("_bucket", "_in", "_offset")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from stockroom import schemas
@@ -65,3 +67,10 @@ def test_numbering_the_history_does_not_join_the_ledger_again(spark):
         assert _joins_of_large_tables(catalog.filter_movements(ledger, named, people)) == 3
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_names_of_products_are_not_moved_to_number_movements(spark):
+    found = catalog.filter_movements(movements(spark, []), products(spark, []), _users(spark))
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(_bucket", plan)
+    assert moved and not any("_pnome" in columns for columns in moved)
